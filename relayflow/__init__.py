@@ -15,3 +15,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions (pandas UDFs, grouped-map functions) to the
+# Python workers by value, so executors need no installed copy of it.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

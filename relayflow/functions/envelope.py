@@ -57,13 +57,15 @@ def envelope_error(raw: Column, wrapped: Column, value: Column) -> Column:
     )
 
 
-def with_envelope(df, raw_col: str = "raw", frame_flag: Column | None = None, keep_variant: bool = False):
+def with_envelope(df, raw_col: str = "raw", frame_flag: Column | None = None, keep_variant: bool = False,
+                  prefix: str = ""):
     """Add the parsed envelope columns of ``raw_col`` to ``df``.
 
     ``frame_flag`` marks the rows that carry a frame (for the relay log,
     ``kind = 'frame'``); other rows get NULL fields, no error and false flags.
     Adds: the six fields, ``error``, ``is_parcel``, ``is_announce`` and, with
-    ``keep_variant``, the parsed object as ``_v``.
+    ``keep_variant``, the parsed object as ``_v``.  Field names get ``prefix``
+    (for tables that already have a column of the same name).
     """
     raw = F.col(raw_col)
     flag = frame_flag if frame_flag is not None else F.lit(True)
@@ -73,11 +75,12 @@ def with_envelope(df, raw_col: str = "raw", frame_flag: Column | None = None, ke
     staged = staged.withColumn("error", F.when(flag, envelope_error(raw, F.col("_w"), F.col("_v"))))
     valid = flag & F.col("error").isNull()
     staged = staged.select(
-        "*", *[F.when(valid, F.variant_get(F.col("_v"), f"$.{k}", "string")).alias(k) for k in ENVELOPE_KEYS]
+        "*", *[F.when(valid, F.variant_get(F.col("_v"), f"$.{k}", "string")).alias(prefix + k) for k in ENVELOPE_KEYS]
     )
+    text, file, sender = (F.col(prefix + k) for k in ("string", "file", "sender"))
     staged = staged.withColumn(
-        "is_parcel", F.coalesce(valid & (F.col("string").isNotNull() | F.col("file").isNotNull()), F.lit(False))
-    ).withColumn("is_announce", F.coalesce(valid & F.col("sender").isNotNull(), F.lit(False)))
+        "is_parcel", F.coalesce(valid & (text.isNotNull() | file.isNotNull()), F.lit(False))
+    ).withColumn("is_announce", F.coalesce(valid & sender.isNotNull(), F.lit(False)))
     staged = staged.drop("_w")
     if not keep_variant:
         staged = staged.drop("_v")

@@ -22,6 +22,7 @@ ENVELOPE_COLUMNS = [
 # Columns routing needs; payloads (text, file) are joined back at the end.
 EVENT_COLUMNS = [
     "relay", "seq", "ts", "conn_id", "kind", "sender", "recipient", "id", "error", "is_parcel", "is_announce",
+    "has_text", "has_file",
 ]
 
 
@@ -51,7 +52,12 @@ def frame_events(frames: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
     Clustered by ``(relay, conn_id)``, the key of sessions and name intervals.
     """
-    parsed = parse_frames(frames).select(*EVENT_COLUMNS, *extra)
+    parsed = (
+        parse_frames(frames)
+        .withColumn("has_text", F.col("string").isNotNull())
+        .withColumn("has_file", F.col("file").isNotNull())
+        .select(*EVENT_COLUMNS, *extra)
+    )
     return drop_repeated(parsed, ("relay", "conn_id"))
 
 

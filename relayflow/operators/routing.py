@@ -25,7 +25,7 @@ from relayflow.operators.chunks import with_chunk
 def parcels_of(events: DataFrame) -> DataFrame:
     """Key columns of every message (a valid frame with text or file)."""
     return events.where(F.col("is_parcel")).select(
-        "relay", "seq", "ts", "conn_id", "sender", "recipient", "id"
+        "relay", "seq", "ts", "conn_id", "sender", "recipient", "id", "has_text", "has_file"
     )
 
 
@@ -78,43 +78,41 @@ def find_undelivered(parcels: DataFrame, bindings: DataFrame) -> DataFrame:
     return missed.unionByName(unaddressed)
 
 
-def match_backlog(undelivered: DataFrame, announces: DataFrame, plan: DataFrame) -> DataFrame:
-    """Pair each waiting message with the first announce of its recipient at or after it.
+ANNOUNCE_STRUCT = "struct<seq:bigint,conn_id:string,ts:timestamp>"
 
-    Adds ``drain_seq``, ``drain_conn`` and ``drain_ts`` (NULL when no such
-    announce exists or the message has no recipient).  The message's own
-    frame counts when it announces the recipient.
 
-    A forward as-of join: messages and announces of one ``(relay, name)`` are
+def next_announce(rows: DataFrame, announces: DataFrame, plan: DataFrame) -> DataFrame:
+    """For each row ``(relay, name, seq)``, the first announce of ``name`` at or after ``seq``.
+
+    Returns ``(relay, seq, next)`` with ``next`` a struct (seq, conn_id, ts),
+    NULL when there is none.  ``(relay, seq)`` must be unique in ``rows``.
+
+    A forward as-of join: rows and announces of one ``(relay, name)`` are
     sorted by ``seq`` descending with the announce first on ties, and a
     running ``last(..., ignorenulls)`` carries the nearest later announce.
     To keep a busy name from landing in one task, the sort runs per sequence
-    chunk; messages with no later announce in their chunk take the first
-    announce of the next chunk that has one, found over a per-chunk summary.
+    chunk; rows with no later announce in their chunk take the first announce
+    of the next chunk that has one, found over a per-chunk summary.
     """
-    waiting = with_chunk(
-        undelivered.where(F.col("recipient").isNotNull()).select(
-            "relay", F.col("recipient").alias("name"), "seq"
-        ),
-        plan,
-    ).select("relay", "name", "seq", "chunk", F.lit(None).cast("struct<seq:bigint,conn_id:string,ts:timestamp>").alias("a"))
+    waiting = with_chunk(rows.select("relay", "name", "seq"), plan).select(
+        "relay", "name", "seq", "chunk", F.lit(None).cast(ANNOUNCE_STRUCT).alias("a")
+    )
     anns = with_chunk(announces.select("relay", "name", "seq", "conn_id", "ts"), plan).select(
         "relay", "name", "seq", "chunk", F.struct("seq", "conn_id", "ts").alias("a")
     )
-    rows = waiting.unionByName(anns)
-    order = [F.col("seq").desc(), F.col("a").isNull().asc()]
     w = (
         Window.partitionBy("relay", "name", "chunk")
-        .orderBy(*order)
+        .orderBy(F.col("seq").desc(), F.col("a").isNull().asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = rows.withColumn("_next", F.last("a", ignorenulls=True).over(w)).where(F.col("a").isNull())
-
+    local = (
+        waiting.unionByName(anns)
+        .withColumn("_next", F.last("a", ignorenulls=True).over(w))
+        .where(F.col("a").isNull())
+    )
     # First announce per chunk, then for every chunk the first announce of a later chunk.
     firsts = anns.groupBy("relay", "name", "chunk").agg(F.min("a").alias("a"))
-    keys = waiting.select("relay", "name", "chunk").distinct().withColumn(
-        "a", F.lit(None).cast("struct<seq:bigint,conn_id:string,ts:timestamp>")
-    )
+    keys = waiting.select("relay", "name", "chunk").distinct().withColumn("a", F.lit(None).cast(ANNOUNCE_STRUCT))
     wc = (
         Window.partitionBy("relay", "name")
         .orderBy(F.col("chunk").desc(), F.col("a").isNull().desc())
@@ -126,14 +124,27 @@ def match_backlog(undelivered: DataFrame, announces: DataFrame, plan: DataFrame)
         .where(F.col("a").isNull())
         .select("relay", "name", "chunk", "_later")
     )
-    matched = local.join(later, ["relay", "name", "chunk"], "left").select(
-        "relay", "seq", F.coalesce("_next", "_later").alias("d")
+    return local.join(later, ["relay", "name", "chunk"], "left").select(
+        "relay", "seq", F.coalesce("_next", "_later").alias("next")
+    )
+
+
+def match_backlog(undelivered: DataFrame, announces: DataFrame, plan: DataFrame) -> DataFrame:
+    """Pair each waiting message with the first announce of its recipient at or after it.
+
+    Adds ``drain_seq``, ``drain_conn`` and ``drain_ts`` (NULL when no such
+    announce exists or the message has no recipient).  The message's own
+    frame counts when it announces the recipient.
+    """
+    rows = undelivered.where(F.col("recipient").isNotNull()).select(
+        "relay", F.col("recipient").alias("name"), "seq"
     )
+    matched = next_announce(rows, announces, plan)
     return undelivered.join(matched, ["relay", "seq"], "left").select(
         *undelivered.columns,
-        F.col("d.seq").alias("drain_seq"),
-        F.col("d.conn_id").alias("drain_conn"),
-        F.col("d.ts").alias("drain_ts"),
+        F.col("next.seq").alias("drain_seq"),
+        F.col("next.conn_id").alias("drain_conn"),
+        F.col("next.ts").alias("drain_ts"),
     )
 
 
