@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from relayflow.schemas import ENVELOPE_KEYS
+from relayflow.session import configure
 
 # Reason codes for invalid frames, in the order they are tested.
 REASONS = ("empty", "not_json", "not_object", "bad_type")
@@ -67,6 +68,7 @@ def with_envelope(df, raw_col: str = "raw", frame_flag: Column | None = None, ke
     ``keep_variant``, the parsed object as ``_v``.  Field names get ``prefix``
     (for tables that already have a column of the same name).
     """
+    configure(df.sparkSession)
     raw = F.col(raw_col)
     flag = frame_flag if frame_flag is not None else F.lit(True)
     staged = df.withColumn("_w", F.when(flag, _wrapped(raw))).withColumn(

@@ -6,6 +6,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -34,19 +35,19 @@ def _fold_one(x):
     return unicodedata.normalize("NFKC", x).casefold().strip()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """NFKC-normalised, case-folded, whitespace-trimmed form of a name."""
     return names.map(_fold_one)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def casefold(texts: pd.Series) -> pd.Series:
     """Unicode full case folding (so 'ß' matches 'ss')."""
     return texts.map(lambda x: None if x is None else x.casefold())
 
 
-@pandas_udf("int")
+@pandas_udf(T.IntegerType())
 def count_casefolded(texts: pd.Series, terms: pd.Series) -> pd.Series:
     """Non-overlapping occurrences of the case-folded term in the case-folded text."""
     out = []
