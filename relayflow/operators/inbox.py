@@ -94,7 +94,10 @@ def extract_attachments(messages: DataFrame) -> DataFrame:
 
 
 def latest_files(attachments: DataFrame) -> DataFrame:
-    """Per (recipient, safe_name), the last error-free file received; errors replace nothing."""
+    """Per (recipient, safe_name), the last error-free file received; errors replace nothing.
+
+    ``recv_seq`` orders receipt; it may be a struct for composite orders.
+    """
     good = attachments.where(F.col("error").isNull())
     agg = good.groupBy("recipient", "safe_name").agg(
         F.max(F.struct("recv_seq", "id", "content", "n_bytes")).alias("k"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from relayflow.operators import backlog, logs, presence, routing
 from relayflow.operators.chunks import DEFAULT_ROWS_PER_CHUNK, chunk_plan
+from relayflow.session import new_output_dir
 
 DELIVERY_COLUMNS = [
     "relay", "seq", "deliver_seq", "deliver_ts", "conn_id", "via", "rank",
@@ -26,15 +27,35 @@ class RelayReplay:
     """Replay of a relay log (a DataFrame with the ``frames`` schema)."""
 
     def __init__(self, frames: DataFrame, capacity: int = 100, scope: str = "relay",
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK):
+                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, envelopes_path: str | None = None):
         self.frames = frames
         self.capacity = capacity
         self.scope = scope
         self.rows_per_chunk = rows_per_chunk
+        self.envelopes_path = envelopes_path
+
+    @cached_property
+    def envelopes(self) -> DataFrame:
+        """The parsed log, one row per ``(relay, seq)``, written once as Parquet.
+
+        Written to a fresh folder under the shared work folder (the cluster's
+        checkpoint folder), so every later step reads just the columns it
+        needs instead of parsing the JSON texts again, and the replay's
+        lineage starts here.
+        """
+        spark = self.frames.sparkSession
+        path = self.envelopes_path or new_output_dir(spark, "envelopes")
+        table = logs.ingest_frames(self.frames).withColumn(
+            "has_text", F.col("string").isNotNull()
+        ).withColumn("has_file", F.col("file").isNotNull())
+        table.sortWithinPartitions("relay", "seq").write.mode("overwrite").parquet(path)
+        self.envelopes_path = path
+        return spark.read.parquet(path)
 
     @cached_property
     def events(self) -> DataFrame:
-        return logs.frame_events(self.frames)
+        """Key columns of the parsed log (no texts or files)."""
+        return self.envelopes.select(*logs.EVENT_COLUMNS)
 
     @cached_property
     def plan(self) -> DataFrame:
@@ -70,7 +91,9 @@ class RelayReplay:
 
     @cached_property
     def matched(self) -> DataFrame:
-        return routing.match_backlog(self.undelivered, self.announces, self.plan)
+        """Waiting messages with their uncapped drain point; checkpointed, as
+        every backlog variant and report starts from it."""
+        return routing.match_backlog(self.undelivered, self.announces, self.plan).checkpoint()
 
     def fates_for(self, capacity: int, scope: str) -> DataFrame:
         return backlog.cap_backlog(self.matched, self.plan, capacity, scope)
@@ -89,11 +112,10 @@ class RelayReplay:
         return routing.rank_deliveries(routing.delivery_rows(self.live, self.fates, self.parcels))
 
     def payloads(self) -> DataFrame:
-        """Message fields of every parcel, parsed again from the log and joined by key."""
-        parsed = logs.parse_frames(self.frames.where(F.col("kind") == "frame"))
-        return parsed.where(F.col("is_parcel")).select(
+        """Message fields of every parcel, read from the envelopes table."""
+        return self.envelopes.where(F.col("is_parcel")).select(
             "relay", "seq", "sender", "recipient", "id", "string", "file", "filename"
-        ).dropDuplicates(["relay", "seq"])
+        )
 
     @cached_property
     def deliveries(self) -> DataFrame:
