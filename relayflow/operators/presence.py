@@ -124,3 +124,43 @@ def presence_intervals(intervals: DataFrame) -> DataFrame:
         F.when(F.col("_end") == big, F.lit(None)).otherwise(F.col("_end")).cast("long").alias("end_seq"),
         "n_intervals",
     )
+
+
+def _minute(c):
+    return F.date_trunc("minute", c)
+
+
+def open_connections_by_minute(events: DataFrame) -> DataFrame:
+    """Per relay and UTC minute, connections open and those already named.
+
+    A connection counts in minute ``m`` from the minute of its open row
+    (named: of its first valid announce) until the minute after its close row.
+    Each connection contributes +1 and -1 at those minutes; the counts are
+    running sums over a relay's minutes, whose number is bounded by the log's
+    time span, not its size.
+    """
+    per_conn = events.groupBy("relay", "conn_id").agg(
+        F.min(F.when(F.col("kind") == "open", F.col("ts"))).alias("_open"),
+        F.min(F.when(F.col("kind") == "close", F.col("ts"))).alias("_close"),
+        F.min(F.when(F.col("is_announce"), F.col("ts"))).alias("_named"),
+    ).where(F.col("_open").isNotNull())
+    end = _minute(F.col("_close")) + F.expr("INTERVAL 1 MINUTE")
+    deltas = per_conn.select(
+        "relay",
+        F.explode(F.array(
+            F.struct(_minute(F.col("_open")).alias("m"), F.lit(1).alias("o"), F.lit(0).alias("n")),
+            F.struct(F.greatest(_minute(F.col("_open")), end).alias("m"), F.lit(-1).alias("o"), F.lit(0).alias("n")),
+            F.struct(_minute(F.col("_named")).alias("m"), F.lit(0).alias("o"), F.lit(1).alias("n")),
+            F.struct(F.greatest(_minute(F.col("_named")), end).alias("m"), F.lit(0).alias("o"), F.lit(-1).alias("n")),
+        )).alias("d"),
+    ).select("relay", "d.*").where(F.col("m").isNotNull())
+    per_minute = deltas.groupBy("relay", "m").agg(F.sum("o").alias("o"), F.sum("n").alias("n"))
+    span = events.groupBy("relay").agg(_minute(F.min("ts")).alias("_lo"), _minute(F.max("ts")).alias("_hi"))
+    minutes = span.select("relay", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MINUTE"))).alias("m"))
+    timeline = minutes.join(per_minute, ["relay", "m"], "full_outer").fillna(0, ["o", "n"])
+    w = Window.partitionBy("relay").orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = timeline.select("relay", "m", F.sum("o").over(w).alias("n_open"), F.sum("n").over(w).alias("n_named"))
+    return counted.join(minutes, ["relay", "m"], "left_semi").select(
+        "relay", F.col("m").alias("minute"), F.col("n_open").cast("long").alias("n_open"),
+        F.col("n_named").cast("long").alias("n_named"),
+    )

@@ -163,3 +163,12 @@ def stream_malformed_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
     return agg.where(F.col("n_invalid") >= 3).join(top, ["relay", "window_start"]).select(
         "relay", "window_start", "n_invalid", "n_conns", F.col("_top.reason").alias("top_reason")
     )
+
+
+def stream_open_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and named connections per relay and minute, over the whole frame log."""
+    from relayflow.operators.presence import open_connections_by_minute
+    from relayflow.operators.replay import RelayReplay
+    from relayflow.sources import read_frames
+
+    return open_connections_by_minute(RelayReplay(read_frames(spark, data_dir)).events)
