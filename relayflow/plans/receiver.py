@@ -9,6 +9,17 @@ from relayflow.sources import read_inbound, read_relays
 
 SEARCH_TERM = "Dor"
 
+# Reference SQL (DuckDB) for the relay-keyed receiving log.
+MERGE_RELAYS_SQL = """
+WITH d AS (SELECT DISTINCT ON (recipient, recv_seq) * FROM inbound),
+n AS (
+  SELECT *, CASE WHEN suffix(lower(trim(url)), '/') THEN lower(trim(url)) ELSE lower(trim(url)) || '/' END AS norm
+  FROM d
+)
+SELECT n.recipient, n.recv_seq, r.relay, n.url, n.recv_ts, n.raw
+FROM n LEFT JOIN relays r ON r.url = n.norm
+"""
+
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ib.inbox(read_inbound(spark, data_dir))

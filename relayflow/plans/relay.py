@@ -10,6 +10,39 @@ from relayflow.operators.chunks import chunked_max_before
 from relayflow.operators.replay import RelayReplay
 from relayflow.sources import read_frames
 
+# Reference SQL (DuckDB, over the input tables as views) for queries whose
+# result plain SQL can state; tests compare the Spark jobs with them.
+LOG_DUPLICATE_ROWS_SQL = """
+WITH g AS (
+  SELECT relay, seq, ts, conn_id, kind, raw, count(*) AS n FROM frames GROUP BY ALL
+)
+SELECT relay, seq, sum(n)::BIGINT AS copies, count(*) = 1 AS same,
+       CASE WHEN count(*) = 1 THEN min(kind) END AS kind
+FROM g GROUP BY relay, seq HAVING sum(n) > 1
+"""
+
+CLOCK_REGRESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT ON (relay, seq) relay, seq, ts FROM frames),
+w AS (
+  SELECT relay, seq, ts,
+         max(ts) OVER (PARTITION BY relay ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM d
+)
+SELECT relay, seq, ts, epoch_us(prev) - epoch_us(ts) AS behind_us FROM w WHERE ts < prev
+"""
+
+CONNECTION_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT ON (relay, seq) * FROM frames)
+SELECT relay, conn_id,
+       min(seq) FILTER (WHERE kind = 'open') AS open_seq,
+       min(ts) FILTER (WHERE kind = 'open') AS open_ts,
+       min(seq) FILTER (WHERE kind = 'close') AS close_seq,
+       min(ts) FILTER (WHERE kind = 'close') AS close_ts,
+       count(*) FILTER (WHERE kind = 'frame') AS n_frames,
+       max(seq) AS last_seq
+FROM d GROUP BY relay, conn_id
+"""
+
 BACKLOG_CAPACITY = 100
 # Moment at which the waiting backlog of every relay is listed.
 BACKLOG_AT = "2026-09-10 12:00:00"
