@@ -27,6 +27,13 @@ def _batch_names(df: DataFrame, expr: F.Column) -> list[str]:
     return sorted(r.b for r in df.select(expr.cast("string").alias("b")).distinct().collect())
 
 
+def _staged_batches(df: DataFrame, expr: F.Column, path: str) -> tuple[DataFrame, list[str]]:
+    """Write ``df`` partitioned by batch name once, so each batch reads only its own files."""
+    df.withColumn("_batch", expr.cast("string")).write.mode("overwrite").partitionBy("_batch").parquet(path)
+    staged = df.sparkSession.read.parquet(path)
+    return staged, _batch_names(staged, F.col("_batch"))
+
+
 def merge_inbox(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Insert new (recipient, id) rows; replace a stored row only by one with a lower recv_seq."""
     rows = batch if current is None else current.unionByName(batch)
@@ -35,20 +42,22 @@ def merge_inbox(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def inbox_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    table = VersionedTable(spark, out_dir or new_output_dir(spark, "inbox-upsert"))
+    out = out_dir or new_output_dir(spark, "inbox-upsert")
+    table = VersionedTable(spark, f"{out}/inbox")
     parsed = ib.parsed_inbound(read_inbound(spark, data_dir))
     rows = parsed.where(F.col("error").isNull() & F.col("id").isNotNull()).select(
         "recipient", "id", "recv_seq", "url", "recv_ts", "sender",
         F.col("string").isNotNull().alias("has_text"),
         (F.col("file").isNotNull() & F.col("filename").isNotNull()).alias("has_file"),
-        F.to_date("recv_ts").alias("_day"),
     )
-    for day in _batch_names(rows, F.col("_day")):
-        applied = table.applied()
+    staged, days = _staged_batches(rows, F.to_date("recv_ts"), f"{out}/batches")
+    applied = table.applied()
+    for day in days:
         if day in applied:
             continue
-        batch = rows.where(F.col("_day") == F.lit(day).cast("date")).drop("_day")
-        table.write(merge_inbox(table.read(), batch), applied | {day})
+        batch = staged.where(F.col("_batch") == day).drop("_batch")
+        applied = applied | {day}
+        table.write(merge_inbox(table.read(), batch), applied)
     return table.read()
 
 
@@ -82,16 +91,17 @@ def sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Copies of a log row share its ``ts`` and therefore its hourly batch, so
     dropping repeated rows inside each batch counts every row once overall.
     """
-    table = VersionedTable(spark, out_dir or new_output_dir(spark, "sessions-upsert"))
-    frames = read_frames(spark, data_dir).select("relay", "seq", "ts", "conn_id", "kind").withColumn(
-        "_hour", F.date_format(F.date_trunc("hour", "ts"), "yyyy-MM-dd HH")
-    )
-    for hour in _batch_names(frames, F.col("_hour")):
-        applied = table.applied()
+    out = out_dir or new_output_dir(spark, "sessions-upsert")
+    table = VersionedTable(spark, f"{out}/sessions")
+    frames = read_frames(spark, data_dir).select("relay", "seq", "ts", "conn_id", "kind")
+    staged, hours = _staged_batches(frames, F.date_format(F.date_trunc("hour", "ts"), "yyyyMMddHH"), f"{out}/batches")
+    applied = table.applied()
+    for hour in hours:
         if hour in applied:
             continue
-        batch = frames.where(F.col("_hour") == hour).dropDuplicates(["relay", "seq"])
-        table.write(merge_sessions(table.read(), _session_rows(batch)), applied | {hour})
+        batch = staged.where(F.col("_batch") == hour).drop("_batch").dropDuplicates(["relay", "seq"])
+        applied = applied | {hour}
+        table.write(merge_sessions(table.read(), _session_rows(batch)), applied)
     return table.read()
 
 

@@ -2,8 +2,9 @@
 
 Without a table format that supports MERGE, an upsert writes the merged table
 as a new version folder ``v=<n>`` and readers take the highest complete one.
-A version is complete once both its ``data`` and its ``applied`` list carry
-Spark's ``_SUCCESS`` marker, so a failed write is simply ignored and redone.  The batches already applied are recorded
+A version is complete once its ``data`` carries Spark's ``_SUCCESS`` marker
+and its ``applied.txt`` list (written last) exists, so a failed write is
+simply ignored and redone.  The batches already applied are recorded
 next to the data, which makes reapplying a batch a no-op.
 """
 
@@ -28,8 +29,8 @@ class VersionedTable:
         out = []
         for status in self._fs.listStatus(root):
             name = status.getPath().getName()
-            done = all(
-                self._fs.exists(self._Path(f"{self.path}/{name}/{part}/_SUCCESS")) for part in ("data", "applied")
+            done = self._fs.exists(self._Path(f"{self.path}/{name}/data/_SUCCESS")) and self._fs.exists(
+                self._Path(f"{self.path}/{name}/applied.txt")
             )
             if name.startswith("v=") and done:
                 out.append(int(name[2:]))
@@ -47,13 +48,21 @@ class VersionedTable:
         v = self.latest()
         if v is None:
             return set()
-        return {r.value for r in self.spark.read.text(f"{self.path}/v={v}/applied").collect()}
+        stream = self._fs.open(self._Path(f"{self.path}/v={v}/applied.txt"))
+        try:
+            jvm = self.spark.sparkContext._jvm
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {line for line in text.split("\n") if line}
 
     def write(self, df: DataFrame, applied: set[str]) -> None:
         """Write ``df`` as the next version, recording the applied batch names."""
         v = (self.latest() or 0) + 1
         target = f"{self.path}/v={v}"
         df.write.mode("overwrite").parquet(f"{target}/data")
-        self.spark.createDataFrame([(a,) for a in sorted(applied)], "value string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{target}/applied")
+        out = self._fs.create(self._Path(f"{target}/applied.txt"), True)
+        try:
+            out.write(bytearray("\n".join(sorted(applied)).encode("utf-8")))
+        finally:
+            out.close()
