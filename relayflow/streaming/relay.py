@@ -66,9 +66,12 @@ def _binding_events(key, pdfs, state):
     elif lo is not None:
         state.update((name, lo))
     cols = ["relay", "conn_id", "kind", "name", "seq", "phase", "lo", "hi", "id", "drain"]
-    out = pd.DataFrame(rows, columns=cols)
-    out["lo"] = out["lo"].astype("Int64")
-    out["hi"] = out["hi"].astype("Int64")
+    # Built from Python objects: a float detour would round 18-digit sequences.
+    out = pd.DataFrame(rows, columns=cols, dtype=object)
+    for c in ("seq", "lo", "hi"):
+        out[c] = pd.array(list(out[c]), dtype="Int64")
+    out["phase"] = pd.array(list(out["phase"]), dtype="Int32")
+    out["drain"] = out["drain"].astype(bool)
     yield out
 
 
@@ -112,7 +115,10 @@ def _mailbox(capacity: int):
                         out.append((relay, old, s, r.conn_id, "backlog", name, old_id))
                     queue = []
         state.update((json.dumps(sorted(holders)), json.dumps(queue)))
-        yield pd.DataFrame(out, columns=["relay", "seq", "deliver_seq", "conn_id", "via", "recipient", "id"])
+        frame = pd.DataFrame(out, columns=["relay", "seq", "deliver_seq", "conn_id", "via", "recipient", "id"], dtype=object)
+        for c in ("seq", "deliver_seq"):
+            frame[c] = pd.array(list(frame[c]), dtype="Int64")
+        yield frame
 
     return apply
 
