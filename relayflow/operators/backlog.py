@@ -41,7 +41,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relayflow.operators.chunks import chunked_running_sum, with_chunk
+from relayflow.operators.chunks import ChunkPlan, chunked_running_sum, with_chunk
 from relayflow.session import work_dir
 
 NEVER = np.iinfo(np.int64).max
@@ -159,7 +159,7 @@ def _carry(capacity: int):
     return carry
 
 
-def cap_backlog(matched: DataFrame, plan: DataFrame, capacity: int = 100, scope: str = "relay") -> DataFrame:
+def cap_backlog(matched: DataFrame, plan: ChunkPlan, capacity: int = 100, scope: str = "relay") -> DataFrame:
     """Fates of waiting messages under a bounded backlog.
 
     ``matched`` is :func:`relayflow.operators.routing.match_backlog` output.
@@ -185,7 +185,7 @@ def cap_backlog(matched: DataFrame, plan: DataFrame, capacity: int = 100, scope:
     )
 
 
-def _relay_scope_evictions(matched: DataFrame, plan: DataFrame, capacity: int) -> DataFrame:
+def _relay_scope_evictions(matched: DataFrame, plan: ChunkPlan, capacity: int) -> DataFrame:
     work_dir(matched.sparkSession)
     # Pandas turns nullable integer columns into floats, which would round
     # 18-digit sequences, so "no drain" is passed as a sentinel.
@@ -193,6 +193,9 @@ def _relay_scope_evictions(matched: DataFrame, plan: DataFrame, capacity: int) -
         matched.select("relay", "seq", F.coalesce("drain_seq", F.lit(int(NEVER))).alias("drain")), plan
     )
     local = keys.groupBy("relay", "chunk").applyInPandas(_local_fold(capacity), _LOCAL_SCHEMA)
+    if plan.single:
+        evictions = local.where(F.col("row") == "evicted").select("relay", "seq", F.col("evict").alias("_evict"))
+        return matched.join(evictions, ["relay", "seq"], "left")
     local = local.checkpoint()
     local_evictions = local.where(F.col("row") == "evicted").select("relay", "seq", F.col("evict").alias("_evict"))
     multi = local.where(F.col("row") == "summary").groupBy("relay").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
@@ -225,7 +228,7 @@ def backlog_at(fates: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def depth_timeline(fates: DataFrame, frame_ts: DataFrame, plan: DataFrame) -> DataFrame:
+def depth_timeline(fates: DataFrame, frame_ts: DataFrame, plan: ChunkPlan) -> DataFrame:
     """Backlog length after every frame that queued, evicted or drained a message.
 
     Each change is a +1 (queued) or -1 (drained, evicted) event at a sequence;

@@ -16,22 +16,61 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
 
-def chunk_plan(events: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """One row per relay: ``_c_lo`` (first seq) and ``_c_width`` of its chunks."""
-    stats = events.groupBy("relay").agg(
-        F.min("seq").alias("_c_lo"), F.max("seq").alias("_c_hi"), F.count(F.lit(1)).alias("_c_n")
-    )
-    width = F.expr("(_c_hi - _c_lo) div greatest(1, ceil(_c_n / {0}))".format(int(rows_per_chunk))) + 1
-    return stats.select("relay", "_c_lo", width.cast("long").alias("_c_width"))
+# Up to this many relays the chunk bounds are inlined as literals; beyond it
+# they are joined from a broadcast table (one row per relay).
+MAX_INLINE_RELAYS = 64
 
 
-def with_chunk(df: DataFrame, plan: DataFrame, seq_col: str = "seq", name: str = "chunk") -> DataFrame:
-    """Add the chunk number of ``seq_col`` (and its bounds ``_c_start``, ``_c_end``).
+class ChunkPlan:
+    """Per relay: first sequence, chunk width and number of chunks.
 
-    ``plan`` has one row per relay, so broadcasting it is bounded by the
-    number of relays.  Sequences before the first logged one fall in chunk 0.
+    Built from one aggregation whose result has one row per relay, so it is
+    collected to the driver; every later use is a literal expression.  When no
+    relay needs more than one chunk (``single``), callers skip the
+    cross-chunk steps altogether.
     """
-    joined = df.join(F.broadcast(plan), "relay")
+
+    def __init__(self, spark, rows):
+        self.spark = spark
+        self.rows = {r[0]: (int(r[1]), int(r[2]), int(r[3])) for r in rows}
+
+    @classmethod
+    def of(cls, events: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> "ChunkPlan":
+        stats = events.groupBy("relay").agg(
+            F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")
+        ).collect()
+        rows = []
+        for r in stats:
+            n_chunks = max(1, -(-r.n // rows_per_chunk))
+            width = (r.hi - r.lo) // n_chunks + 1
+            rows.append((r.relay, r.lo, width, n_chunks))
+        return cls(events.sparkSession, rows)
+
+    @property
+    def single(self) -> bool:
+        return all(n == 1 for (_, _, n) in self.rows.values())
+
+    def table(self) -> DataFrame:
+        return self.spark.createDataFrame(
+            [(k, lo, w) for k, (lo, w, _) in self.rows.items()], "relay string, _c_lo long, _c_width long"
+        )
+
+
+def chunk_plan(events: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> ChunkPlan:
+    return ChunkPlan.of(events, rows_per_chunk)
+
+
+def with_chunk(df: DataFrame, plan: ChunkPlan, seq_col: str = "seq", name: str = "chunk") -> DataFrame:
+    """Add the chunk number of ``seq_col`` (and its bounds ``_c_start``, ``_c_end``)."""
+    if len(plan.rows) <= MAX_INLINE_RELAYS:
+        lo = F.lit(None).cast("long")
+        width = F.lit(None).cast("long")
+        for relay, (r_lo, r_width, _) in plan.rows.items():
+            lo = F.when(F.col("relay") == relay, F.lit(r_lo)).otherwise(lo)
+            width = F.when(F.col("relay") == relay, F.lit(r_width)).otherwise(width)
+        joined = df.withColumn("_c_lo", lo).withColumn("_c_width", width)
+    else:
+        joined = df.join(F.broadcast(plan.table()), "relay")
     # Integer division: sequences exceed 2**53 and must not pass through doubles.
     idx = F.greatest(F.lit(0), F.expr(f"({seq_col} - _c_lo) div _c_width")).cast("long")
     return (
@@ -42,12 +81,15 @@ def with_chunk(df: DataFrame, plan: DataFrame, seq_col: str = "seq", name: str =
     )
 
 
-def chunked_running_sum(df: DataFrame, plan: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+def chunked_running_sum(df: DataFrame, plan: ChunkPlan, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Running sum of ``value_col`` per relay in ``order_col`` order (rows up to and including the current).
 
     Summed per chunk in parallel, then offset by the totals of earlier chunks
     (a window over one row per chunk).  ``order_col`` must be unique per relay.
     """
+    if plan.single:
+        w = Window.partitionBy("relay").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(out_col, F.sum(value_col).over(w))
     c = with_chunk(df, plan, order_col, "_chunk").drop("_c_start", "_c_end")
     w = Window.partitionBy("relay", "_chunk").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -61,8 +103,11 @@ def chunked_running_sum(df: DataFrame, plan: DataFrame, order_col: str, value_co
     ).drop("_local", "_off", "_chunk")
 
 
-def chunked_max_before(df: DataFrame, plan: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+def chunked_max_before(df: DataFrame, plan: ChunkPlan, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Greatest ``value_col`` over the relay's rows with a smaller ``order_col`` (NULL for the first)."""
+    if plan.single:
+        w = Window.partitionBy("relay").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, F.max(value_col).over(w))
     c = with_chunk(df, plan, order_col, "_chunk").drop("_c_start", "_c_end")
     w = Window.partitionBy("relay", "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = c.withColumn("_local", F.max(value_col).over(w))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relayflow.operators import backlog, logs, presence, routing
-from relayflow.operators.chunks import DEFAULT_ROWS_PER_CHUNK, chunk_plan
+from relayflow.operators.chunks import DEFAULT_ROWS_PER_CHUNK, ChunkPlan, chunk_plan
 from relayflow.session import new_output_dir
 
 DELIVERY_COLUMNS = [
@@ -58,7 +58,7 @@ class RelayReplay:
         return self.envelopes.select(*logs.EVENT_COLUMNS)
 
     @cached_property
-    def plan(self) -> DataFrame:
+    def plan(self) -> ChunkPlan:
         return chunk_plan(self.events.select("relay", "seq"), self.rows_per_chunk)
 
     @cached_property

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relayflow.operators.chunks import with_chunk
+from relayflow.operators.chunks import ChunkPlan, with_chunk
 
 
 def parcels_of(events: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def find_undelivered(parcels: DataFrame, bindings: DataFrame) -> DataFrame:
 ANNOUNCE_STRUCT = "struct<seq:bigint,conn_id:string,ts:timestamp>"
 
 
-def next_announce(rows: DataFrame, announces: DataFrame, plan: DataFrame) -> DataFrame:
+def next_announce(rows: DataFrame, announces: DataFrame, plan: ChunkPlan) -> DataFrame:
     """For each row ``(relay, name, seq)``, the first announce of ``name`` at or after ``seq``.
 
     Returns ``(relay, seq, next)`` with ``next`` a struct (seq, conn_id, ts),
@@ -94,6 +94,8 @@ def next_announce(rows: DataFrame, announces: DataFrame, plan: DataFrame) -> Dat
     chunk; rows with no later announce in their chunk take the first announce
     of the next chunk that has one, found over a per-chunk summary.
     """
+    if plan.single:
+        return _next_announce_unchunked(rows, announces)
     waiting = with_chunk(rows.select("relay", "name", "seq"), plan).select(
         "relay", "name", "seq", "chunk", F.lit(None).cast(ANNOUNCE_STRUCT).alias("a")
     )
@@ -129,7 +131,23 @@ def next_announce(rows: DataFrame, announces: DataFrame, plan: DataFrame) -> Dat
     )
 
 
-def match_backlog(undelivered: DataFrame, announces: DataFrame, plan: DataFrame) -> DataFrame:
+def _next_announce_unchunked(rows: DataFrame, announces: DataFrame) -> DataFrame:
+    waiting = rows.select("relay", "name", "seq", F.lit(None).cast(ANNOUNCE_STRUCT).alias("a"))
+    anns = announces.select("relay", "name", "seq", F.struct("seq", "conn_id", "ts").alias("a"))
+    w = (
+        Window.partitionBy("relay", "name")
+        .orderBy(F.col("seq").desc(), F.col("a").isNull().asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        waiting.unionByName(anns)
+        .withColumn("next", F.last("a", ignorenulls=True).over(w))
+        .where(F.col("a").isNull())
+        .select("relay", "seq", "next")
+    )
+
+
+def match_backlog(undelivered: DataFrame, announces: DataFrame, plan: ChunkPlan) -> DataFrame:
     """Pair each waiting message with the first announce of its recipient at or after it.
 
     Adds ``drain_seq``, ``drain_conn`` and ``drain_ts`` (NULL when no such
