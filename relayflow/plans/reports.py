@@ -128,3 +128,25 @@ def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("sender") != "") & (F.col("recipient") != "") & (F.col("sender") != F.col("recipient"))
     ).select(F.col("sender").alias("src"), F.col("recipient").alias("dst"))
     return graph.connected_components(pairs)
+
+
+# Messages sent before this moment train the fate model; later ones are scored.
+FATE_CUTOFF = "2026-09-12 00:00:00"
+
+
+def fate_predictor(spark: SparkSession, data_dir: str, cutoff: str = FATE_CUTOFF) -> DataFrame:
+    from relayflow.operators import models
+
+    return models.fate_predictor(_replay(spark, data_dir), F.to_timestamp(F.lit(cutoff)))
+
+
+def sender_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from relayflow.operators import models
+
+    return models.sender_clusters(_replay(spark, data_dir))
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from relayflow.operators import models
+
+    return models.traffic_forecast(_replay(spark, data_dir))

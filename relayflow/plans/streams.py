@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayflow.operators import inbox as ib
-from relayflow.operators.logs import frame_class, parse_frames
+from relayflow.operators.logs import parse_frames
 from relayflow.functions.envelope import with_envelope
 from relayflow.session import new_output_dir
+from relayflow.sources import read_frames
 from relayflow.streaming import relay as sr
 from relayflow.streaming.sources import read_stream, run_available
 
@@ -57,8 +58,7 @@ def stream_presence(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = _relay_streams(spark, data_dir, out_dir or new_output_dir(spark, "relay-stream"))
     intervals = sr.intervals_from_events(spark.read.schema(sr.EVENT_SCHEMA).parquet(f"{out}/events"))
     current = intervals.where(F.col("hi").isNull())
-    frames = parse_frames(spark.read.parquet(f"{data_dir.rstrip('/')}/frames.parquet") if not data_dir.endswith(".parquet") else spark.read.parquet(data_dir))
-    seen = frames.groupBy("relay", "conn_id").agg(F.max("ts").alias("_last"))
+    seen = read_frames(spark, data_dir).groupBy("relay", "conn_id").agg(F.max("ts").alias("_last"))
     return current.join(seen, ["relay", "conn_id"]).groupBy("relay", "name").agg(
         F.count(F.lit(1)).alias("n_conns"), F.min("lo").alias("since_seq"), F.max("_last").alias("last_seen_ts")
     )
@@ -169,6 +169,5 @@ def stream_open_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and named connections per relay and minute, over the whole frame log."""
     from relayflow.operators.presence import open_connections_by_minute
     from relayflow.operators.replay import RelayReplay
-    from relayflow.sources import read_frames
 
     return open_connections_by_minute(RelayReplay(read_frames(spark, data_dir)).events)
