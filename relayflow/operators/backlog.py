@@ -41,7 +41,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relayflow.operators.chunks import ChunkPlan, chunked_running_sum, with_chunk
+from relayflow.operators.chunks import ChunkPlan, chunked_lead, chunked_running_sum, with_chunk
 from relayflow.session import work_dir
 
 NEVER = np.iinfo(np.int64).max
@@ -170,8 +170,7 @@ def cap_backlog(matched: DataFrame, plan: ChunkPlan, capacity: int = 100, scope:
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     if scope == "recipient":
-        w = Window.partitionBy("relay", "recipient", "drain_seq").orderBy("seq")
-        evict = matched.withColumn("_evict", F.lead("seq", capacity).over(w))
+        evict = chunked_lead(matched, plan, ["relay", "recipient", "drain_seq"], "seq", capacity, "_evict")
     elif scope == "relay":
         evict = _relay_scope_evictions(matched, plan, capacity)
     else:

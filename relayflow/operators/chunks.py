@@ -117,3 +117,43 @@ def chunked_max_before(df: DataFrame, plan: ChunkPlan, order_col: str, value_col
     return local.join(offsets, ["relay", "_chunk"]).withColumn(
         out_col, F.greatest("_local", "_prev")
     ).drop("_local", "_prev", "_chunk")
+
+
+def chunked_row_number(df: DataFrame, plan: ChunkPlan, keys: list[str], order: list, chunk_on: str,
+                       out_col: str = "rank") -> DataFrame:
+    """``row_number()`` over ``keys`` in ``order``, computed per sequence chunk.
+
+    ``order`` must start with ``chunk_on`` (a relay sequence), so chunks are
+    contiguous in the order.  Rows are numbered within their chunk and offset
+    by the row counts of the same keys in earlier chunks, so one busy key is
+    spread over as many tasks as it has chunks.  With a single chunk per relay
+    it is a plain window.
+    """
+    if plan.single:
+        return df.withColumn(out_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    c = with_chunk(df, plan, chunk_on, "_chunk").drop("_c_start", "_c_end")
+    local = c.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(*order)))
+    counts = c.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    wt = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(wt), F.lit(0)).alias("_off"))
+    joined = local.join(offsets.withColumnRenamed("_chunk", "_ochunk").select(
+        *[F.col(k).alias(f"_o_{k}") for k in keys], "_ochunk", "_off"
+    ), [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys] + [F.col("_chunk") == F.col("_ochunk")])
+    return joined.withColumn(out_col, (F.col("_local") + F.col("_off")).cast("long")).drop(
+        "_local", "_off", "_chunk", "_ochunk", *[f"_o_{k}" for k in keys]
+    )
+
+
+def chunked_lead(df: DataFrame, plan: ChunkPlan, keys: list[str], seq_col: str, k: int, out_col: str) -> DataFrame:
+    """``lead(seq_col, k)`` over ``keys`` ordered by ``seq_col``, without one task per key.
+
+    Rows get a global rank per key (:func:`chunked_row_number`); the value
+    ``k`` places later is found by an equi-join on ``(keys, rank + k)``.
+    """
+    if plan.single:
+        return df.withColumn(out_col, F.lead(seq_col, k).over(Window.partitionBy(*keys).orderBy(seq_col)))
+    ranked = chunked_row_number(df, plan, keys, [seq_col], seq_col, "_rank")
+    later = ranked.select(*[F.col(c).alias(f"_l_{c}") for c in keys], (F.col("_rank") - k).alias("_l_rank"),
+                          F.col(seq_col).alias(out_col))
+    cond = [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in keys] + [F.col("_rank") == F.col("_l_rank")]
+    return ranked.join(later, cond, "left").drop("_rank", "_l_rank", *[f"_l_{c}" for c in keys])

@@ -109,7 +109,7 @@ class RelayReplay:
 
     @cached_property
     def deliveries_keys(self) -> DataFrame:
-        return routing.rank_deliveries(routing.delivery_rows(self.live, self.fates, self.parcels))
+        return routing.rank_deliveries(routing.delivery_rows(self.live, self.fates, self.parcels), self.plan)
 
     def payloads(self) -> DataFrame:
         """Message fields of every parcel, read from the envelopes table."""

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relayflow.operators.chunks import ChunkPlan, with_chunk
+from relayflow.operators.chunks import ChunkPlan, chunked_row_number, with_chunk
 
 
 def parcels_of(events: DataFrame) -> DataFrame:
@@ -183,12 +183,14 @@ def delivery_rows(live: DataFrame, fates: DataFrame, parcels: DataFrame) -> Data
     return live_rows.unionByName(drained)
 
 
-def rank_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Order of receipt per connection: deliver_seq, live before backlog, then seq."""
-    w = Window.partitionBy("relay", "conn_id").orderBy(
-        "deliver_seq", F.when(F.col("via") == "live", 0).otherwise(1), "seq"
-    )
-    return deliveries.withColumn("rank", F.row_number().over(w).cast("long"))
+def rank_deliveries(deliveries: DataFrame, plan: ChunkPlan) -> DataFrame:
+    """Order of receipt per connection: deliver_seq, live before backlog, then seq.
+
+    Numbered per sequence chunk, so a listener that receives a large share of
+    all messages does not put them all in one task.
+    """
+    order = [F.col("deliver_seq"), F.when(F.col("via") == "live", 0).otherwise(1), F.col("seq")]
+    return chunked_row_number(deliveries, plan, ["relay", "conn_id"], order, "deliver_seq", "rank")
 
 
 def parcel_fates(parcels: DataFrame, live: DataFrame, fates: DataFrame) -> DataFrame:

@@ -145,3 +145,16 @@ def test_delivery_log_ranks_and_payloads(spark, sf0001):
     live = d[d.via == "live"]
     assert (live.deliver_seq == live.seq).all()
     assert (d.deliver_seq >= d.seq).all()
+
+
+def test_chunked_ranks_and_leads_equal_windows(spark, sf001):
+    frames = read_frames(spark, sf001)
+    one = RelayReplay(frames, scope="recipient", capacity=3)
+    many = RelayReplay(frames, scope="recipient", capacity=3, rows_per_chunk=25)
+    key = ["relay", "seq", "conn_id", "via"]
+    a = {tuple(r[k] for k in key): r["rank"] for r in one.deliveries_keys.collect()}
+    b = {tuple(r[k] for k in key): r["rank"] for r in many.deliveries_keys.collect()}
+    assert a == b
+    fa = {(r.relay, r.seq): (r.fate, r.evict_seq) for r in one.fates.collect()}
+    fb = {(r.relay, r.seq): (r.fate, r.evict_seq) for r in many.fates.collect()}
+    assert fa == fb
