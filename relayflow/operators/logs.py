@@ -19,7 +19,7 @@ ENVELOPE_COLUMNS = [
     "relay", "seq", "ts", "conn_id", "kind", "raw", *ENVELOPE_KEYS, "error", "is_parcel", "is_announce",
 ]
 
-# Columns routing needs; payloads (text, file) are joined back at the end.
+# Key columns routing needs; payloads (text, file) are joined back at the end.
 EVENT_COLUMNS = [
     "relay", "seq", "ts", "conn_id", "kind", "sender", "recipient", "id", "error", "is_parcel", "is_announce",
     "has_text", "has_file",
@@ -31,36 +31,11 @@ def parse_frames(frames: DataFrame, keep_variant: bool = False) -> DataFrame:
     return with_envelope(frames, "raw", F.col("kind") == "frame", keep_variant=keep_variant)
 
 
-def drop_repeated(df: DataFrame, cluster_by: tuple[str, ...] = ("relay",)) -> DataFrame:
-    """Keep one row per ``(relay, seq)``.
-
-    The shuffle is hash-partitioned on ``cluster_by`` (a prefix of the keys the
-    next step groups on, e.g. ``("relay", "conn_id")``) so that step reuses it.
-    Copies are exact, so which one survives does not matter.
-    """
-    keys = list(dict.fromkeys([*cluster_by, "relay", "seq"]))
-    return df.repartition(*cluster_by).dropDuplicates(keys)
-
-
 def ingest_frames(frames: DataFrame) -> DataFrame:
     """Typed envelopes, one row per distinct ``(relay, seq)``, raw text kept."""
     return parse_frames(frames.dropDuplicates(["relay", "seq"])).select(*ENVELOPE_COLUMNS)
 
 
-def frame_events(frames: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed key columns of the log, one row per ``(relay, seq)``.
-
-    Clustered by ``(relay, conn_id)``, the key of sessions and name intervals.
-    """
-    parsed = (
-        parse_frames(frames)
-        .withColumn("has_text", F.col("string").isNotNull())
-        .withColumn("has_file", F.col("file").isNotNull())
-        .select(*EVENT_COLUMNS, *extra)
-    )
-    return drop_repeated(parsed, ("relay", "conn_id"))
-
-
 def frame_class(df: DataFrame) -> DataFrame:
     return df.withColumn(
         "class",

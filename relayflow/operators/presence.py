@@ -4,8 +4,7 @@ A connection is named '' from its open row; each valid frame with a
 ``sender`` renames it, starting after that frame; its close row ends it.
 Names are kept as validity intervals ``lo < seq <= hi`` of the relay's
 sequence (``hi`` NULL: still open when the log ends), computed with one window
-per connection, partitioned by ``(relay, conn_id)`` -- the clustering that
-:func:`relayflow.operators.logs.frame_events` already produced.
+per connection, partitioned by ``(relay, conn_id)``.
 """
 
 from __future__ import annotations

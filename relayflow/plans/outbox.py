@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from relayflow.operators import outbox as ob
 from relayflow.sources import read_outbox, read_relays
 
-# Reference SQL (DuckDB) for packing files: one-line base64 and the cleaned name.
+# Equivalent SQL (DuckDB) for packing files: one-line base64 and the cleaned name.
 PACK_FILES_SQL = """
 WITH d AS (SELECT DISTINCT ON (request_id) * FROM outbox WHERE path IS NOT NULL AND path <> '')
 SELECT request_id, path, base64(content) AS file,

@@ -9,7 +9,7 @@ from relayflow.sources import read_inbound, read_relays
 
 SEARCH_TERM = "Dor"
 
-# Reference SQL (DuckDB) for the relay-keyed receiving log.
+# Equivalent SQL (DuckDB) for the relay-keyed receiving log.
 MERGE_RELAYS_SQL = """
 WITH d AS (SELECT DISTINCT ON (recipient, recv_seq) * FROM inbound),
 n AS (

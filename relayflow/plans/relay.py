@@ -10,8 +10,8 @@ from relayflow.operators.chunks import chunked_max_before
 from relayflow.operators.replay import RelayReplay
 from relayflow.sources import read_frames
 
-# Reference SQL (DuckDB, over the input tables as views) for queries whose
-# result plain SQL can state; tests compare the Spark jobs with them.
+# Equivalent SQL (DuckDB, over the input tables as views) for jobs whose result
+# plain SQL can state; tests compare the Spark jobs with it.
 LOG_DUPLICATE_ROWS_SQL = """
 WITH g AS (
   SELECT relay, seq, ts, conn_id, kind, raw, count(*) AS n FROM frames GROUP BY ALL

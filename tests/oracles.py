@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used by the tests."""
+"""Plain-Python implementations the tests compare the Spark jobs with."""
 
 from __future__ import annotations
 

@@ -39,7 +39,7 @@ def _duck(data_dir, sql):
 
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_reference_sql(spark, sf001, name, job, sql, key):
+def test_job_equals_equivalent_sql(spark, sf001, name, job, sql, key):
     cols, expected = _duck(sf001, sql)
     got_df = job(spark, sf001)
     assert got_df.columns == cols
