@@ -100,7 +100,9 @@ class RelayReplay:
 
     @cached_property
     def fates(self) -> DataFrame:
-        return self.fates_for(self.capacity, self.scope)
+        """Fates under the replay's own capacity and scope; checkpointed, as the
+        delivery log, the outcomes and most reports all start from them."""
+        return self.fates_for(self.capacity, self.scope).checkpoint()
 
     @cached_property
     def outcomes(self) -> DataFrame:
