@@ -13,6 +13,9 @@ CASES = [
     ("connection_sessions", relay.connection_sessions, relay.CONNECTION_SESSIONS_SQL, ["relay", "conn_id"]),
     ("merge_relays", receiver.merge_relays, receiver.MERGE_RELAYS_SQL, ["recipient", "recv_seq"]),
     ("pack_files", outbox.pack_files, outbox.PACK_FILES_SQL, ["request_id"]),
+    ("compose_envelopes", outbox.compose_envelopes, outbox.COMPOSE_ENVELOPES_SQL, ["request_id"]),
+    ("replicate", outbox.replicate, outbox.REPLICATE_SQL, ["request_id", "relay"]),
+    ("outbox_quarantine", outbox.outbox_quarantine, outbox.OUTBOX_QUARANTINE_SQL, ["request_id"]),
 ]
 
 
