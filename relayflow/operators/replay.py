@@ -27,12 +27,14 @@ class RelayReplay:
     """Replay of a relay log (a DataFrame with the ``frames`` schema)."""
 
     def __init__(self, frames: DataFrame, capacity: int = 100, scope: str = "relay",
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, envelopes_path: str | None = None):
+                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, envelopes_path: str | None = None,
+                 hot_min_messages: int = routing.HOT_MIN_MESSAGES):
         self.frames = frames
         self.capacity = capacity
         self.scope = scope
         self.rows_per_chunk = rows_per_chunk
         self.envelopes_path = envelopes_path
+        self.hot_min_messages = hot_min_messages
 
     @cached_property
     def envelopes(self) -> DataFrame:
@@ -81,13 +83,17 @@ class RelayReplay:
     def announces(self) -> DataFrame:
         return routing.announces_of(self.events)
 
+    @cached_property
+    def split(self) -> routing.SkewSplit:
+        return routing.SkewSplit.detect(self.parcels, self.plan, self.hot_min_messages)
+
     @cached_property
     def live(self) -> DataFrame:
-        return routing.route_live(self.parcels, self.bindings)
+        return routing.route_live(self.parcels, self.bindings, self.split)
 
     @cached_property
     def undelivered(self) -> DataFrame:
-        return routing.find_undelivered(self.parcels, self.bindings)
+        return routing.find_undelivered(self.parcels, self.bindings, self.split)
 
     @cached_property
     def matched(self) -> DataFrame:

@@ -36,16 +36,74 @@ def announces_of(events: DataFrame) -> DataFrame:
     )
 
 
-def route_live(parcels: DataFrame, bindings: DataFrame) -> DataFrame:
+# A name is "hot" on a relay when it is addressed by at least this many
+# messages and by at least 1/HOT_SHARE_DIVISOR of all addressed messages; so
+# there are at most HOT_SHARE_DIVISOR hot names, a proven bound for broadcasting.
+HOT_MIN_MESSAGES = 1_000_000
+HOT_SHARE_DIVISOR = 1_000
+SALT_BUCKETS = 64
+
+
+class SkewSplit:
+    """Which ``(relay, name)`` keys to split across tasks in the routing joins.
+
+    Only computed when some relay has more than one sequence chunk (otherwise
+    no key can exceed one chunk's rows).  Messages of a hot key get a salt
+    from their sequence; the (merged, hence few) intervals of a hot name are
+    copied once per salt, so each task joins a slice of the messages.
+    """
+
+    def __init__(self, hot: DataFrame | None, buckets: int = SALT_BUCKETS):
+        self.hot = hot
+        self.buckets = buckets
+
+    @classmethod
+    def detect(cls, parcels: DataFrame, plan: ChunkPlan, min_messages: int = HOT_MIN_MESSAGES,
+               buckets: int = SALT_BUCKETS) -> "SkewSplit":
+        if plan.single and min_messages >= HOT_MIN_MESSAGES:
+            return cls(None, buckets)
+        addressed = parcels.where(F.col("recipient").isNotNull())
+        counts = addressed.groupBy("relay", "recipient").agg(F.count(F.lit(1)).alias("_n"))
+        total = addressed.count()
+        threshold = max(min_messages, total // HOT_SHARE_DIVISOR)
+        hot = counts.where(F.col("_n") >= threshold).select("relay", "recipient").collect()
+        if not hot:
+            return cls(None, buckets)
+        table = parcels.sparkSession.createDataFrame(
+            [(r.relay, r.recipient) for r in hot], "relay string, recipient string"
+        ).withColumn("_hot", F.lit(True))
+        return cls(table, buckets)
+
+    def messages(self, p: DataFrame) -> DataFrame:
+        if self.hot is None:
+            return p.withColumn("_salt", F.lit(0))
+        salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("seq"), F.lit(self.buckets))).otherwise(F.lit(0))
+        return p.join(F.broadcast(self.hot), ["relay", "recipient"], "left").withColumn("_salt", salt).drop("_hot")
+
+    def intervals(self, b: DataFrame) -> DataFrame:
+        if self.hot is None:
+            return b.withColumn("_b_salt", F.lit(0))
+        hot = self.hot.select(F.col("relay").alias("_h_relay"), F.col("recipient").alias("_h_name"), "_hot")
+        flagged = b.join(
+            F.broadcast(hot), (F.col("_b_relay") == F.col("_h_relay")) & (F.col("_b_name") == F.col("_h_name")), "left"
+        )
+        salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(self.buckets - 1))).otherwise(F.array(F.lit(0)))
+        return flagged.withColumn("_b_salt", F.explode(salts)).drop("_h_relay", "_h_name", "_hot")
+
+
+def route_live(parcels: DataFrame, bindings: DataFrame, split: SkewSplit | None = None) -> DataFrame:
     """One row per (message, connection) that held the recipient's name when it was sent.
 
     ``bindings`` are (merged) name intervals.  The equality on
     ``(relay, recipient = name)`` drives a hash or sort-merge join; the range
     is a residual filter.  Names compare exactly; '' matches unnamed
-    connections; messages without a recipient never route.
+    connections; messages without a recipient never route.  ``split`` spreads
+    names addressed by a large share of all messages over several tasks.
     """
-    p = parcels.where(F.col("recipient").isNotNull()).select("relay", "seq", "recipient")
-    return p.join(_bindings_side(bindings), _interval_match(), "inner").select(
+    split = split or SkewSplit(None)
+    p = split.messages(parcels.where(F.col("recipient").isNotNull()).select("relay", "seq", "recipient"))
+    b = split.intervals(_bindings_side(bindings))
+    return p.join(b, _interval_match(), "inner").select(
         "relay", "seq", F.col("_b_conn").alias("conn_id"), "recipient"
     )
 
@@ -61,19 +119,21 @@ def _interval_match():
     return (
         (F.col("relay") == F.col("_b_relay"))
         & (F.col("recipient") == F.col("_b_name"))
+        & (F.col("_salt") == F.col("_b_salt"))
         & (F.col("_b_lo") < F.col("seq"))
         & (F.col("_b_hi").isNull() | (F.col("seq") <= F.col("_b_hi")))
     )
 
 
-def find_undelivered(parcels: DataFrame, bindings: DataFrame) -> DataFrame:
+def find_undelivered(parcels: DataFrame, bindings: DataFrame, split: SkewSplit | None = None) -> DataFrame:
     """Messages that found no connection and enter the backlog.
 
     Messages without a recipient never route; they skip the anti join so that
     they do not all land on the one NULL key.
     """
-    addressed = parcels.where(F.col("recipient").isNotNull())
-    missed = addressed.join(_bindings_side(bindings), _interval_match(), "left_anti")
+    split = split or SkewSplit(None)
+    addressed = split.messages(parcels.where(F.col("recipient").isNotNull()))
+    missed = addressed.join(split.intervals(_bindings_side(bindings)), _interval_match(), "left_anti").drop("_salt")
     unaddressed = parcels.where(F.col("recipient").isNull())
     return missed.unionByName(unaddressed)
 

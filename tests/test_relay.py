@@ -158,3 +158,15 @@ def test_chunked_ranks_and_leads_equal_windows(spark, sf001):
     fa = {(r.relay, r.seq): (r.fate, r.evict_seq) for r in one.fates.collect()}
     fb = {(r.relay, r.seq): (r.fate, r.evict_seq) for r in many.fates.collect()}
     assert fa == fb
+
+
+def test_salted_routing_of_busy_names_equals_plain(spark, sf001):
+    frames = read_frames(spark, sf001)
+    plain = RelayReplay(frames)
+    salted = RelayReplay(frames, rows_per_chunk=500, hot_min_messages=5)
+    assert salted.split.hot is not None
+    assert {tuple(r) for r in salted.live.collect()} == {tuple(r) for r in plain.live.collect()}
+    cols = ["relay", "seq", "recipient"]
+    assert {tuple(r) for r in salted.undelivered.select(*cols).collect()} == {
+        tuple(r) for r in plain.undelivered.select(*cols).collect()
+    }
