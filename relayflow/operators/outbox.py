@@ -38,6 +38,18 @@ def pack_files(outbox: DataFrame) -> DataFrame:
     )
 
 
+def pack_paths(files: DataFrame) -> DataFrame:
+    """Envelope fields of files read from storage (``path``, ``content``): one-line
+    base64 ``file`` and the cleaned ``filename``; unreadable files get an error."""
+    return files.select(
+        "path",
+        encode_base64(F.col("content")).alias("file"),
+        safe_name(F.col("path")).alias("filename"),
+        F.length("content").cast("long").alias("n_bytes"),
+        F.when(F.col("content").isNull(), F.lit("unreadable_file")).alias("error"),
+    )
+
+
 def generated_id(request_id: F.Column) -> F.Column:
     """A message id derived from the request key, in UUID text form.
 

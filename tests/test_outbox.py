@@ -80,3 +80,20 @@ def test_url_problems(spark, sf001):
                 empty, len(unknown), repeated, len(named), unknown)
         else:
             assert k not in got
+
+
+def test_pack_directory_keeps_empty_and_hidden_files(spark, tmp_path):
+    from relayflow.operators.outbox import pack_paths
+    from relayflow.sources.files import read_directory
+
+    # Made-up files for the test, including an empty one and dotfiles.
+    (tmp_path / "sub").mkdir()
+    files = {"a.txt": b"hello", ".hidden": b"x", "_under.bin": bytes(range(256)), "sub/empty": b""}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    packed = {r.path: r for r in pack_paths(read_directory(spark, str(tmp_path))).collect()}
+    assert len(packed) == len(files)
+    for name, data in files.items():
+        row = packed[str(tmp_path / name)]
+        assert base64.b64decode(row.file) == data and row.error is None
+        assert row.filename == safe_name(str(tmp_path / name))
