@@ -148,9 +148,12 @@ def open_connections_by_minute(events: DataFrame) -> DataFrame:
         "relay",
         F.explode(F.array(
             F.struct(_minute(F.col("_open")).alias("m"), F.lit(1).alias("o"), F.lit(0).alias("n")),
-            F.struct(F.greatest(_minute(F.col("_open")), end).alias("m"), F.lit(-1).alias("o"), F.lit(0).alias("n")),
+            # greatest() skips NULLs, so a connection with no close gets no -1.
+            F.struct(F.when(end.isNotNull(), F.greatest(_minute(F.col("_open")), end)).alias("m"),
+                     F.lit(-1).alias("o"), F.lit(0).alias("n")),
             F.struct(_minute(F.col("_named")).alias("m"), F.lit(0).alias("o"), F.lit(1).alias("n")),
-            F.struct(F.greatest(_minute(F.col("_named")), end).alias("m"), F.lit(0).alias("o"), F.lit(-1).alias("n")),
+            F.struct(F.when(end.isNotNull() & F.col("_named").isNotNull(), F.greatest(_minute(F.col("_named")), end))
+                     .alias("m"), F.lit(0).alias("o"), F.lit(-1).alias("n")),
         )).alias("d"),
     ).select("relay", "d.*").where(F.col("m").isNotNull())
     per_minute = deltas.groupBy("relay", "m").agg(F.sum("o").alias("o"), F.sum("n").alias("n"))

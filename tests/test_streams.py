@@ -36,3 +36,65 @@ def test_inbox_upsert_equals_batch_and_is_idempotent(spark, sf001, tmp_path):
     expected = {tuple(r) for r in receiver.receiver_inbox(spark, sf001).select(*cols).collect()}
     assert got == expected
     assert {tuple(r) for r in upserts.inbox_upsert(spark, sf001, out).collect()} == expected
+
+
+def test_stream_windows_equal_batch_counts(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from relayflow.operators import logs
+
+    env = logs.ingest_frames(read_frames(spark, sf001)).withColumn("w", F.date_trunc("hour", "ts"))
+    expected = {
+        (r.relay, r.w): (r.o, r.f, r.p, r.a, r.i, r.b)
+        for r in env.groupBy("relay", "w").agg(
+            F.count(F.when(F.col("kind") == "open", 1)).alias("o"),
+            F.count(F.when(F.col("kind") == "frame", 1)).alias("f"),
+            F.count(F.when(F.col("is_parcel"), 1)).alias("p"),
+            F.count(F.when(F.col("is_announce"), 1)).alias("a"),
+            F.count(F.when(F.col("error").isNotNull(), 1)).alias("i"),
+            F.sum(F.when(F.col("kind") == "frame", F.octet_length("raw")).otherwise(0)).alias("b"),
+        ).collect()
+    }
+    got = {
+        (r.relay, r.window_start): (r.n_opens, r.n_frames, r.n_parcels, r.n_announces, r.n_invalid, r.raw_bytes)
+        for r in streams.stream_traffic_windows(spark, sf001, str(tmp_path / "w")).collect()
+    }
+    assert got == expected
+
+
+def test_stream_open_connections_small_log(spark):
+    from frames_builder import frames_df, script_rows
+
+    # Steps one second apart: a opens, is named, b opens, a closes.
+    rows = script_rows(["+a", "a=ann", "+b", "-a"])
+    from relayflow.operators.presence import open_connections_by_minute
+
+    out = open_connections_by_minute(RelayReplay(frames_df(spark, rows)).events).collect()
+    assert [(r.n_open, r.n_named) for r in out] == [(2, 1)]
+
+
+def test_stream_open_connections_matches_definition(spark, sf0001):
+    import datetime as dt
+    from collections import defaultdict
+
+    from relayflow.operators import logs
+    from relayflow.operators.presence import open_connections_by_minute
+
+    env = logs.ingest_frames(read_frames(spark, sf0001)).collect()
+    conns = defaultdict(dict)
+    for e in env:
+        c = conns[(e.relay, e.conn_id)]
+        if e.kind == "open":
+            c["open"] = e.ts
+        elif e.kind == "close":
+            c["close"] = e.ts
+        elif e.is_announce:
+            c["named"] = min(e.ts, c.get("named", e.ts))
+    got = {(r.relay, r.minute): (r.n_open, r.n_named)
+           for r in open_connections_by_minute(RelayReplay(read_frames(spark, sf0001)).events).collect()}
+    for (relay, start), (n_open, n_named) in list(got.items())[::97]:
+        end = start + dt.timedelta(minutes=1)
+        live = [c for (r, _), c in conns.items() if r == relay and "open" in c and c["open"] < end
+                and not ("close" in c and c["close"] < start)]
+        assert n_open == len(live)
+        assert n_named == sum(1 for c in live if "named" in c and c["named"] < end)
