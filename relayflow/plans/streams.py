@@ -111,41 +111,75 @@ def receiver_inbox_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     return inbox.select("recipient", "id", "url", "recv_ts", "sender", "has_text", "has_file")
 
 
-def stream_traffic_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly per-relay traffic from the frame stream (watermark 10 minutes, update mode)."""
+WINDOW_COUNTS = ["n_opens", "n_frames", "n_parcels", "n_announces", "n_invalid", "raw_bytes"]
+
+
+def stream_traffic_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly per-relay traffic from the frame stream; every row counts, late ones included.
+
+    Each micro-batch drops rows already counted -- their ``(relay, seq)`` keys
+    are kept in a table partitioned by window, so only the windows the batch
+    touches are read -- and writes its counts per window as a delta.  The
+    result sums the deltas.  A retried batch overwrites its own keys and delta,
+    so nothing is counted twice.  The 10-minute watermark marks when a window
+    is complete (``complete`` in the deltas); late rows still update it.
+    """
     out = out_dir or new_output_dir(spark, "traffic-windows")
-    frames = read_stream(spark, data_dir, "frames").withWatermark("ts", "10 minutes")
-    parsed = parse_frames(frames.dropDuplicatesWithinWatermark(["relay", "seq"]))
-    is_frame = F.col("kind") == "frame"
-    agg = parsed.groupBy("relay", F.window("ts", "1 hour").alias("w")).agg(
-        F.count(F.when(F.col("kind") == "open", 1)).alias("n_opens"),
-        F.count(F.when(is_frame, 1)).alias("n_frames"),
-        F.count(F.when(F.col("is_parcel"), 1)).alias("n_parcels"),
-        F.count(F.when(F.col("is_announce"), 1)).alias("n_announces"),
-        F.count(F.when(F.col("error").isNotNull(), 1)).alias("n_invalid"),
-        F.sum(F.when(is_frame, F.octet_length("raw")).otherwise(0)).cast("long").alias("raw_bytes"),
-    ).select("relay", F.col("w.start").alias("window_start"), "n_opens", "n_frames", "n_parcels",
-             "n_announces", "n_invalid", "raw_bytes")
+    frames = read_stream(spark, data_dir, "frames", max_files_per_trigger).withWatermark("ts", "10 minutes")
+    parsed = parse_frames(frames).select(
+        "relay", "seq", "kind", "error", "is_parcel", "is_announce",
+        F.date_trunc("hour", "ts").alias("window_start"),
+        F.when(F.col("kind") == "frame", F.octet_length("raw")).otherwise(F.lit(0)).alias("_bytes"),
+    )
+    keys_path, deltas_path = f"{out}/keys", f"{out}/deltas"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
-
-    run_available(agg.writeStream.outputMode("update").foreachBatch(write_batch), f"{out}/_checkpoints/windows")
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = updates.groupBy("relay", "window_start").agg(
-        F.max(F.struct("batch", "n_opens", "n_frames", "n_parcels", "n_announces", "n_invalid", "raw_bytes")).alias("k")
+        session = batch.sparkSession
+        rows = batch.dropDuplicates(["relay", "seq"]).persist()
+        try:
+            windows = [r.window_start for r in rows.select("window_start").distinct().collect()]
+            fresh = rows
+            try:
+                seen = session.read.parquet(keys_path).where(
+                    (F.col("batch") < batch_id) & F.col("window_start").isin(windows)
+                )
+                fresh = rows.join(seen.select("relay", "seq"), ["relay", "seq"], "left_anti")
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+            fresh.select("relay", "seq", "window_start").write.mode("overwrite").partitionBy("window_start").parquet(
+                f"{keys_path}/batch={batch_id}"
+            )
+            fresh.groupBy("relay", "window_start").agg(
+                F.count(F.when(F.col("kind") == "open", 1)).alias("n_opens"),
+                F.count(F.when(F.col("kind") == "frame", 1)).alias("n_frames"),
+                F.count(F.when(F.col("is_parcel"), 1)).alias("n_parcels"),
+                F.count(F.when(F.col("is_announce"), 1)).alias("n_announces"),
+                F.count(F.when(F.col("error").isNotNull(), 1)).alias("n_invalid"),
+                F.sum("_bytes").cast("long").alias("raw_bytes"),
+            ).write.mode("overwrite").parquet(f"{deltas_path}/batch={batch_id}")
+        finally:
+            rows.unpersist()
+
+    run_available(parsed.writeStream.foreachBatch(write_batch), f"{out}/_checkpoints/windows")
+    deltas = spark.read.parquet(deltas_path)
+    return deltas.groupBy("relay", "window_start").agg(
+        *[F.sum(c).cast("long").alias(c) for c in WINDOW_COUNTS]
     )
-    return latest.select("relay", "window_start", *[F.col(f"k.{c}").alias(c) for c in
-                         ("n_opens", "n_frames", "n_parcels", "n_announces", "n_invalid", "raw_bytes")])
 
 
 def stream_malformed_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Five-minute windows with three or more invalid frames, per relay."""
+    """Five-minute windows with three or more invalid frames, per relay.
+
+    Invalid frames (few) are appended per micro-batch, late ones included; the
+    alert table deduplicates them by ``(relay, seq)`` and counts per window.
+    """
     out = out_dir or new_output_dir(spark, "malformed-alerts")
-    frames = read_stream(spark, data_dir, "frames").withWatermark("ts", "10 minutes")
-    parsed = parse_frames(frames.dropDuplicatesWithinWatermark(["relay", "seq"]).where(F.col("kind") == "frame"))
-    bad = parsed.where(F.col("error").isNotNull()).select(
-        "relay", "seq", "conn_id", F.col("error").alias("reason"), F.window("ts", "5 minutes").start.alias("window_start")
+    frames = read_stream(spark, data_dir, "frames").where(F.col("kind") == "frame")
+    bad = parse_frames(frames).where(F.col("error").isNotNull()).select(
+        "relay", "seq", "conn_id", F.col("error").alias("reason"),
+        F.window("ts", "5 minutes").start.alias("window_start"),
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from relayflow import schemas
@@ -15,7 +13,7 @@ def stream_path(source: str, name: str) -> str:
     source = source.rstrip("/")
     if source.endswith(".parquet"):
         folder, _, file = source.rpartition("/")
-        return f"{folder}/{re.sub(r'([.])', r'[\\1]', file)}"
+        return f"{folder}/{file.replace('.', '[.]')}"
     return f"{source}/{name}[.]parquet"
 
 

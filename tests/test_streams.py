@@ -98,3 +98,26 @@ def test_stream_open_connections_matches_definition(spark, sf0001):
                 and not ("close" in c and c["close"] < start)]
         assert n_open == len(live)
         assert n_named == sum(1 for c in live if "named" in c and c["named"] < end)
+
+
+def test_stream_windows_count_late_rows_once_across_batches(spark, tmp_path):
+    import datetime as dt
+
+    from frames_builder import BASE
+
+    from relayflow.schemas import FRAMES
+
+    # Made-up log split into three files read one per micro-batch: the third
+    # holds a row two hours older than the rest and a repeated row.
+    folder = tmp_path / "in" / "frames.parquet"
+    t = BASE + dt.timedelta(hours=5)
+    batches = [
+        [("r", 10, t, "c", "open", None), ("r", 11, t, "c", "frame", '{"sender":"a"}')],
+        [("r", 12, t + dt.timedelta(minutes=30), "c", "frame", '{"sender":"a","string":"x"}')],
+        [("r", 5, t - dt.timedelta(hours=2), "d", "open", None), ("r", 11, t, "c", "frame", '{"sender":"a"}')],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, FRAMES).coalesce(1).write.mode("append").parquet(str(folder))
+    out = streams.stream_traffic_windows(spark, str(folder), str(tmp_path / "out"), max_files_per_trigger=1).collect()
+    got = {(r.window_start.hour, r.n_opens, r.n_frames, r.n_parcels, r.n_announces) for r in out}
+    assert got == {(3, 1, 0, 0, 0), (5, 1, 2, 1, 2)}
