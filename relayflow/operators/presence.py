@@ -129,20 +129,32 @@ def _minute(c):
     return F.date_trunc("minute", c)
 
 
+def connection_marks(events: DataFrame) -> DataFrame:
+    """Per connection: open, close and first valid announce times (each may be NULL)."""
+    return events.groupBy("relay", "conn_id").agg(
+        F.min(F.when(F.col("kind") == "open", F.col("ts"))).alias("_open"),
+        F.min(F.when(F.col("kind") == "close", F.col("ts"))).alias("_close"),
+        F.min(F.when(F.col("is_announce"), F.col("ts"))).alias("_named"),
+    )
+
+
 def open_connections_by_minute(events: DataFrame) -> DataFrame:
+    """Per relay and UTC minute, connections open and those already named (see :func:`minute_timeline`)."""
+    span = events.groupBy("relay").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+    return minute_timeline(connection_marks(events), span)
+
+
+def minute_timeline(marks: DataFrame, span: DataFrame) -> DataFrame:
     """Per relay and UTC minute, connections open and those already named.
 
     A connection counts in minute ``m`` from the minute of its open row
     (named: of its first valid announce) until the minute after its close row.
     Each connection contributes +1 and -1 at those minutes; the counts are
     running sums over a relay's minutes, whose number is bounded by the log's
-    time span, not its size.
+    time span, not its size.  ``span`` holds each relay's least and greatest
+    ``ts`` as ``_lo`` and ``_hi``.
     """
-    per_conn = events.groupBy("relay", "conn_id").agg(
-        F.min(F.when(F.col("kind") == "open", F.col("ts"))).alias("_open"),
-        F.min(F.when(F.col("kind") == "close", F.col("ts"))).alias("_close"),
-        F.min(F.when(F.col("is_announce"), F.col("ts"))).alias("_named"),
-    ).where(F.col("_open").isNotNull())
+    per_conn = marks.where(F.col("_open").isNotNull())
     end = _minute(F.col("_close")) + F.expr("INTERVAL 1 MINUTE")
     deltas = per_conn.select(
         "relay",
@@ -157,8 +169,9 @@ def open_connections_by_minute(events: DataFrame) -> DataFrame:
         )).alias("d"),
     ).select("relay", "d.*").where(F.col("m").isNotNull())
     per_minute = deltas.groupBy("relay", "m").agg(F.sum("o").alias("o"), F.sum("n").alias("n"))
-    span = events.groupBy("relay").agg(_minute(F.min("ts")).alias("_lo"), _minute(F.max("ts")).alias("_hi"))
-    minutes = span.select("relay", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MINUTE"))).alias("m"))
+    minutes = span.select(
+        "relay", F.explode(F.sequence(_minute(F.col("_lo")), _minute(F.col("_hi")), F.expr("INTERVAL 1 MINUTE"))).alias("m")
+    )
     timeline = minutes.join(per_minute, ["relay", "m"], "full_outer").fillna(0, ["o", "n"])
     w = Window.partitionBy("relay").orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = timeline.select("relay", "m", F.sum("o").over(w).alias("n_open"), F.sum("n").over(w).alias("n_named"))

@@ -199,9 +199,29 @@ def stream_malformed_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
     )
 
 
-def stream_open_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open and named connections per relay and minute, over the whole frame log."""
-    from relayflow.operators.presence import open_connections_by_minute
-    from relayflow.operators.replay import RelayReplay
+def stream_open_connections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Open and named connections per relay and minute, from the frame stream.
 
-    return open_connections_by_minute(RelayReplay(read_frames(spark, data_dir)).events)
+    Each micro-batch writes per-connection partial marks (earliest open, close
+    and announce times it saw) and each relay's time span; the timeline is
+    built from their minima, so batch boundaries and late rows do not matter.
+    """
+    from relayflow.operators.presence import connection_marks, minute_timeline
+
+    out = out_dir or new_output_dir(spark, "open-connections")
+    parsed = parse_frames(read_stream(spark, data_dir, "frames")).select(
+        "relay", "conn_id", "kind", "ts", "is_announce"
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        connection_marks(batch).write.mode("overwrite").parquet(f"{out}/marks/batch={batch_id}")
+        batch.groupBy("relay").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi")).write.mode(
+            "overwrite"
+        ).parquet(f"{out}/spans/batch={batch_id}")
+
+    run_available(parsed.writeStream.foreachBatch(write_batch), f"{out}/_checkpoints/marks")
+    marks = spark.read.parquet(f"{out}/marks").groupBy("relay", "conn_id").agg(
+        F.min("_open").alias("_open"), F.min("_close").alias("_close"), F.min("_named").alias("_named")
+    )
+    span = spark.read.parquet(f"{out}/spans").groupBy("relay").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    return minute_timeline(marks, span)

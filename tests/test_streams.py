@@ -121,3 +121,11 @@ def test_stream_windows_count_late_rows_once_across_batches(spark, tmp_path):
     out = streams.stream_traffic_windows(spark, str(folder), str(tmp_path / "out"), max_files_per_trigger=1).collect()
     got = {(r.window_start.hour, r.n_opens, r.n_frames, r.n_parcels, r.n_announces) for r in out}
     assert got == {(3, 1, 0, 0, 0), (5, 1, 2, 1, 2)}
+
+
+def test_stream_open_connections_equals_batch(spark, sf0001, tmp_path):
+    from relayflow.operators.presence import open_connections_by_minute
+
+    batch = {tuple(r) for r in open_connections_by_minute(RelayReplay(read_frames(spark, sf0001)).events).collect()}
+    stream = {tuple(r) for r in streams.stream_open_connections(spark, sf0001, str(tmp_path / "oc")).collect()}
+    assert stream == batch
