@@ -82,6 +82,33 @@ SELECT request_id, reason FROM (
 ) WHERE reason IS NOT NULL
 """
 
+OUTBOX_URL_PROBLEMS_SQL = """
+WITH d AS (SELECT DISTINCT ON (request_id) * FROM outbox),
+p AS (
+  SELECT d.request_id, u.pos, trim(u.piece) AS piece
+  FROM d, LATERAL (SELECT unnest(string_split(d.urls, ',')) AS piece, generate_subscripts(string_split(d.urls, ','), 1) AS pos) u
+),
+n AS (
+  SELECT p.*, r.relay FROM p LEFT JOIN relays r
+    ON p.piece <> '' AND r.url = CASE WHEN suffix(lower(p.piece), '/') THEN lower(p.piece) ELSE lower(p.piece) || '/' END
+),
+m AS (
+  SELECT *, CASE WHEN relay IS NOT NULL THEN row_number() OVER (PARTITION BY request_id, relay ORDER BY pos) END AS k
+  FROM n
+),
+a AS (
+  SELECT request_id,
+         CAST(count(*) FILTER (WHERE piece = '') AS INTEGER) AS n_empty,
+         CAST(count(*) FILTER (WHERE piece <> '' AND relay IS NULL) AS INTEGER) AS n_unknown,
+         CAST(count(*) FILTER (WHERE k > 1) AS INTEGER) AS n_repeated,
+         CAST(count(DISTINCT relay) AS INTEGER) AS n_relays,
+         list(piece ORDER BY pos) FILTER (WHERE piece <> '' AND relay IS NULL) AS unknown
+  FROM m GROUP BY request_id
+)
+SELECT request_id, n_empty, n_unknown, n_repeated, n_relays, coalesce(unknown, []::VARCHAR[]) AS unknown
+FROM a WHERE n_empty + n_unknown + n_repeated > 0
+"""
+
 
 def pack_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ob.pack_files(read_outbox(spark, data_dir))

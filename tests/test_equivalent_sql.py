@@ -16,6 +16,7 @@ CASES = [
     ("compose_envelopes", outbox.compose_envelopes, outbox.COMPOSE_ENVELOPES_SQL, ["request_id"]),
     ("replicate", outbox.replicate, outbox.REPLICATE_SQL, ["request_id", "relay"]),
     ("outbox_quarantine", outbox.outbox_quarantine, outbox.OUTBOX_QUARANTINE_SQL, ["request_id"]),
+    ("outbox_url_problems", outbox.outbox_url_problems, outbox.OUTBOX_URL_PROBLEMS_SQL, ["request_id"]),
 ]
 
 
@@ -28,6 +29,8 @@ def _norm(v):
         return bytes(v)
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
