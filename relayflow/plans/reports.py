@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayflow.operators import graph, reports
+from relayflow.operators import graph, models, reports
 from relayflow.operators.replay import RelayReplay
 from relayflow.sources import read_frames
 
@@ -135,18 +135,12 @@ FATE_CUTOFF = "2026-09-12 00:00:00"
 
 
 def fate_predictor(spark: SparkSession, data_dir: str, cutoff: str = FATE_CUTOFF) -> DataFrame:
-    from relayflow.operators import models
-
     return models.fate_predictor(_replay(spark, data_dir), F.to_timestamp(F.lit(cutoff)))
 
 
 def sender_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from relayflow.operators import models
-
     return models.sender_clusters(_replay(spark, data_dir))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from relayflow.operators import models
-
     return models.traffic_forecast(_replay(spark, data_dir))
