@@ -56,10 +56,24 @@ def stream_pending_by_recipient(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def stream_presence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Names currently held by open connections, per relay, from the frame stream.
+
+    Current names come from the streamed name intervals still open; each
+    connection's last-seen time from per-batch maxima written by a second
+    stateless query over the same stream.
+    """
     out = _relay_streams(spark, data_dir, out_dir or new_output_dir(spark, "relay-stream"))
     intervals = sr.intervals_from_events(spark.read.schema(sr.EVENT_SCHEMA).parquet(f"{out}/events"))
     current = intervals.where(F.col("hi").isNull())
-    seen = read_frames(spark, data_dir).groupBy("relay", "conn_id").agg(F.max("ts").alias("_last"))
+    frames = read_stream(spark, data_dir, "frames").select("relay", "conn_id", "ts")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("relay", "conn_id").agg(F.max("ts").alias("_last")).write.mode("overwrite").parquet(
+            f"{out}/last_seen/batch={batch_id}"
+        )
+
+    run_available(frames.writeStream.foreachBatch(write_batch), f"{out}/_checkpoints/last_seen")
+    seen = spark.read.parquet(f"{out}/last_seen").groupBy("relay", "conn_id").agg(F.max("_last").alias("_last"))
     return current.join(seen, ["relay", "conn_id"]).groupBy("relay", "name").agg(
         F.count(F.lit(1)).alias("n_conns"), F.min("lo").alias("since_seq"), F.max("_last").alias("last_seen_ts")
     )
