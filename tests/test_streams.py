@@ -129,3 +129,29 @@ def test_stream_open_connections_equals_batch(spark, sf0001, tmp_path):
     batch = {tuple(r) for r in open_connections_by_minute(RelayReplay(read_frames(spark, sf0001)).events).collect()}
     stream = {tuple(r) for r in streams.stream_open_connections(spark, sf0001, str(tmp_path / "oc")).collect()}
     assert stream == batch
+
+
+def test_stream_presence_matches_definition(spark, sf001, tmp_path):
+    from collections import defaultdict
+
+    from relayflow.plans import relay
+
+    sessions = {(s.relay, s.conn_id): s for s in relay.connection_sessions(spark, sf001).collect()}
+    last_ts = {}
+    for e in relay.ingest_frames(spark, sf001).collect():
+        k = (e.relay, e.conn_id)
+        last_ts[k] = max(last_ts.get(k, e.ts), e.ts)
+    current = {}
+    for i in relay.identity_intervals(spark, sf001).collect():
+        k = (i.relay, i.conn_id)
+        if sessions[k].close_seq is None and (k not in current or i.lo > current[k].lo):
+            current[k] = i
+    expected = defaultdict(lambda: [0, None, None])
+    for k, i in current.items():
+        x = expected[(i.relay, i.name)]
+        x[0] += 1
+        x[1] = i.lo if x[1] is None else min(x[1], i.lo)
+        x[2] = last_ts[k] if x[2] is None else max(x[2], last_ts[k])
+    got = {(r.relay, r.name): [r.n_conns, r.since_seq, r.last_seen_ts]
+           for r in streams.stream_presence(spark, sf001, str(tmp_path / "p")).collect()}
+    assert got == dict(expected)
