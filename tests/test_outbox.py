@@ -97,3 +97,19 @@ def test_pack_directory_keeps_empty_and_hidden_files(spark, tmp_path):
         row = packed[str(tmp_path / name)]
         assert base64.b64decode(row.file) == data and row.error is None
         assert row.filename == safe_name(str(tmp_path / name))
+
+
+def test_export_envelopes_round_trip(spark, sf0001, tmp_path):
+    from relayflow.operators import logs
+    from relayflow.sources import read_frames
+
+    out = tmp_path / "export"
+    lines = {(r.relay, r.seq): r.line for r in jobs.export_envelopes(spark, sf0001, str(out)).collect()}
+    parcels = {(e.relay, e.seq): e.raw for e in logs.ingest_frames(read_frames(spark, sf0001)).where("is_parcel").collect()}
+    assert set(lines) == set(parcels)
+    for k, line in lines.items():
+        assert "\n" not in line and json.loads(line) == json.loads(parcels[k])
+    for relay in {k[0] for k in lines}:
+        files = list((out / "feeds" / f"relay={relay}").glob("*.txt"))
+        written = [json.loads(x) for f in files for x in f.read_text(encoding="utf-8").splitlines()]
+        assert len(written) == sum(1 for k in lines if k[0] == relay)
