@@ -65,3 +65,23 @@ def test_dedup_messages_counts(spark, sf001):
     for k, (r, _) in exp.items():
         assert rows[k].first_seq == r["recv_seq"]
         assert rows[k].n_copies >= 1 and 0 <= rows[k].n_relays <= rows[k].n_copies
+
+
+def test_relay_inbox_keeps_first_delivery(spark, sf001, tmp_path):
+    from relayflow.plans import relay
+
+    first = {}
+    for d in relay.delivery_log(spark, sf001).collect():
+        if d.id is None:
+            continue
+        key = (d.recipient, d.id)
+        order = (d.deliver_ts, d.relay, d.deliver_seq, d.seq, d.conn_id)
+        if key not in first or order < first[key][0]:
+            first[key] = (order, d)
+    got = {(r.recipient, r.id): r for r in jobs.relay_inbox_build(spark, sf001, str(tmp_path / "ib")).collect()}
+    assert set(got) == set(first)
+    for k, (_, d) in first.items():
+        g = got[k]
+        assert (g.relay, g.seq, g.deliver_seq, g.conn_id, g.sender) == (d.relay, d.seq, d.deliver_seq, d.conn_id, d.sender)
+        assert g.has_text == (d.string is not None)
+        assert g.has_file == (d.file is not None and d.filename is not None)
