@@ -1,11 +1,10 @@
-"""Connected components of the sender-recipient graph.
-
-Min-label propagation: every name starts labelled with itself; each round a
-name takes the smallest label among itself and its neighbours.  After as many
-rounds as the graph's diameter no label changes, and each name's label is the
-smallest name of its component.  Every round is a join and an aggregation
-keyed by name; its result is checkpointed to the shared folder so the plan
-does not grow with the number of rounds.
+"""Connected components of large graphs.
+
+Edges are rewired until every node points at the smallest node of its component:
+each node's larger neighbours move to its smallest one, then its smaller
+neighbours do.  The number of rounds grows with the logarithm of the longest
+chain.  Every round is a few joins and aggregations keyed by node; its result is
+checkpointed to the shared folder so the plan does not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -16,29 +15,41 @@ from pyspark.sql import functions as F
 from relayflow.session import work_dir
 
 
-def undirected_edges(pairs: DataFrame) -> DataFrame:
-    """Distinct undirected edges ``(a, b)`` with both directions present."""
-    e = pairs.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
-    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every node's larger neighbours to its smallest neighbour (or itself)."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """``pairs(src, dst)`` -> ``(name, component, size)``; component = smallest name."""
-    spark = pairs.sparkSession
-    work_dir(spark)
-    edges = undirected_edges(pairs).checkpoint()
-    labels = edges.select(F.col("a").alias("name")).distinct().withColumn("label", F.col("name")).checkpoint()
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect every node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """``pairs(src, dst)`` -> ``(name, component)`` of every linked node; component = smallest node."""
+    work_dir(pairs.sparkSession)
+    edges = pairs.where("src <> dst").select(
+        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct().checkpoint()
+    state = None
     while True:
-        offers = edges.join(labels.withColumnRenamed("name", "b"), "b").select(
-            F.col("a").alias("name"), F.col("label").alias("offer")
-        )
-        updated = labels.join(
-            offers.groupBy("name").agg(F.min("offer").alias("offer")), "name", "left"
-        ).select("name", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("name", F.col("label").alias("component"), "size")
+        state = now
+        edges = _small_star(_large_star(edges)).checkpoint()
+    roots = edges.select(F.col("b").alias("name")).distinct()
+    return edges.select(F.col("a").alias("name"), F.col("b").alias("component")).unionByName(
+        roots.select("name", F.col("name").alias("component")))
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """``pairs(src, dst)`` -> ``(name, component, size)``, names linked only to themselves included."""
+    linked = component_labels(pairs)
+    alone = pairs.where("src = dst").select(F.col("src").alias("name")).distinct().join(linked, "name", "left_anti")
+    labels = linked.unionByName(alone.select("name", F.col("name").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("name", "component", "size")
