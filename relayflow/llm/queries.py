@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayflow.llm import bpe, chat, exact, fingerprints, id_files, mixing, pseudonyms, similarity, toxicity
+from relayflow.llm import bpe, chat, exact, fingerprints, id_files, language_model, mixing, pseudonyms, similarity, toxicity
 from relayflow.session import new_output_dir, work_dir
 
 
@@ -91,3 +91,9 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "relayflow") -> DataFrame:
     """All documents with personal values replaced by pseudonyms under ``key``."""
     return pseudonyms.pseudonymise(table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10-probability of every document under a model that has not seen one in seven of them."""
+    scores = language_model.score(table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 7 <> 2")
+    return scores.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
