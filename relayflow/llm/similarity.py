@@ -29,7 +29,7 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Bits of a parity sketch.
 SKETCH_BITS = 1024
 #: Sets that may share a signature before they are compared in blocks, and sets in a block.
-CROWD = 64
+CROWD = 32
 BLOCK = 1024
 #: Slots of the bitmap that picks the texts whose sets are compared in full.
 BITMAP = 1 << 22
