@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 #: Chunks of text whose ids a task keeps; the memory is emptied when it is full.
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 700_000
 #: Characters of text that are split into words at a time.
 BLOCK_CHARS = 2_000_000
 NO_MERGE = np.iinfo(np.int64).max
@@ -164,12 +164,13 @@ def encode_with(splitter: WordSplitter, encode_words: Callable, known: dict[str,
             start += 1
         if len(known) > CACHED_CHUNKS:
             known.clear()
+        for special, i in splitter.special.items():
+            known[special] = np.array([i], "<u4").tobytes()
         new = [(c, splitter.words(c)) for c in {c for chunks in block for c in chunks} - known.keys()]
-        words = list({w for _, own in new for w in own} - splitter.special.keys())
-        ids = {special: np.array([i], "<u4").tobytes() for special, i in splitter.special.items()}
+        words = list({w for _, own in new for w in own} - known.keys())
         if words:
-            ids.update(zip(words, encode_words(words)))
-        known.update((c, b"".join([ids[w] for w in own])) for c, own in new)
+            known.update(zip(words, encode_words(words)))
+        known.update((c, b"".join([known[w] for w in own])) for c, own in new)
         for chunks in block:
             yield b"".join([known[c] for c in chunks])
 

@@ -14,11 +14,12 @@ import hashlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def prefix_hashes(turns: pd.Series) -> pd.Series:
     """For each conversation the hash of its first turn, of its first two, and so on."""
     def roll(digests: list[str]) -> list[str]:

@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from relayflow.llm.hashing import SliceHasher, scramble
 
@@ -46,7 +47,7 @@ def fingerprint(text: str | None) -> str:
     return f"{size}:{signature(codes, rolling, pieces, size)}:{signature(codes, rolling, pieces, 2 * size)}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fingerprint_column(texts: pd.Series) -> pd.Series:
     """A column function: the fingerprint of each text."""
     return texts.map(fingerprint)

@@ -92,13 +92,16 @@ class EliasFano:
 
 
 class ShardWriter:
-    """Writes one shard: ids as they come, then boundaries, document ids and footer."""
+    """Writes one shard: ids as they come, then boundaries, document ids and footer.
 
-    def __init__(self, stream):
-        self.stream, self.ends, self.doc_ids, self.total = stream, [], [], 0
+    ``width`` is the bytes of a stored id: 2 if all ids of the tokenizer fit, else 4.
+    """
+
+    def __init__(self, stream, width: int = 4):
+        self.stream, self.width, self.ends, self.doc_ids, self.total = stream, width, [], [], 0
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
-        self.stream.write(ids)
+        self.stream.write(np.frombuffer(ids, "<u4").astype(f"<u{self.width}").tobytes())
         self.total += len(ids) // 4
         self.ends.append(self.total)
         self.doc_ids.append(doc_id)
@@ -109,22 +112,22 @@ class ShardWriter:
         first = int(named[0]) if len(named) else 0
         ends, names = EliasFano.of(self.ends).to_bytes(), EliasFano.of(named - first).to_bytes()
         self.stream.write(ends + names)
-        self.stream.write(struct.pack("<qqqqq", 4 * self.total, len(ends), len(names), unnamed, first) + MAGIC)
+        self.stream.write(struct.pack("<qqqqqq", self.width, self.width * self.total, len(ends), len(names), unnamed, first) + MAGIC)
         self.stream.close()
 
 
 class ShardReader:
     """Reads a shard's boundaries at once and its ids where they are wanted."""
 
-    FOOTER = 40 + len(MAGIC)
+    FOOTER = 48 + len(MAGIC)
 
     def __init__(self, file):
         self.file = file
         size = file.size()
         footer = file.read_at(self.FOOTER, size - self.FOOTER)
-        if footer[40:] != MAGIC:
+        if footer[48:] != MAGIC:
             raise ValueError("not a complete shard of token ids")
-        n_ids, n_ends, n_names, self.unnamed, self.first = struct.unpack_from("<qqqqq", footer)
+        self.width, n_ids, n_ends, n_names, self.unnamed, self.first = struct.unpack_from("<qqqqqq", footer)
         self.ends = EliasFano.from_bytes(file.read_at(n_ends, n_ids))
         self.names = EliasFano.from_bytes(file.read_at(n_names, n_ids + n_ends))
 
@@ -134,7 +137,11 @@ class ShardReader:
     def ids(self, i: int) -> np.ndarray:
         """The ids of the shard's ``i``-th document."""
         start = self.ends[i - 1] if i else 0
-        return np.frombuffer(self.file.read_at(4 * (self.ends[i] - start), 4 * start), "<u4")
+        return self._read(start, self.ends[i])
+
+    def _read(self, start: int, end: int) -> np.ndarray:
+        raw = self.file.read_at(self.width * (end - start), self.width * start)
+        return np.frombuffer(raw, f"<u{self.width}").astype("<u4")
 
     def __iter__(self) -> Iterator[tuple[int | None, int, bytes]]:
         """``(doc_id, first position, packed ids)`` of each document, read in large blocks."""
@@ -143,7 +150,7 @@ class ShardReader:
         while i < len(ends):
             start = int(ends[i - 1]) if i else 0
             last = max(i + 1, int(np.searchsorted(ends, start + BLOCK_BYTES // 4, side="right")))
-            block = self.file.read_at(4 * (int(ends[last - 1]) - start), 4 * start)
+            block = self._read(start, int(ends[last - 1])).tobytes()
             at = start
             for k in range(i, last):
                 yield names[k], at, block[4 * (at - start):4 * (int(ends[k]) - start)]
@@ -197,12 +204,13 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shards:
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encode_with_end(tokenizer, end_id)
+        width = 2 if max(library_tokenizer(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         store, base = filesystem(root)
         store.create_dir(base, recursive=True)
         name = f"{uuid.uuid4().hex}.ids"
         writer = None
         for batch in batches:
-            writer = writer or ShardWriter(store.open_output_stream(f"{base}/{name}", compression=None))
+            writer = writer or ShardWriter(store.open_output_stream(f"{base}/{name}", compression=None), width)
             for doc_id, ids in zip(batch["doc_id"].tolist(), encode(batch["text"].tolist())):
                 writer.add(None if pd.isna(doc_id) else int(doc_id), ids)
         if writer:

@@ -156,13 +156,20 @@ def fit_counts(words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> Tox
 
 def fit_curve(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve from ratios to probabilities."""
-    x = np.stack([ratios, np.ones(len(ratios))])
+    scale = ratios.std() or 1.0
+    x = np.stack([ratios / scale, np.ones(len(ratios))])
+
+    def loss(beta: np.ndarray) -> float:
+        return float(np.logaddexp(0, beta @ x).sum() - (beta @ x) @ toxic + 0.05 * beta @ beta)
+
     beta = np.zeros(2)
-    for _ in range(50):
+    for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(beta @ x, -30, 30)))
-        slope = x @ (toxic - p) - 1e-3 * beta
-        beta += np.linalg.solve((x * (p * (1 - p))) @ x.T + 1e-3 * np.eye(2), slope)
-    return float(beta[0]), float(beta[1])
+        step = np.linalg.solve((x * (p * (1 - p))) @ x.T + 0.1 * np.eye(2), x @ (toxic - p) - 0.1 * beta)
+        while loss(beta + step) > loss(beta) and abs(step).max() > 1e-6:
+            step /= 2  # separable texts would make a full step overshoot
+        beta = beta + step
+    return float(beta[0] / scale), float(beta[1])
 
 
 def text_ratio(model: ToxicityModel):
