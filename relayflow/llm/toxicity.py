@@ -26,7 +26,7 @@ ORDER = 6
 #: Labelled documents and different words the models learn from at most: a model
 #: must fit in every task's memory, and more texts no longer change it much.
 MAX_LABELLED = 12_000
-MAX_WORDS = 200_000
+MAX_WORDS = 150_000
 #: Taken off each count for what was never seen; texts that a context's shorter
 #: one counts for; and the log-ratio up to which a word tells nothing.
 DISCOUNT = 0.9
@@ -128,11 +128,12 @@ def fit_counts(words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> Tox
     nothing = np.zeros(1, np.uint64), np.zeros(1)
     model = ToxicityModel([nothing], [nothing])
     hashes, word = _grams(words)
-    context = _contexts(hashes, word)
+    begins = np.r_[True, word[1:] != word[:-1]]
     lower: tuple = ()
     for k in range(1, ORDER):
         keys, first, gram = np.unique(hashes[k], return_index=True, return_inverse=True)
-        heads, head = np.unique(context[k][first], return_inverse=True)
+        context = np.where(begins[first], np.uint64(k), hashes[k - 1][first - 1])
+        heads, head = np.unique(context, return_inverse=True)
         if k == 1:
             kinds = np.bincount(gram, minlength=len(keys)).astype(float)
             shared = kinds / np.bincount(head, kinds, len(heads))[head]
