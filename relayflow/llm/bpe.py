@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 #: Chunks of text whose ids a task keeps; the memory is emptied when it is full.
-CACHED_CHUNKS = 700_000
+CACHED_CHUNKS = 400_000
 #: Characters of text that are split into words at a time.
 BLOCK_CHARS = 2_000_000
 NO_MERGE = np.iinfo(np.int64).max
@@ -99,7 +99,6 @@ class BytePairEncoder:
         self.tokens = np.full(max([*vocab.values(), *self.splitter.special.values()]) + 1, "", object)
         for token, i in {**vocab, **self.splitter.special}.items():
             self.tokens[i] = token
-        self.known: dict[str, bytes] = {}
 
     def merges_at(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of merging the symbols at ``at`` with their right neighbours."""
@@ -144,9 +143,9 @@ class BytePairEncoder:
         ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        return encode_with(self.splitter, self.encode_words, self.known, texts)
+    def encode(self, texts: list[str | None], known: dict[str, bytes] | None = None) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; ``known`` as in ``encode_with``."""
+        return encode_with(self.splitter, self.encode_words, {} if known is None else known, texts)
 
     def decode(self, ids: bytes) -> str:
         """The ids' tokens with a space between them, as a tokenizer without a decoder writes them."""
@@ -185,8 +184,10 @@ def encode_column(path: str):
     """A column function: texts to packed ids (null: no ids)."""
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(encoder(path).encode(texts.tolist())), dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[str, bytes] = {}  # given up with the task, as workers live on
+        for texts in batches:
+            yield pd.Series(list(encoder(path).encode(texts.tolist(), known)), dtype=object)
 
     return encode
 

@@ -176,7 +176,7 @@ def encode_with_end(path: str, end_id: int):
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     end = np.array([end_id], "<u4").tobytes()
-    known = KNOWN.setdefault(path, {})
+    known: dict[str, bytes] = {}
     return lambda texts: [ids + end for ids in encode_with(encoder(path).splitter, encode_words, known, texts)]
 
 
@@ -188,10 +188,6 @@ def library_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-#: Ids of the words met so far, per tokenizer file.
-KNOWN: dict[str, dict[str, bytes]] = {}
-
-
 def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shards: int | None = None) -> None:
     """Encode ``docs`` (doc_id, text) and write their ids to ``folder`` in ascending doc_id.
 

@@ -38,7 +38,7 @@ BITMAP = 1 << 22
 class WordHashes(dict):
     """64-bit hashes of words, each computed once."""
 
-    LIMIT = 400_000
+    LIMIT = 200_000
 
     def __missing__(self, word: bytes) -> int:
         self[word] = value = xxhash.xxh64_intdigest(word)
