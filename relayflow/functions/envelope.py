@@ -26,14 +26,23 @@ from relayflow.session import configure
 REASONS = ("empty", "not_json", "not_object", "bad_type")
 
 
+# A message may carry a file of any size in one string.
+JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parse(text: Column) -> Column:
+    """The JSON value that a text begins with, NULL when it is not valid."""
+    return F.from_json(text, "variant", JSON_OPTIONS)
+
+
 def _wrapped(raw: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    return _parse(F.concat(F.lit("["), raw, F.lit("]")))
 
 
 def envelope_error(raw: Column, wrapped: Column, value: Column) -> Column:
     """Reason code for an invalid envelope, NULL when valid.
 
-    ``wrapped`` is ``try_parse_json('[' || raw || ']')`` and ``value`` its
+    ``wrapped`` is the parsed ``'[' || raw || ']'`` and ``value`` its
     first element.
     """
     blank = raw.isNull() | raw.rlike(r"^\s*$")
@@ -42,7 +51,7 @@ def envelope_error(raw: Column, wrapped: Column, value: Column) -> Column:
         & value.isNotNull()
         & F.variant_get(wrapped, "$[1]", "variant").isNull()
         & F.when(F.instr(raw, "]") == 0, F.lit(True)).otherwise(
-            F.try_parse_json(F.concat(F.lit('{"k":'), raw, F.lit("}"))).isNotNull()
+            _parse(F.concat(F.lit('{"k":'), raw, F.lit("}"))).isNotNull()
         )
     )
     is_object = raw.rlike(r"^[ \t\r\n]*\{")

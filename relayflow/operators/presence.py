@@ -154,7 +154,9 @@ def minute_timeline(marks: DataFrame, span: DataFrame) -> DataFrame:
     time span, not its size.  ``span`` holds each relay's least and greatest
     ``ts`` as ``_lo`` and ``_hi``.
     """
-    per_conn = marks.where(F.col("_open").isNotNull())
+    per_conn = marks.where(F.col("_open").isNotNull()).withColumn(
+        # A clock that steps back may date the announce before the open row.
+        "_named", F.when(F.col("_named").isNotNull(), F.greatest("_open", "_named")))
     end = _minute(F.col("_close")) + F.expr("INTERVAL 1 MINUTE")
     deltas = per_conn.select(
         "relay",

@@ -89,11 +89,11 @@ class RelayReplay:
 
     @cached_property
     def live(self) -> DataFrame:
-        return routing.route_live(self.parcels, self.bindings, self.split)
+        return routing.route_live(self.parcels, self.bindings, self.split).checkpoint()  # read by most results
 
     @cached_property
     def undelivered(self) -> DataFrame:
-        return routing.find_undelivered(self.parcels, self.bindings, self.split)
+        return routing.find_undelivered(self.parcels, self.bindings, self.split, live=self.live)
 
     @cached_property
     def matched(self) -> DataFrame:

@@ -44,6 +44,10 @@ HOT_SHARE_DIVISOR = 1_000
 SALT_BUCKETS = 64
 
 
+#: Level of intervals that never end; finite ones have the levels below.
+OPEN_LEVEL = 63
+
+
 class SkewSplit:
     """Which ``(relay, name)`` keys to split across tasks in the routing joins.
 
@@ -94,20 +98,34 @@ class SkewSplit:
 def route_live(parcels: DataFrame, bindings: DataFrame, split: SkewSplit | None = None) -> DataFrame:
     """One row per (message, connection) that held the recipient's name when it was sent.
 
-    ``bindings`` are (merged) name intervals.  The equality on
-    ``(relay, recipient = name)`` drives a hash or sort-merge join; the range
-    is a residual filter.  Names compare exactly; '' matches unnamed
+    ``bindings`` are (merged) name intervals.  Each lies in one or two ranges of
+    ``seq`` whose length is the next power of two above its own, and a message looks
+    up the range it falls into for each such length.  So the join key holds relay,
+    name and range, and a message meets only intervals near it, however often the
+    name was announced.  Names compare exactly; '' matches unnamed
     connections; messages without a recipient never route.  ``split`` spreads
     names addressed by a large share of all messages over several tasks.
     """
     split = split or SkewSplit(None)
     p = split.messages(parcels.where(F.col("recipient").isNotNull()).select("relay", "seq", "recipient"))
-    b = split.intervals(_bindings_side(bindings))
+    length = F.col("_b_hi") - F.col("_b_lo")
+    level = F.when(length.isNull(), OPEN_LEVEL).otherwise(F.ceil(F.log2(F.greatest(length, F.lit(1)) + 1)).cast("int"))
+    b = split.intervals(_bindings_side(bindings)).withColumn("_b_level", level)
+    ranges = F.when(length.isNull(), F.array(F.lit(0).cast("long"))).otherwise(
+        F.array_distinct(F.array(_range_of("_b_lo", "_b_level"), _range_of("_b_hi", "_b_level"))))
+    b = b.withColumn("_b_range", F.explode(ranges))
+    p = p.withColumn("_level", F.explode(F.sequence(F.lit(1), F.lit(OPEN_LEVEL)))).join(
+        F.broadcast(b.select("_b_level").distinct()), F.col("_level") == F.col("_b_level"), "left_semi")  # at most OPEN_LEVEL rows
+    p = p.withColumn("_range", F.when(F.col("_level") == OPEN_LEVEL, F.lit(0)).otherwise(_range_of("seq", "_level")))
     return p.join(b, _interval_match(), "inner").select(
         "relay", "seq", F.col("_b_conn").alias("conn_id"), "recipient"
     )
 
 
+def _range_of(seq: str, level: str):
+    return F.expr(f"shiftright({seq}, {level})")
+
+
 def _bindings_side(bindings: DataFrame) -> DataFrame:
     return bindings.select(
         F.col("relay").alias("_b_relay"), F.col("conn_id").alias("_b_conn"),
@@ -120,20 +138,23 @@ def _interval_match():
         (F.col("relay") == F.col("_b_relay"))
         & (F.col("recipient") == F.col("_b_name"))
         & (F.col("_salt") == F.col("_b_salt"))
+        & (F.col("_level") == F.col("_b_level"))
+        & (F.col("_range") == F.col("_b_range"))
         & (F.col("_b_lo") < F.col("seq"))
         & (F.col("_b_hi").isNull() | (F.col("seq") <= F.col("_b_hi")))
     )
 
 
-def find_undelivered(parcels: DataFrame, bindings: DataFrame, split: SkewSplit | None = None) -> DataFrame:
+def find_undelivered(parcels: DataFrame, bindings: DataFrame, split: SkewSplit | None = None,
+                     live: DataFrame | None = None) -> DataFrame:
     """Messages that found no connection and enter the backlog.
 
-    Messages without a recipient never route; they skip the anti join so that
-    they do not all land on the one NULL key.
+    ``live`` is the result of ``route_live`` when it is at hand.  Messages without
+    a recipient never route; they skip the anti join so that they do not all
+    land on the one NULL key.
     """
-    split = split or SkewSplit(None)
-    addressed = split.messages(parcels.where(F.col("recipient").isNotNull()))
-    missed = addressed.join(split.intervals(_bindings_side(bindings)), _interval_match(), "left_anti").drop("_salt")
+    routed = (live if live is not None else route_live(parcels, bindings, split)).select("relay", "seq").distinct()
+    missed = parcels.where(F.col("recipient").isNotNull()).join(routed, ["relay", "seq"], "left_anti")
     unaddressed = parcels.where(F.col("recipient").isNull())
     return missed.unionByName(unaddressed)
 

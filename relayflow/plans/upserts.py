@@ -142,13 +142,24 @@ def stream_latest_files_upsert(spark: SparkSession, data_dir: str, out_dir: str
     rows = parsed.where(F.col("error").isNull() & F.col("env_id").isNotNull()).select(
         "recipient", F.col("env_id").alias("id"), "recv_seq", F.col("env_sender").alias("sender"),
         F.col("env_string").alias("string"), F.col("env_file").alias("file"), F.col("env_filename").alias("filename"),
-    ).dropDuplicates(["recipient", "id"])
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        """Keep the first copy of each id: of the batch's by receipt, and none of an id seen before."""
         table = VersionedTable(batch.sparkSession, table_path)
+        seen = VersionedTable(batch.sparkSession, f"{out}/seen")
         name = f"batch-{batch_id}"
         if name in table.applied():
             return
+        firsts = batch.groupBy("recipient", "id").agg(F.min("recv_seq").alias("recv_seq"))
+        # Ids that this batch itself stored before it was cut short are new.
+        known = seen.read()
+        if known is not None:
+            firsts = firsts.join(known.where(F.col("batch") != batch_id).select("recipient", "id"), ["recipient", "id"], "left_anti")
+        if name not in seen.applied():
+            new = firsts.select("recipient", "id", F.lit(batch_id).alias("batch"))
+            seen.write(new if known is None else known.unionByName(new), seen.applied() | {name})
+        batch = batch.join(firsts, ["recipient", "id", "recv_seq"], "left_semi").dropDuplicates(["recipient", "id"])
         files = ib.extract_attachments(batch).where(F.col("error").isNull()).select(
             "recipient", "safe_name", "id", "recv_seq", "content", "n_bytes"
         )

@@ -4,6 +4,7 @@ import pytest
 
 from relayflow.functions.text import safe_name
 from relayflow.functions.codec import decode_base64_strict, encode_base64
+from relayflow.functions.envelope import with_envelope
 from relayflow.operators import logs
 from relayflow.schemas import FRAMES
 from pyspark.sql import functions as F
@@ -91,3 +92,10 @@ def test_base64_round_trip_and_strictness(spark):
         decode_base64_strict(F.col("t")).alias("d")
     ).collect()
     assert [None if r.d is None else bytes(r.d) for r in got] == [e for _, e in cases]
+
+
+def test_a_message_with_a_large_file_is_valid(spark):
+    # Made-up frame: 25 million characters of base64.
+    raw = F.concat(F.lit('{"recipient":"a","id":"1","filename":"f","file":"'), F.repeat(F.lit("QUJD"), F.lit(6_250_000)), F.lit('"}'))
+    row = with_envelope(spark.range(1).select(raw.alias("raw"))).select("error", "is_parcel", F.length("file").alias("n")).first()
+    assert tuple(row) == (None, True, 25_000_000)

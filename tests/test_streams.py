@@ -155,3 +155,12 @@ def test_stream_presence_matches_definition(spark, sf001, tmp_path):
     got = {(r.relay, r.name): [r.n_conns, r.since_seq, r.last_seen_ts]
            for r in streams.stream_presence(spark, sf001, str(tmp_path / "p")).collect()}
     assert got == dict(expected)
+
+
+def test_latest_files_from_the_stream_equal_the_batch_result(spark, sf0001):
+    from relayflow.plans import receiver, upserts
+
+    keys = ["recipient", "safe_name", "id", "recv_seq", "n_bytes"]
+    streamed = upserts.stream_latest_files_upsert(spark, sf0001).select(*keys)
+    batch = receiver.latest_files(spark, sf0001).select(*keys)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
