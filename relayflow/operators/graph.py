@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 from relayflow.session import work_dir
 
 
+#: Edges that one task takes: small graphs need few tasks and no shuffle.
+EDGES_PER_TASK = 200_000
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every node's larger neighbours to its smallest neighbour (or itself)."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(F.inline(ways))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
@@ -25,8 +30,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+    moved = edges.join(least, "a").select(F.inline(F.array(
+        F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))))
+    return moved.where("a > b").distinct()
 
 
 def component_labels(pairs: DataFrame) -> DataFrame:
@@ -40,7 +46,7 @@ def component_labels(pairs: DataFrame) -> DataFrame:
         if now == state:
             break
         state = now
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = _small_star(_large_star(edges.coalesce(1 + now[0] // EDGES_PER_TASK))).checkpoint()
     roots = edges.select(F.col("b").alias("name")).distinct()
     return edges.select(F.col("a").alias("name"), F.col("b").alias("component")).unionByName(
         roots.select("name", F.col("name").alias("component")))
