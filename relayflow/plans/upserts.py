@@ -1,9 +1,11 @@
 """Incremental jobs: daily or hourly batches merged into stored tables.
 
-Batches are taken in time order; the list of batch names (days or hours) is a
+Batches are taken in time order; the list of batches (days or hours) is a
 small driver-side list, while every merge is a Spark job.  Tables are
 :class:`relayflow.sources.versioned.VersionedTable` folders, so a batch that
-was already applied is skipped and a failed batch is redone on rerun.
+was already applied is skipped and a failed batch is redone on rerun.  A batch
+is known by its day or hour and a digest of its rows: when late rows join an
+old day or hour, that batch is applied again.
 """
 
 from __future__ import annotations
@@ -23,15 +25,23 @@ from relayflow.streaming.sources import read_stream, run_available
 INBOX_FIELDS = ["recv_seq", "url", "recv_ts", "sender", "has_text", "has_file"]
 
 
-def _batch_names(df: DataFrame, expr: F.Column) -> list[str]:
-    return sorted(r.b for r in df.select(expr.cast("string").alias("b")).distinct().collect())
+def _batch_digests(df: DataFrame, expr: F.Column, keys: list[str]) -> dict[str, str]:
+    """Batch names in order, each with a mark that changes when rows join the batch."""
+    rows = df.groupBy(expr.cast("string").alias("b")).agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64(*keys).cast("decimal(38,0)")).alias("h")).orderBy("b").collect()
+    return {r.b: f"{r.b} {r.n} {r.h}" for r in rows}
 
 
-def _staged_batches(df: DataFrame, expr: F.Column, path: str) -> tuple[DataFrame, list[str]]:
+def _with_batch(applied: set[str], name: str, digest: str) -> set[str]:
+    return {a for a in applied if a.split(" ")[0] != name} | {digest}
+
+
+def _staged_batches(df: DataFrame, expr: F.Column, keys: list[str], path: str) -> tuple[DataFrame, dict[str, str]]:
     """Write ``df`` partitioned by batch name once, so each batch reads only its own files."""
     df.withColumn("_batch", expr.cast("string")).write.mode("overwrite").partitionBy("_batch").parquet(path)
-    staged = df.sparkSession.read.parquet(path)
-    return staged, _batch_names(staged, F.col("_batch"))
+    schema = df.withColumn("_batch", expr.cast("string")).schema
+    staged = df.sparkSession.read.schema(schema).parquet(path)
+    return staged, _batch_digests(staged, F.col("_batch"), keys)
 
 
 def merge_inbox(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -50,13 +60,13 @@ def inbox_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.col("string").isNotNull().alias("has_text"),
         (F.col("file").isNotNull() & F.col("filename").isNotNull()).alias("has_file"),
     )
-    staged, days = _staged_batches(rows, F.to_date("recv_ts"), f"{out}/batches")
+    staged, days = _staged_batches(rows, F.to_date("recv_ts"), ["recipient", "recv_seq"], f"{out}/batches")
     applied = table.applied()
-    for day in days:
-        if day in applied:
+    for day, digest in days.items():
+        if digest in applied:
             continue
         batch = staged.where(F.col("_batch") == day).drop("_batch")
-        applied = applied | {day}
+        applied = _with_batch(applied, day, digest)
         table.write(merge_inbox(table.read(), batch), applied)
     return table.read()
 
@@ -90,18 +100,26 @@ def sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Copies of a log row share its ``ts`` and therefore its hourly batch, so
     dropping repeated rows inside each batch counts every row once overall.
+    When an hour has gained late rows, the sessions it touches are computed anew.
     """
     out = out_dir or new_output_dir(spark, "sessions-upsert")
     table = VersionedTable(spark, f"{out}/sessions")
     frames = read_frames(spark, data_dir).select("relay", "seq", "ts", "conn_id", "kind")
-    staged, hours = _staged_batches(frames, F.date_format(F.date_trunc("hour", "ts"), "yyyyMMddHH"), f"{out}/batches")
+    staged, hours = _staged_batches(
+        frames, F.date_format(F.date_trunc("hour", "ts"), "yyyyMMddHH"), ["relay", "seq"], f"{out}/batches")
     applied = table.applied()
-    for hour in hours:
-        if hour in applied:
+    for hour, digest in hours.items():
+        if digest in applied:
             continue
-        batch = staged.where(F.col("_batch") == hour).drop("_batch").dropDuplicates(["relay", "seq"])
-        applied = applied | {hour}
-        table.write(merge_sessions(table.read(), _session_rows(batch)), applied)
+        batch = staged.where(F.col("_batch") == hour)
+        earlier = {a.split(" ")[0] for a in applied}
+        applied = _with_batch(applied, hour, digest)
+        stored = table.read()
+        if hour in earlier:
+            touched = batch.select("relay", "conn_id").distinct()
+            stored = stored.join(touched, ["relay", "conn_id"], "left_anti")
+            batch = staged.where(F.col("_batch").isin(sorted(earlier))).join(touched, ["relay", "conn_id"], "left_semi")
+        table.write(merge_sessions(stored, _session_rows(batch.dropDuplicates(["relay", "seq"]))), applied)
     return table.read()
 
 
@@ -116,20 +134,20 @@ def relay_log_incremental(spark: SparkSession, data_dir: str, out_dir: str | Non
     log = VersionedTable(spark, f"{out}/log")
     deliveries = VersionedTable(spark, f"{out}/deliveries")
     frames = read_frames(spark, data_dir).withColumn("_day", F.to_date("ts"))
-    for day in _batch_names(frames, F.col("_day")):
-        if day in deliveries.applied():
+    for day, digest in _batch_digests(frames, F.col("_day"), ["relay", "seq"]).items():
+        if digest in deliveries.applied():
             continue
         batch = frames.where(F.col("_day") == F.lit(day).cast("date")).drop("_day")
         stored = log.read()
-        if day not in log.applied():
+        if digest not in log.applied():
             merged = batch if stored is None else stored.unionByName(batch)
-            log.write(merged.dropDuplicates(["relay", "seq"]), log.applied() | {day})
+            log.write(merged.dropDuplicates(["relay", "seq"]), _with_batch(log.applied(), day, digest))
         touched = batch.select("relay").distinct()
         replayed = RelayReplay(log.read().join(touched, "relay", "left_semi")).deliveries.select(*REPLAY_COLUMNS)
         previous = deliveries.read()
         kept = None if previous is None else previous.join(touched, "relay", "left_anti")
         table = replayed if kept is None else kept.unionByName(replayed)
-        deliveries.write(table, deliveries.applied() | {day})
+        deliveries.write(table, _with_batch(deliveries.applied(), day, digest))
     return deliveries.read()
 
 
