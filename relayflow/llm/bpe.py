@@ -165,11 +165,12 @@ def encode_with(splitter: WordSplitter, encode_words: Callable, known: dict[str,
             known.clear()
         for special, i in splitter.special.items():
             known[special] = np.array([i], "<u4").tobytes()
-        new = [(c, splitter.words(c)) for c in {c for chunks in block for c in chunks} - known.keys()]
-        words = list({w for _, own in new for w in own} - known.keys())
+        new = {c for chunks in block for c in chunks if c not in known}
+        mixed = [(c, splitter.words(c)) for c in new if not c.isalpha()]  # letters only are one word
+        words = list({w for _, own in mixed for w in own if w not in known}.union(filter(str.isalpha, new)))
         if words:
             known.update(zip(words, encode_words(words)))
-        known.update((c, b"".join([known[w] for w in own])) for c, own in new)
+        known.update((c, b"".join([known[w] for w in own])) for c, own in mixed)
         for chunks in block:
             yield b"".join([known[c] for c in chunks])
 

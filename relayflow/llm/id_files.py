@@ -28,6 +28,8 @@ from relayflow.llm.bpe import encode_with, encoder
 MAGIC = b"IDSEF1"
 #: Bytes of ids that are written or read at a time.
 BLOCK_BYTES = 8 << 20
+#: Words that the tokenizers library encodes as one text.
+LINE_WORDS = 2_000
 #: Ones between two remembered positions of the select structure.
 SAMPLE = 512
 
@@ -173,7 +175,16 @@ def encode_with_end(path: str, end_id: int):
     tokenizer = library_tokenizer(path)
 
     def encode_words(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return [ids for start in range(0, len(words), LINE_WORDS) for ids in encode_line(words[start:start + LINE_WORDS])]
+
+    def encode_line(words: list[str]) -> list[bytes]:
+        """Encode words as one text, which costs less than a text each, and cut its ids by word."""
+        line = tokenizer.encode(" ".join(words), add_special_tokens=False)
+        if None in line.word_ids or len(set(line.word_ids)) != len(words):  # some word is not one word to the tokenizer
+            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ends = (4 * np.cumsum(np.bincount(line.word_ids, minlength=len(words)))).tolist()
+        ids = np.array(line.ids, "<u4").tobytes()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     end = np.array([end_id], "<u4").tobytes()
     known: dict[str, bytes] = {}
