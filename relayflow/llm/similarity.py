@@ -8,7 +8,8 @@ in full.  Links are joined into groups as connected components.
 
 A signature that very many sets share (near copies of one text, or a passage found
 everywhere) makes no pairs.  Such sets are gathered into clusters and compared
-sketch by sketch in blocks of bounded size, which only emit what passes.
+sketch by sketch in blocks of bounded size.  A first pass links each set to the
+nearest one, a second emits only pairs between groups that are still apart.
 """
 
 from __future__ import annotations
@@ -152,15 +153,28 @@ def _allowed(size_a, size_b, threshold: float):
     return (size_a + size_b) * (1 - threshold) / (1 + threshold) + 1e-6
 
 
-def _near(nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, split: int, threshold: float) -> pd.DataFrame:
-    """Pairs whose sketches allow similarity: within all rows, or between those before and from ``split``."""
-    pairs = []
-    for i in range(split or len(nodes)):
+def _near(rows: pd.DataFrame, split: int, threshold: float) -> pd.DataFrame:
+    """Pairs of rows whose sketches allow similarity: among all rows, or between those before and from ``split``.
+
+    Rows of the same ``family`` make no pair.  Where no family is known yet, each row is
+    paired with the nearest later one only, and two blocks by their nearest rows.
+    """
+    sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+    node, size, family = (rows[c].to_numpy() for c in ("node", "size", "family"))
+    first_time = rows["family"].isna().all()
+    pairs, closest = [np.zeros((2, 0), np.int64)], SKETCH_BITS + 1
+    for i in range(split or len(rows)):
         later = slice(max(i + 1, split), None)
         apart = np.bitwise_count(sketches[later] ^ sketches[i]).sum(axis=1)
-        hit = np.flatnonzero(apart <= _allowed(sizes[later], sizes[i], threshold)) + later.start
-        pairs.append(np.stack([np.full(len(hit), nodes[i]), nodes[hit]]))
-    a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+        hit = np.flatnonzero((apart <= _allowed(size[later], size[i], threshold)) & (first_time | (family[later] != family[i])))
+        if first_time and len(hit):
+            hit = hit[[np.argmin(apart[hit])]]
+            if split and apart[hit[0]] >= closest:
+                continue
+            if split:
+                pairs, closest = [], apart[hit[0]]
+        pairs.append(np.stack([np.full(len(hit), node[i]), node[hit + later.start]]))
+    a, b = np.concatenate(pairs, axis=1)
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
@@ -254,11 +268,20 @@ def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id
     met = signed.repartition("signature").sortWithinPartitions("signature", "node").mapInPandas(
         lambda batches: _meetings(batches, threshold), "a long, b long, crowd int").distinct().checkpoint()
     slim = nodes.select("node", "size", "sketch")
+    crowds = _crowds(met.filter("crowd = 1"), slim).checkpoint()
+    unknown = F.lit(None).cast("long")
     pairs = _plausible(met.filter("crowd = 0"), slim, threshold).unionByName(
-        _plausible_in_crowds(met.filter("crowd = 1"), slim, threshold)).distinct().checkpoint()
+        _plausible_in_crowds(crowds.withColumn("family", unknown), threshold)).distinct().checkpoint()
     links = _verified(pairs, rows, nodes, words, threshold)
-
+    # Most near copies are linked by now; what is left are pairs between the groups found.
     labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    families = labels.select(F.col("name").alias("node"), F.col("component").alias("family"))
+    known = crowds.join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
+    others = _plausible_in_crowds(known, threshold).distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
+    if not others.isEmpty():
+        more = _verified(others, rows, nodes, words, threshold)
+        labels = component_labels(labels.toDF("src", "dst").unionByName(more.toDF("src", "dst")))
+
     labelled = nodes.drop("sketch").join(labels.withColumnRenamed("name", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     first = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -283,23 +306,26 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFram
     return joined.filter(near("sketch_a", "sketch_b", _allowed(F.col("size_a"), F.col("size_b"), threshold))).select("a", "b")
 
 
-def _plausible_in_crowds(stars: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """The same for all pairs within each cluster of crowded signatures, block by block."""
+def _crowds(stars: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The sets of each cluster of crowded signatures, dealt into blocks."""
     members = component_labels(stars.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("name", "node")
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = members.join(nodes, "node").join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    return members.join(nodes, "node").join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+
+
+def _plausible_in_crowds(crowds: DataFrame, threshold: float) -> DataFrame:
+    """Pairs within each cluster whose sketches allow similarity, block by block; see ``_near`` for ``family``."""
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    spread = placed.withColumn("other", other).select(
-        "component", "node", "size", "sketch", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+    spread = crowds.withColumn("other", other).select(
+        "component", "node", "size", "sketch", "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         (F.col("block") > F.col("other")).cast("int").alias("right"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("right")
-        sketches = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(group), -1)
+        group = group.sort_values(["right", "node"])
         split = 0 if group["i"].iloc[0] == group["j"].iloc[0] else int((group["right"] == 0).sum())
         if split == len(group) or (not split and group["i"].iloc[0] != group["j"].iloc[0]):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        return _near(group["node"].to_numpy(), group["size"].to_numpy(), sketches, split, threshold)
+        return _near(group, split, threshold)
 
     return spread.groupBy("component", "i", "j").applyInPandas(compare, "a long, b long")
 
