@@ -14,6 +14,7 @@ from relayflow.functions.envelope import with_envelope
 from relayflow.session import new_output_dir
 from relayflow.sources import read_frames
 from relayflow.streaming import relay as sr
+from relayflow.streaming.dedup import first_copies_within_horizon
 from relayflow.streaming.sources import read_stream, run_available
 
 
@@ -98,10 +99,9 @@ def stream_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def stream_dedup_horizon(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deduplicate with state bounded by a one-hour event-time horizon."""
+    """Deduplicate with state bounded by one hour of each recipient's event time; no message is lost."""
     out = out_dir or new_output_dir(spark, "stream-dedup-horizon")
-    rows = _valid_inbound(spark, data_dir).withWatermark("recv_ts", "1 hour")
-    firsts = rows.dropDuplicatesWithinWatermark(["recipient", "id"]).select("recipient", "id", "recv_ts")
+    firsts = first_copies_within_horizon(_valid_inbound(spark, data_dir))
     run_available(firsts.writeStream.format("parquet").option("path", f"{out}/ids"), f"{out}/_checkpoints/dedup")
     return spark.read.schema("recipient string, id string, recv_ts timestamp").parquet(f"{out}/ids")
 
