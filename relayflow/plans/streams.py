@@ -11,8 +11,9 @@ from relayflow.operators import inbox as ib
 from relayflow.operators.logs import parse_frames
 from relayflow.operators.presence import connection_marks, minute_timeline
 from relayflow.functions.envelope import with_envelope
+from relayflow.plans.upserts import merge_latest_files
 from relayflow.session import new_output_dir
-from relayflow.sources import read_frames
+from relayflow.sources.versioned import VersionedTable
 from relayflow.streaming import relay as sr
 from relayflow.streaming.dedup import first_copies_within_horizon
 from relayflow.streaming.sources import read_stream, run_available
@@ -107,19 +108,26 @@ def stream_dedup_horizon(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def receiver_inbox_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Inbox kept current from the receiving stream; texts and attachments appended per batch."""
+    """Inbox kept current from the receiving stream.
+
+    Each batch appends its texts and attachments, and its files replace earlier ones
+    of the same recipient and name in ``latest_files``.
+    """
     out = out_dir or new_output_dir(spark, "receiver-stream")
     firsts = _valid_inbound(spark, data_dir).dropDuplicates(["recipient", "id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
+        batch.select(
             "recipient", "id", "recv_seq", "url", "recv_ts", "sender", "string", "file", "filename",
             F.col("string").isNotNull().alias("has_text"),
             (F.col("file").isNotNull() & F.col("filename").isNotNull()).alias("has_file"),
-        )
-        rows.write.mode("overwrite").parquet(f"{out}/inbox/batch={batch_id}")
+        ).write.mode("overwrite").parquet(f"{out}/inbox/batch={batch_id}")
+        # Read back, so that all tables hold the same copy of each message.
+        rows = batch.sparkSession.read.parquet(f"{out}/inbox/batch={batch_id}")
         ib.extract_text(rows).write.mode("overwrite").parquet(f"{out}/texts/batch={batch_id}")
         ib.extract_attachments(rows).write.mode("overwrite").parquet(f"{out}/attachments/batch={batch_id}")
+        attachments = batch.sparkSession.read.parquet(f"{out}/attachments/batch={batch_id}")
+        merge_latest_files(VersionedTable(batch.sparkSession, f"{out}/latest_files"), attachments, f"batch-{batch_id}")
 
     run_available(firsts.writeStream.foreachBatch(write_batch), f"{out}/_checkpoints/inbox")
     inbox = spark.read.parquet(f"{out}/inbox")

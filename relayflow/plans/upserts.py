@@ -151,6 +151,19 @@ def relay_log_incremental(spark: SparkSession, data_dir: str, out_dir: str | Non
     return deliveries.read()
 
 
+def merge_latest_files(table: VersionedTable, attachments: DataFrame, name: str) -> None:
+    """Let decoded files of the batch ``name`` replace stored ones that were received earlier."""
+    applied = table.applied()
+    if name in applied:
+        return
+    files = attachments.where(F.col("error").isNull()).select("recipient", "safe_name", "id", "recv_seq", "content", "n_bytes")
+    current = table.read()
+    rows = files if current is None else current.unionByName(files)
+    best = rows.groupBy("recipient", "safe_name").agg(F.max(F.struct("recv_seq", "id", "content", "n_bytes")).alias("k"))
+    table.write(best.select("recipient", "safe_name", *[F.col(f"k.{c}").alias(c) for c in ("id", "recv_seq", "content", "n_bytes")]),
+                applied | {name})
+
+
 def stream_latest_files_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest file per (recipient, safe_name), merged from each micro-batch of the receiving stream."""
     out = out_dir or new_output_dir(spark, "latest-files-stream")
@@ -178,15 +191,7 @@ def stream_latest_files_upsert(spark: SparkSession, data_dir: str, out_dir: str
             new = firsts.select("recipient", "id", F.lit(batch_id).alias("batch"))
             seen.write(new if known is None else known.unionByName(new), seen.applied() | {name})
         batch = batch.join(firsts, ["recipient", "id", "recv_seq"], "left_semi").dropDuplicates(["recipient", "id"])
-        files = ib.extract_attachments(batch).where(F.col("error").isNull()).select(
-            "recipient", "safe_name", "id", "recv_seq", "content", "n_bytes"
-        )
-        current = table.read()
-        rows_all = files if current is None else current.unionByName(files)
-        best = rows_all.groupBy("recipient", "safe_name").agg(
-            F.max(F.struct("recv_seq", "id", "content", "n_bytes")).alias("k")
-        ).select("recipient", "safe_name", *[F.col(f"k.{c}").alias(c) for c in ("id", "recv_seq", "content", "n_bytes")])
-        table.write(best, table.applied() | {name})
+        merge_latest_files(table, ib.extract_attachments(batch), name)
 
     run_available(rows.writeStream.foreachBatch(merge), f"{out}/_checkpoints/latest")
     result = VersionedTable(spark, table_path).read()

@@ -1,10 +1,11 @@
-"""Deduplication with one hour of memory, over several files and a restart."""
+"""Receiving streams: an hour of memory over several files and a restart, and the latest files."""
 
 import datetime as dt
 import json
 
 from relayflow.plans import receiver, streams
 from relayflow.schemas import INBOUND
+from relayflow.sources.versioned import VersionedTable
 
 
 def test_late_recipients_lose_nothing(spark, tmp_path):
@@ -26,3 +27,14 @@ def test_late_recipients_lose_nothing(spark, tmp_path):
 def test_every_message_of_the_inbox_appears(spark, sf0001):
     got = {(r["recipient"], r["id"]) for r in streams.stream_dedup_horizon(spark, sf0001).collect()}
     assert got == {(r["recipient"], r["id"]) for r in receiver.receiver_inbox(spark, sf0001).collect()}
+
+
+def test_inbox_stream_keeps_latest_files(spark, sf0001, tmp_path):
+    out = str(tmp_path / "inbox")
+    streams.receiver_inbox_stream(spark, sf0001, out)
+    version = VersionedTable(spark, f"{out}/latest_files").read()
+    attachments = spark.read.parquet(f"{out}/attachments").where("error is null").collect()
+    latest = {}
+    for r in sorted(attachments, key=lambda r: (r["recv_seq"], r["id"])):
+        latest[r["recipient"], r["safe_name"]] = r["id"], bytes(r["content"])
+    assert latest and {(r["recipient"], r["safe_name"]): (r["id"], bytes(r["content"])) for r in version.collect()} == latest
