@@ -11,14 +11,14 @@ with a set of weights chosen by how many contexts know the place (the gate).  Ta
 weights learn online, each batch of words predicted before it is learnt.  An adaptive
 table finally corrects the mixed probability by what followed such predictions.
 
-A word's spelling costs the same wherever it stands, so each distinct word is spelled
-once.  Counts of the most frequent words go to every task, a bounded table; all other
+What a byte costs depends on it and the five bytes before it in its word, so each such
+sequence is looked up once for many words.  Counts of the most frequent words go to every task, a bounded table; all other
 words are joined with theirs.
 """
 
 from __future__ import annotations
 
-
+import itertools
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -40,29 +40,32 @@ STEPS = 33
 RATE = 0.15
 TRUST = 20
 #: Words whose counts every task holds.
-FREQUENT_WORDS = 300_000
+FREQUENT_WORDS = 200_000
+#: Different words that a task counts before it passes them on.
+COUNTED_WORDS = 300_000
 #: Tasks that learn contexts: each reports at most every slot once.
 LEARNERS = 12
-#: Words that are spelled at a time.
+#: Words that are learnt, and that are spelled, at a time.
 BATCH = 2_000
-#: Kinds of text, the texts that tell them apart, and the groups of short words they are told by.
+SPELLED = 50_000
+#: Kinds of text, about how many texts tell them apart, and the groups of short words they are told by.
 KINDS = 6
 KIND_SAMPLE = 3_000
 SHORT_GROUPS = 512
 
-END = ""
+END = b""
 
 
-def words_of(text: str | None) -> list[str]:
-    """A text's words between ASCII white space, A-Z lower-cased, and the end."""
-    raw = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return [w.decode("utf-8", "surrogatepass") for w in raw] + [END]
+def words_of(text: bytes | None) -> list[bytes]:
+    """The words of a text in UTF-8 between ASCII white space, A-Z lower-cased, and the end."""
+    return [*(text or b"").lower().split(), END]
 
 
-def short_words(words: list[str]) -> np.ndarray:
-    """How many of the words of at most four letters fall into each group."""
-    groups = [zlib.crc32(w.encode("utf-8", "surrogatepass")) % SHORT_GROUPS for w in words if 0 < len(w) < 5]
-    return np.bincount(np.array(groups, np.int64), minlength=SHORT_GROUPS)
+def short_words(words: list[bytes]) -> np.ndarray:
+    """How many of the words of at most four bytes fall into each group."""
+    counts = Counter([w for w in words if 0 < len(w) < 5])
+    groups = np.fromiter((zlib.crc32(w) % SHORT_GROUPS for w in counts), np.int64, len(counts))
+    return np.bincount(groups, list(counts.values()), SHORT_GROUPS)
 
 
 def fit_kinds(counts: np.ndarray) -> np.ndarray:
@@ -77,23 +80,30 @@ def fit_kinds(counts: np.ndarray) -> np.ndarray:
     return logs
 
 
-def word_bits(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots (one row per context length), value and word of every bit of the words and their ends."""
-    raw = [w.encode("utf-8", "surrogatepass") + b" " for w in words]
+def byte_sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the words and their ends with the five before it, packed, and its word's position."""
+    raw = [w + b" " for w in words]
     size = np.fromiter(map(len, raw), np.int64, len(raw))
     codes = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint64)
     word = np.repeat(np.arange(len(raw)), size)
     place = np.arange(len(codes)) - np.repeat(np.cumsum(size) - size, size)
+    packed = codes.copy()
+    for k in range(1, max(CONTEXTS) + 1):
+        packed[k:] |= np.where(place[k:] >= k, codes[:-k], 0).astype(np.uint64) << np.uint64(8 * k)
+    return packed, word
+
+
+def bits_of(sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slots (one row per context length) and value of the eight bits of each sequence's last byte."""
+    codes, before = sequences & np.uint64(255), sequences >> np.uint64(8)
     step = np.arange(8, dtype=np.uint64)
     node = (np.uint64(1) << step) | (codes[:, None] >> (np.uint64(8) - step))
     bits = (codes[:, None] >> (np.uint64(7) - step)) & np.uint64(1)
-    context, slots = np.zeros(len(codes), np.uint64), []
-    for k in range(1, max(CONTEXTS) + 1):
-        before = np.where(place >= k, np.roll(codes, k), 0).astype(np.uint64)
-        context = scramble(context + before + np.uint64(k << 8))
-        if k in CONTEXTS:
-            slots.append((((context[:, None] ^ (node << np.uint64(40))) * SPREAD >> np.uint64(46)) + np.uint64(len(slots) * SLOTS)).ravel())
-    return np.stack(slots).astype(np.int64), bits.ravel().astype(np.int8), np.repeat(word, 8)
+    slots = []
+    for i, k in enumerate(CONTEXTS):
+        context = scramble((before & np.uint64((1 << 8 * k) - 1)) + np.uint64(k << 48))
+        slots.append((((context[:, None] ^ (node << np.uint64(40))) * SPREAD >> np.uint64(46)) + np.uint64(i * SLOTS)).ravel())
+    return np.stack(slots).astype(np.int64), bits.ravel().astype(np.int8)
 
 
 class SpellingModel:
@@ -113,37 +123,43 @@ class SpellingModel:
     def _cell(gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
         return gate * STEPS + np.clip(np.rint(mixed * 2 + STEPS // 2), 0, STEPS - 1).astype(np.int64)
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: list[bytes]) -> None:
         """Predict the words, then move tables, weights and corrections towards what they are."""
-        slots, bits, _ = word_bits(words)
+        sequences, times = np.unique(byte_sequences(words)[0], return_counts=True)
+        (slots, bits), times = bits_of(sequences), np.repeat(times, 8).astype(np.float32)
         zeros, ones = self.seen[0][slots], self.seen[1][slots]
         inputs = np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2)))
         gate, mixed = self._mixed(inputs, zeros + ones > 0)
-        error = bits - 1 / (1 + np.exp(-mixed))
+        error = (bits - 1 / (1 + np.exp(-mixed))) * times
         for g in range(GATES):
             here = np.flatnonzero(gate == g)
             if len(here):
-                self.weights[g] += RATE * (inputs[:, here] @ error[here]) / (len(here) + 1000)
+                self.weights[g] += RATE * (inputs[:, here] @ error[here]) / (times[here].sum() + 1000)
         cell = self._cell(gate, mixed)
         for b in (0, 1):
-            self.corrections[b] += np.bincount(cell[bits == b], minlength=GATES * STEPS)
-            np.add.at(self.seen[b], slots[:, bits == b].ravel(), np.float32(1))
+            here = np.flatnonzero(bits == b)
+            self.corrections[b] += np.bincount(cell[here], times[here], GATES * STEPS)
+            for own in slots:
+                np.add.at(self.seen[b], own[here], times[here])
 
-    def spell(self, words: list[str]) -> np.ndarray:
+    def spell(self, words: list[bytes]) -> np.ndarray:
         """Natural log-probability of spelling each word."""
         if self.stretched is None:
             self.stretched = np.log((self.seen[1] + np.float32(0.2)) / (self.seen[0] + np.float32(0.2)))
             self.stretched[self.seen.sum(axis=0) == 0] = 0
         zeros, ones = self.corrections
         out = []
-        for start in range(0, len(words), BATCH):
-            part = words[start:start + BATCH]
-            slots, bits, word = word_bits(part)
+        for start in range(0, len(words), SPELLED):
+            part = words[start:start + SPELLED]
+            packed, word = byte_sequences(part)
+            sequences, at = np.unique(packed, return_inverse=True)
+            slots, bits = bits_of(sequences)
             inputs = self.stretched[slots]
             gate, mixed = self._mixed(inputs, inputs != 0)
             p, cell = 1 / (1 + np.exp(-mixed)), self._cell(gate, mixed)
             p = (p + ((ones[cell] + TRUST * p) / (zeros[cell] + ones[cell] + TRUST))) / 2
-            out.append(np.bincount(word, np.log(np.where(bits == 1, p, 1 - p)), len(part)))
+            logs = np.log(np.where(bits == 1, p, 1 - p)).reshape(-1, 8).sum(axis=1)
+            out.append(np.bincount(word, logs[at], len(part)))
         return np.concatenate(out) if out else np.zeros(0)
 
 
@@ -185,100 +201,109 @@ def score(docs: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str =
     ``base_score`` is that of word counts with one added to each.  Null texts are
     empty: an end only.  Repeated rows are scored each time.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(F.expr(learn_from), F.lit(True)).alias("learnt"))
+    rows = docs.select(
+        F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"),
+        F.coalesce(F.expr(learn_from), F.lit(True)).alias("learnt"))
+    learnable = rows.filter("learnt")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"groups": [short_words(words_of(t)) for t in batch["text"]]})
+            yield pd.DataFrame({"place": batch["place"], "groups": [short_words(words_of(t)) for t in batch["text"]]})
 
-    sample = rows.filter("learnt").select("text").orderBy(F.xxhash64("text"), "text").limit(KIND_SAMPLE)
-    groups = sample.mapInPandas(describe, "groups array<long>").toPandas()["groups"]
+    # Texts are picked before they are sorted: only what was counted in them travels.
+    place = F.xxhash64("doc_id", "text")
+    some = learnable.filter(F.pmod(place, F.lit(max(learnable.count(), 1))) < KIND_SAMPLE).select(place.alias("place"), "text")
+    groups = some.mapInPandas(describe, "place long, groups array<double>").orderBy("place").limit(2 * KIND_SAMPLE).toPandas()["groups"]
     kinds = fit_kinds(np.stack(groups) if len(groups) else np.zeros((0, SHORT_GROUPS)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[tuple[str, int]] = Counter()
+        counts: list[Counter[bytes]] = [Counter() for _ in range(KINDS)]
 
-        def frame() -> pd.DataFrame:
-            return pd.DataFrame({"word": [w for w, _ in counts], "kind": [k for _, k in counts], "n": list(counts.values())}).astype(
-                {"word": object, "kind": "int32", "n": "int64"})
+        def frames() -> Iterator[pd.DataFrame]:
+            for kind, own in enumerate(counts):
+                yield pd.DataFrame({"word": pd.Series(list(own), dtype=object), "kind": kind, "n": pd.Series(list(own.values()), dtype="int64")})
+                own.clear()
 
         for batch in batches:
             for t in batch["text"]:
                 words = words_of(t)
-                kind = int(np.argmax(kinds @ short_words(words)))
-                for w, n in Counter(words).items():
-                    counts[w, kind] += n
-                if len(counts) > FREQUENT_WORDS:
-                    yield frame()
-                    counts.clear()
-        yield frame()
-
-    by_kind = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(KINDS)]
-    counts = rows.filter("learnt").select("text").mapInPandas(count, "word string, kind int, n long").groupBy("word").agg(
-        F.sum("n").alias("n"), F.array(*by_kind).alias("in_kind")).checkpoint()
+                counts[int(np.argmax(kinds @ short_words(words)))].update(words)
+                if sum(map(len, counts)) > COUNTED_WORDS:
+                    yield from frames()
+        yield from frames()
+
+    in_kind, own_kind = [f"in_{k}" for k in range(KINDS)], [f"own_{k}" for k in range(KINDS)]
+    counts = learnable.select("text").mapInPandas(count, "word binary, kind int, n long").groupBy("word").agg(
+        F.sum("n").alias("n"), *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(c) for k, c in enumerate(in_kind)]).checkpoint()
     sums = counts.agg(
         F.sum("n"), F.count("*"), F.sum((F.col("n") == 1).cast("long")), F.sum((F.col("n") == 2).cast("long")),
-        *[F.sum(F.col("in_kind")[k]) for k in range(KINDS)], *[F.sum((F.col("in_kind")[k] > 0).cast("long")) for k in range(KINDS)]).first()
+        *[F.sum(c) for c in in_kind], *[F.sum((F.col(c) > 0).cast("long")) for c in in_kind]).first()
     total, distinct, once, twice, *each = (int(x or 0) for x in sums)
     words_in, distinct_in = np.array(each[:KINDS]), np.array(each[KINDS:])
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
-    model = fit_spelling(counts.filter(F.col("word") != END))
+    model = fit_spelling(counts.filter(F.col("word") != F.lit(END)))
     new_mass = discount * distinct / total if total else 1.0
     new_in = np.where(words_in > 0, discount * distinct_in / np.maximum(words_in, 1), 1.0)
     prior = np.log10((words_in + 1) / (words_in + 1).sum())
 
-    def score_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Add log10-probabilities: ``base``, and ``own`` under each kind."""
-        for batch in batches:
-            words, first, at = np.unique(batch["word"].to_numpy(dtype=object), return_index=True, return_inverse=True)
-            n = batch["n"].to_numpy(dtype=float)[first]
-            in_kind = np.stack(batch["in_kind"].iloc[first]).astype(float) if len(batch) else np.zeros((0, KINDS))
-            anywhere = np.maximum(n - discount, 0) / max(total, 1) + new_mass * np.exp(model.spell(words.tolist()))
-            own = np.log10(np.maximum(in_kind - discount, 0) / np.maximum(words_in, 1) + new_in * anywhere[:, None])
-            base = np.log10((n + 1) / (total + distinct + 1))
-            yield batch.drop(columns="in_kind").assign(base=base[at], own=list(own[at]))
-
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).mapInPandas(
-        score_words, "word string, n long, base double, own array<double>").toPandas()
-    frequent = {w: i for i, w in enumerate(top["word"])}
-    top_base = top["base"].to_numpy(dtype=float)
-    top_own = np.stack(top["own"]) if len(top) else np.zeros((0, KINDS))
+    def log_words(known: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Log10-probabilities of words with their counts: the base's, and those under each kind."""
+        n = known["n"].to_numpy(dtype=float)
+        anywhere = np.maximum(n - discount, 0) / max(total, 1) + new_mass * np.exp(model.spell(known["word"].tolist()))
+        own = np.maximum(known[in_kind].to_numpy(dtype=float) - discount, 0) / np.maximum(words_in, 1) + new_in * anywhere[:, None]
+        return np.log10((n + 1) / (total + distinct + 1)), np.log10(own)
+
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    top_base, top_own = log_words(top)
+    frequent = {bytes(w): i for i, w in enumerate(top["word"])}
+    del top
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row of sums for each text, and a row for each of its words that is not frequent."""
         for batch in batches:
             for start in range(0, len(batch), 1000):
-                ids, texts, learnt = (batch[c].iloc[start:start + 1000].tolist() for c in ("doc_id", "text", "learnt"))
-                out = []
-                for i, t, known_row in zip(ids, texts, learnt):
+                part = batch.iloc[start:start + 1000]
+                texts, rare, logs = [], [], np.zeros((len(part), KINDS))
+                for i, t in enumerate(part["text"]):
                     words = words_of(t)
-                    at = [frequent.get(w, -1) for w in words]
-                    hits = np.array([a for a in at if a >= 0], np.int64)
-                    i = None if pd.isna(i) else int(i)
-                    key = xxhash.xxh64_intdigest((t or "").encode("utf-8", "surrogatepass")) - (1 << 63)
-                    out.append((i, key, known_row, None, 1, len(words), len(hits), float(top_base[hits].sum()), top_own[hits].sum(axis=0)))
-                    rare = Counter(w for w, a in zip(words, at) if a < 0)
-                    out.extend((i, key, known_row, w, n, 0, 0, 0.0, None) for w, n in rare.items())
-                frame = pd.DataFrame(out, columns=["doc_id", "key", "learnt", "word", "times", "n_tokens", "n_known", "base", "own"])
-                yield frame.astype({"doc_id": "Int64"})
-
-    parts = rows.mapInPandas(split, (
-        "doc_id long, key long, learnt boolean, word string, times long, n_tokens long, n_known long, base double, own array<double>"))
-    rare = parts.filter("word is not null").select("doc_id", "key", "learnt", "word", "times").join(
-        counts.hint("merge"), "word", "left").withColumn("n", F.coalesce("n", F.lit(0))).withColumn(
-            "in_kind", F.coalesce("in_kind", F.array_repeat(F.lit(0).cast("long"), KINDS)))
-    scored = rare.mapInPandas(score_words, "word string, doc_id long, key long, learnt boolean, times long, n long, base double, own array<double>")
-    no, kind_logs = F.lit(0).cast("long"), [f"own_{k}" for k in range(KINDS)]
-    sums = parts.filter("word is null").select(
-        "doc_id", "key", "learnt", F.col("times").alias("copies"), "n_tokens", "n_known", "base",
-        *[F.col("own")[k].alias(c) for k, c in enumerate(kind_logs)],
-    ).unionByName(scored.select(
-        "doc_id", "key", "learnt", no.alias("copies"), no.alias("n_tokens"),
-        F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("n_known"), (F.col("base") * F.col("times")).alias("base"),
-        *[(F.col("own")[k] * F.col("times")).alias(c) for k, c in enumerate(kind_logs)]))
-    whole = sums.groupBy("doc_id", "key", "learnt").agg(*[F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base", *kind_logs)])
+                    at = np.fromiter(map(frequent.get, words, itertools.repeat(-1)), np.int64, len(words))
+                    hits = at[at >= 0]
+                    key = xxhash.xxh64_intdigest(t or b"") - (1 << 63)
+                    logs[i] = top_own[hits].sum(axis=0)
+                    texts.append((i, key, b" %d" % key, 0, 1, len(words), len(hits), top_base[hits].sum()))
+                    rare.extend((i, key, w, n) for w, n in Counter([words[j] for j in np.flatnonzero(at < 0)]).items())
+                frame = pd.DataFrame(texts + [(*r, 0, 0, 0, 0.0) for r in rare], columns=["row", "key", "word", "times", "copies", "n_tokens", "n_known", "base"])
+                for k, c in enumerate(own_kind):
+                    frame[c] = np.r_[logs[:, k], np.zeros(len(rare))]
+                for c, kind in (("doc_id", "Int64"), ("learnt", bool)):
+                    frame[c] = part[c].astype(kind).array[frame["row"].to_numpy()]
+                yield frame.drop(columns="row")
+
+    summed = ["copies", "n_tokens", "n_known", "base", *own_kind]
+
+    def add_rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Fill in the rows of single words; sums of texts stay as they are."""
+        while some := list(itertools.islice(batches, 5)):
+            frame = pd.concat(some, ignore_index=True)
+            rare = np.flatnonzero(frame["times"] > 0)
+            at, _ = pd.factorize(frame["word"].to_numpy()[rare])
+            _, first = np.unique(at, return_index=True)
+            base, own = log_words(frame.iloc[rare[first]])
+            times = frame["times"].to_numpy()[rare]
+            logs = frame[["base", *own_kind]].to_numpy(dtype=float)
+            logs[rare] = np.c_[base, own][at] * times[:, None]
+            frame[["base", *own_kind]] = logs
+            frame.loc[rare, "n_known"] = np.where(frame["n"].to_numpy()[rare] > 0, times, 0)
+            yield frame[["doc_id", "key", "learnt", *summed]]
+
+    # The sums of a text travel under a key that begins with a space, as no word does.
+    ids, numbers = "doc_id long, key long, learnt boolean", "copies int, n_tokens long, n_known long, base double"
+    parts = rows.mapInPandas(split, f"{ids}, word binary, times long, {numbers}, " + ", ".join(f"{c} double" for c in own_kind))
+    known = parts.join(counts.hint("merge"), "word", "left").fillna(0, ["n", *in_kind])
+    whole = known.mapInPandas(add_rare, f"{ids}, {numbers}, " + ", ".join(f"{c} float" for c in own_kind)).groupBy(
+        "doc_id", "key", "learnt").agg(*[F.sum(c).alias(c) for c in summed])
     # Rows repeated exactly were added up; each gets its share again.
-    under = F.array(*[F.col(c) / F.col("copies") + F.lit(float(p)) for c, p in zip(kind_logs, prior)])
+    under = F.array(*[F.col(c) / F.col("copies") + F.lit(float(p)) for c, p in zip(own_kind, prior)])
     best = F.array_max("under")
     mixed = best + F.log10(F.aggregate("under", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - best)))
     return whole.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).withColumn("under", under).select(

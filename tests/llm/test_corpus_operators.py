@@ -214,11 +214,11 @@ def test_language_model_counts_and_scores(spark, documents, odd_documents):
     vocabulary = ["".join(rng.choice(list("aeiou"), 3)) + w for w in ("tan", "lor", "mis", "pek") for _ in range(30)]
     docs = documents([(i, " ".join(rng.choice(vocabulary, 40)), "a") for i in range(100, 300)]).unionByName(odd_documents)
     scored = language_model.score(docs, "doc_id % 5 <> 0").collect()
-    counts = Counter(w for r in docs.collect() if r["doc_id"] is None or r["doc_id"] % 5 for w in language_model.words_of(r["text"]))
+    counts = Counter(w for r in docs.collect() if r["doc_id"] is None or r["doc_id"] % 5 for w in language_model.words_of((r["text"] or "").encode()))
     total, distinct = sum(counts.values()), len(counts)
     wanted = Counter()
     for r in docs.collect():
-        words = language_model.words_of(r["text"])
+        words = language_model.words_of((r["text"] or "").encode())
         base = sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in words)
         wanted[r["doc_id"], len(words), sum(counts[w] > 0 for w in words), round(base, 3)] += 1
     assert Counter((r["doc_id"], r["n_tokens"], r["n_known"], round(r["base_score"], 3)) for r in scored) == wanted
@@ -227,10 +227,17 @@ def test_language_model_counts_and_scores(spark, documents, odd_documents):
 
 def test_spelling_probabilities_add_up_to_one():
     model = language_model.SpellingModel()
-    model.learn(["ab", "ba", "abba"] * 20)
-    slots, bits, _ = language_model.word_bits([chr(c) for c in range(33, 127)])
-    assert slots.shape == (len(language_model.CONTEXTS), len(bits))
-    assert np.exp(model.spell([chr(c) for c in range(1, 128) if c != 32])).sum() < 1
+    model.learn([b"ab", b"ba", b"abba"] * 20)
+    assert np.exp(model.spell([bytes([c]) for c in range(1, 256) if c != 32])).sum() < 1
+    sequences, word = language_model.byte_sequences([b"ab", b""])
+    assert sequences.tolist() == [0x61, 0x6162, 0x616220, 0x20] and word.tolist() == [0, 0, 0, 1]
+
+
+def test_words_cost_the_same_in_any_company():
+    model = language_model.SpellingModel()
+    model.learn([b"stone", b"stones", b"tones"])
+    together = model.spell([b"stone", b"tone", b"stone", b"one"])
+    assert np.allclose(together, [model.spell([w])[0] for w in (b"stone", b"tone", b"stone", b"one")])
 
 
 def test_empty_tables(documents):
