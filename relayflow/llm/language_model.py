@@ -39,7 +39,7 @@ STEPS = 33
 #: Step of the mixer's weights, and weight of a mixed probability against its correction.
 RATE = 0.15
 TRUST = 20
-#: Words whose counts every task holds.
+#: About how many words' counts every task holds at most.
 FREQUENT_WORDS = 200_000
 #: Different words that a task counts before it passes them on.
 COUNTED_WORDS = 300_000
@@ -253,7 +253,10 @@ def score(docs: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str =
         own = np.maximum(known[in_kind].to_numpy(dtype=float) - discount, 0) / np.maximum(words_in, 1) + new_in * anywhere[:, None]
         return np.log10((n + 1) / (total + distinct + 1)), np.log10(own)
 
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    # Only words above the count that about FREQUENT_WORDS exceed; ties at it are joined like all others.
+    share = max(1 - FREQUENT_WORDS / max(distinct, 1), 0.0)
+    limit = counts.agg(F.percentile_approx("n", share, 100_000)).first()[0] or 0
+    top = counts.filter(F.col("n") > limit).toPandas()
     top_base, top_own = log_words(top)
     frequent = {bytes(w): i for i, w in enumerate(top["word"])}
     del top
