@@ -103,7 +103,7 @@ def bits_of(sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for i, k in enumerate(CONTEXTS):
         context = scramble((before & np.uint64((1 << 8 * k) - 1)) + np.uint64(k << 48))
         slots.append((((context[:, None] ^ (node << np.uint64(40))) * SPREAD >> np.uint64(46)) + np.uint64(i * SLOTS)).ravel())
-    return np.stack(slots).astype(np.int64), bits.ravel().astype(np.int8)
+    return np.stack(slots).astype(np.int64), bits.ravel().astype(np.int64)
 
 
 class SpellingModel:
@@ -131,16 +131,11 @@ class SpellingModel:
         inputs = np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2)))
         gate, mixed = self._mixed(inputs, zeros + ones > 0)
         error = (bits - 1 / (1 + np.exp(-mixed))) * times
-        for g in range(GATES):
-            here = np.flatnonzero(gate == g)
-            if len(here):
-                self.weights[g] += RATE * (inputs[:, here] @ error[here]) / (times[here].sum() + 1000)
+        moves = np.stack([np.bincount(gate, own * error, GATES) for own in inputs], axis=1)
+        self.weights += (RATE * moves / (np.bincount(gate, times, GATES)[:, None] + 1000)).astype(np.float32)
         cell = self._cell(gate, mixed)
-        for b in (0, 1):
-            here = np.flatnonzero(bits == b)
-            self.corrections[b] += np.bincount(cell[here], times[here], GATES * STEPS)
-            for own in slots:
-                np.add.at(self.seen[b], own[here], times[here])
+        self.corrections += np.bincount(bits * (GATES * STEPS) + cell, times, 2 * GATES * STEPS).reshape(2, -1)
+        np.add.at(self.seen.reshape(-1), (slots + bits * self.seen.shape[1]).ravel(), np.tile(times, len(CONTEXTS)))
 
     def spell(self, words: list[bytes]) -> np.ndarray:
         """Natural log-probability of spelling each word."""
@@ -166,7 +161,7 @@ class SpellingModel:
 def fit_spelling(vocabulary: DataFrame) -> SpellingModel:
     """Learn tables, weights and corrections from all rows of ``vocabulary`` (word).
 
-    Every task learns from its part, in an order that a hash gives.  Tables and
+    Every task, of a few, learns from its part, in an order that a hash gives.  Tables and
     corrections are added up, weights averaged.
     """
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,11 +175,11 @@ def fit_spelling(vocabulary: DataFrame) -> SpellingModel:
             used = np.flatnonzero(own.seen.any(axis=0))
             yield pd.DataFrame({"slot": used, "zeros": own.seen[0][used].astype(int), "ones": own.seen[1][used].astype(int), "n": 0, "weights": None, "corrections": None})
 
-    words = vocabulary.select("word").repartition(LEARNERS, "word").sortWithinPartitions(F.xxhash64("word"))
+    words = vocabulary.select("word").coalesce(LEARNERS).sortWithinPartitions(F.xxhash64("word"))
     learnt = words.mapInPandas(
-        learn, "slot long, zeros long, ones long, n long, weights array<double>, corrections array<double>").checkpoint()
+        learn, "slot int, zeros int, ones int, n long, weights array<double>, corrections array<double>").checkpoint()
     slots = learnt.filter("slot >= 0").groupBy("slot").agg(
-        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toPandas()  # at most every slot once
+        F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toPandas()  # at most every slot once
     tasks = learnt.filter("slot < 0").select("n", "weights", "corrections").toPandas()  # one row per task
     model = SpellingModel()
     if len(tasks):
@@ -266,21 +261,33 @@ def score(docs: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str =
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.iloc[start:start + 1000]
-                texts, rare, logs = [], [], np.zeros((len(part), KINDS))
+                keys, sizes, hits, base, logs = [], [], [], [], np.zeros((len(part), KINDS))
+                rare, times, different = [], [], []
                 for i, t in enumerate(part["text"]):
                     words = words_of(t)
                     at = np.fromiter(map(frequent.get, words, itertools.repeat(-1)), np.int64, len(words))
-                    hits = at[at >= 0]
-                    key = xxhash.xxh64_intdigest(t or b"") - (1 << 63)
-                    logs[i] = top_own[hits].sum(axis=0)
-                    texts.append((i, key, b" %d" % key, 0, 1, len(words), len(hits), top_base[hits].sum()))
-                    rare.extend((i, key, w, n) for w, n in Counter([words[j] for j in np.flatnonzero(at < 0)]).items())
-                frame = pd.DataFrame(texts + [(*r, 0, 0, 0, 0.0) for r in rare], columns=["row", "key", "word", "times", "copies", "n_tokens", "n_known", "base"])
+                    known = at[at >= 0]
+                    others = Counter([words[j] for j in np.flatnonzero(at < 0)])
+                    keys.append(xxhash.xxh64_intdigest(t or b"") - (1 << 63))
+                    sizes.append(len(words))
+                    hits.append(len(known))
+                    base.append(top_base[known].sum())
+                    logs[i] = top_own[known].sum(axis=0)
+                    rare.extend(others.keys())
+                    times.extend(others.values())
+                    different.append(len(others))
+                none = np.zeros(len(rare), np.int64)
+                row = np.r_[np.arange(len(part)), np.repeat(np.arange(len(part)), different)]
+                frame = pd.DataFrame({
+                    "key": np.array(keys, np.int64)[row], "word": [b" %d" % key for key in keys] + rare,
+                    "times": np.r_[np.zeros(len(part), np.int64), np.array(times, np.int64)], "copies": np.r_[np.ones(len(part), np.int64), none],
+                    "n_tokens": np.r_[np.array(sizes, np.int64), none], "n_known": np.r_[np.array(hits, np.int64), none],
+                    "base": np.r_[base, none]})
                 for k, c in enumerate(own_kind):
-                    frame[c] = np.r_[logs[:, k], np.zeros(len(rare))]
+                    frame[c] = np.r_[logs[:, k], none]
                 for c, kind in (("doc_id", "Int64"), ("learnt", bool)):
-                    frame[c] = part[c].astype(kind).array[frame["row"].to_numpy()]
-                yield frame.drop(columns="row")
+                    frame[c] = part[c].astype(kind).array[row]
+                yield frame
 
     summed = ["copies", "n_tokens", "n_known", "base", *own_kind]
 
