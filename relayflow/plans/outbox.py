@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from relayflow.operators import outbox as ob
+from relayflow.session import stored
 from relayflow.sources import read_outbox, read_relays
 
 # Equivalent SQL (DuckDB) for packing files: one-line base64 and the cleaned name.
@@ -127,5 +128,6 @@ def outbox_url_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return ob.outbox_url_problems(read_outbox(spark, data_dir), read_relays(spark, data_dir))
 
 
-def outbox_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ob.outbox_quarantine(read_outbox(spark, data_dir), read_relays(spark, data_dir))
+def outbox_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine table: send requests that cannot be sent, with a reason."""
+    return stored(ob.outbox_quarantine(read_outbox(spark, data_dir), read_relays(spark, data_dir)), "quarantine", out_dir)

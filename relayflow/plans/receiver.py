@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from relayflow.operators import inbox as ib
+from relayflow.session import stored
 from relayflow.sources import read_inbound, read_relays
 
 SEARCH_TERM = "Dor"
@@ -41,16 +42,19 @@ def receiver_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return _messages(spark, data_dir).select(*ib.INBOX_COLUMNS)
 
 
-def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ib.extract_text(_messages(spark, data_dir))
+def extract_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the texts table: every text message of every inbox."""
+    return stored(ib.extract_text(_messages(spark, data_dir)), "texts", out_dir)
 
 
-def extract_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ib.extract_attachments(_messages(spark, data_dir)).drop("sender")
+def extract_attachments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the attachments table: decoded files, and those that cannot be saved with their error."""
+    return stored(ib.extract_attachments(_messages(spark, data_dir)).drop("sender"), "attachments", out_dir)
 
 
-def latest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ib.latest_files(ib.extract_attachments(_messages(spark, data_dir)))
+def latest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the latest files table: the last file received under each name."""
+    return stored(ib.latest_files(ib.extract_attachments(_messages(spark, data_dir))), "latest_files", out_dir)
 
 
 def attachment_totals(spark: SparkSession, data_dir: str) -> DataFrame:

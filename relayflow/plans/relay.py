@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from relayflow.operators import backlog, logs, presence
 from relayflow.operators.chunks import chunked_max_before
 from relayflow.operators.replay import RelayReplay
+from relayflow.session import stored
 from relayflow.sources import read_frames
 
 # Equivalent SQL (DuckDB, over the input tables as views) for jobs whose result
@@ -53,16 +54,18 @@ def replay(spark: SparkSession, data_dir: str, **kw) -> RelayReplay:
     return RelayReplay(read_frames(spark, data_dir), **kw)
 
 
-def ingest_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.ingest_frames(read_frames(spark, data_dir))
+def ingest_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the envelopes table: every frame once, with its fields or its error."""
+    return stored(logs.ingest_frames(read_frames(spark, data_dir)), "envelopes", out_dir)
 
 
 def classify_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.classify_frames(read_frames(spark, data_dir))
 
 
-def frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.frame_quarantine(read_frames(spark, data_dir)).drop("ts")
+def frame_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine table: frames that cannot be routed, with a reason."""
+    return stored(logs.frame_quarantine(read_frames(spark, data_dir)).drop("ts"), "quarantine", out_dir)
 
 
 def malformed_frame_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +92,9 @@ def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir).sessions
 
 
-def identity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, data_dir).intervals
+def identity_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the bindings table: which connection held which name, from and to which event."""
+    return stored(replay(spark, data_dir).intervals, "bindings", out_dir)
 
 
 def route_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +112,9 @@ def match_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 FATE_COLUMNS = ["relay", "seq", "recipient", "drain_seq", "drain_conn", "evict_seq", "fate"]
 
 
-def cap_backlog_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, data_dir, capacity=BACKLOG_CAPACITY, scope="relay").fates.select(*FATE_COLUMNS)
+def cap_backlog_relay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fates table of messages that waited in a backlog shared by a whole relay."""
+    return stored(replay(spark, data_dir, capacity=BACKLOG_CAPACITY, scope="relay").fates.select(*FATE_COLUMNS), "fates", out_dir)
 
 
 def cap_backlog_recipient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +131,9 @@ def backlog_at(spark: SparkSession, data_dir: str, at: str = BACKLOG_AT) -> Data
     return backlog.backlog_at(r.fates, points)
 
 
-def delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, data_dir).deliveries
+def delivery_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the deliveries table: every message that a connection received, in its order."""
+    return stored(replay(spark, data_dir).deliveries, "deliveries", out_dir)
 
 
 def parcel_fates(spark: SparkSession, data_dir: str) -> DataFrame:

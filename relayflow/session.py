@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results: JSON objects with a repeated key keep the
 # last value (as a Python dict would), and timestamps are read and truncated
@@ -53,3 +53,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work folder for one job run."""
     return f"{work_dir(spark)}/relayflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as the Parquet table ``name`` under ``out_dir`` and read it back.
+
+    By default the table gets a fresh folder under the work folder.  A table that
+    is already there is an error, never replaced.
+    """
+    path = f"{out_dir or new_output_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
