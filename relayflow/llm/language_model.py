@@ -1,25 +1,22 @@
-"""Log-probabilities of texts: word counts by kind of text, and context mixing for new words.
-
-A text is its words and an end.  Texts fall into a few kinds (languages, mostly), found
-from their short words.  Each kind predicts the next word from its own counts, and the
-kinds' predictions are weighed by how well they did on the text so far.
-
-Words seen in training have their count, less a discount; the mass taken off goes to
-spelling words bit by bit.  For each bit, hashed contexts of one to five preceding bytes
-each predict it from the bits they have seen.  A logistic mixer adds up the predictions,
-with a set of weights chosen by how many contexts know the place (the gate).  Tables and
-weights learn online, each batch of words predicted before it is learnt.  An adaptive
-table finally corrects the mixed probability by what followed such predictions.
-
-What a byte costs depends on it and the five bytes before it in its word, so each such
-sequence is looked up once for many words.  Counts of the most frequent words go to every task, a bounded table; all other
-words are joined with theirs.
+"""Log-probabilities of texts by context mixing over their bytes.
+
+Every byte of a text, and its end, is predicted bit by bit.  Each of the one to six bytes
+before it, spaces and all, is a context that predicts a bit from the bits that followed it in
+the texts learnt from.  A logistic mixer adds up the predictions, with a set of weights chosen
+by how many contexts know the place (the gate), and a table corrects the mixed probability by
+what followed such predictions.  For mixer and table every byte is predicted as if it alone
+had not been learnt.
+
+What a byte costs depends on it and the six before it.  So each such sequence (a gram) is
+counted and priced once, in a table dealt out by the three nearest bytes: a task then holds
+all that longer contexts have seen.  Prices of the most frequent grams go to every task, a
+bounded table; all other grams are joined with theirs.  Plain word counts give a base to
+compare with.
 """
 
 from __future__ import annotations
 
 import itertools
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,31 +26,28 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relayflow.llm.hashing import SPREAD, scramble
-
-#: Preceding bytes of each context, and slots of each context's table.
-CONTEXTS = (1, 2, 3, 5)
-SLOTS = 1 << 18
-GATES = len(CONTEXTS) + 1
-STEPS = 33
-#: Step of the mixer's weights, and weight of a mixed probability against its correction.
-RATE = 0.15
+#: Bytes before a byte that predict it: one context of each length.
+REACH = 6
+GATES = REACH + 1
+#: Contexts up to this length are few and go to every task; longer ones stay with their nearest bytes.
+NEAR = 2
+#: Added to the bits seen, steps of the correction, and weight of a mixed probability against it.
+UNSEEN = 0.2
+STEPS = 49
 TRUST = 20
-#: About how many words' counts every task holds at most.
+#: Newton steps that fit the mixer's weights.
+ROUNDS = 6
+#: About how many grams' prices and words' counts every task holds at most.
+FREQUENT_GRAMS = 4_000_000
 FREQUENT_WORDS = 200_000
-#: Different words that a task counts before it passes them on.
+#: Bytes of text and different words that a task counts before it passes them on, and grams priced at a time.
+COUNTED_BYTES = 16_000_000
 COUNTED_WORDS = 300_000
-#: Tasks that learn contexts: each reports at most every slot once.
-LEARNERS = 12
-#: Words that are learnt, and that are spelled, at a time.
-BATCH = 2_000
-SPELLED = 50_000
-#: Kinds of text, about how many texts tell them apart, and the groups of short words they are told by.
-KINDS = 6
-KIND_SAMPLE = 3_000
-SHORT_GROUPS = 512
+PRICED = 100_000
 
 END = b""
+#: Stands before and after each text; UTF-8 has no such byte.
+EDGE = b"\xff"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -61,261 +55,281 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def short_words(words: list[bytes]) -> np.ndarray:
-    """How many of the words of at most four bytes fall into each group."""
-    counts = Counter([w for w in words if 0 < len(w) < 5])
-    groups = np.fromiter((zlib.crc32(w) % SHORT_GROUPS for w in counts), np.int64, len(counts))
-    return np.bincount(groups, list(counts.values()), SHORT_GROUPS)
-
-
-def fit_kinds(counts: np.ndarray) -> np.ndarray:
-    """Log-probabilities of the groups of short words in each kind, by expectation maximisation."""
-    chosen = np.random.default_rng(0).dirichlet(np.ones(KINDS), len(counts)) if len(counts) else np.zeros((0, KINDS))
-    for _ in range(60):
-        groups = chosen.T @ counts + 0.1
-        logs = np.log(groups / groups.sum(axis=1, keepdims=True))
-        fit = counts @ logs.T + np.log(chosen.sum(axis=0) + 1)
-        chosen = np.exp(fit - fit.max(axis=1, keepdims=True))
-        chosen /= chosen.sum(axis=1, keepdims=True)
-    return logs
-
-
-def byte_sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the words and their ends with the five before it, packed, and its word's position."""
-    raw = [w + b" " for w in words]
-    size = np.fromiter(map(len, raw), np.int64, len(raw))
-    codes = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint64)
-    word = np.repeat(np.arange(len(raw)), size)
-    place = np.arange(len(codes)) - np.repeat(np.cumsum(size) - size, size)
-    packed = codes.copy()
-    for k in range(1, max(CONTEXTS) + 1):
-        packed[k:] |= np.where(place[k:] >= k, codes[:-k], 0).astype(np.uint64) << np.uint64(8 * k)
-    return packed, word
-
-
-def bits_of(sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slots (one row per context length) and value of the eight bits of each sequence's last byte."""
-    codes, before = sequences & np.uint64(255), sequences >> np.uint64(8)
-    step = np.arange(8, dtype=np.uint64)
-    node = (np.uint64(1) << step) | (codes[:, None] >> (np.uint64(8) - step))
-    bits = (codes[:, None] >> (np.uint64(7) - step)) & np.uint64(1)
-    slots = []
-    for i, k in enumerate(CONTEXTS):
-        context = scramble((before & np.uint64((1 << 8 * k) - 1)) + np.uint64(k << 48))
-        slots.append((((context[:, None] ^ (node << np.uint64(40))) * SPREAD >> np.uint64(46)) + np.uint64(i * SLOTS)).ravel())
-    return np.stack(slots).astype(np.int64), bits.ravel().astype(np.int64)
-
-
-class SpellingModel:
-    """Bits seen in each slot (``seen[0]`` zeros, ``seen[1]`` ones), mixer weights and corrections."""
-
-    def __init__(self, seen: np.ndarray | None = None, weights: np.ndarray | None = None, corrections: np.ndarray | None = None):
-        self.seen = np.zeros((2, len(CONTEXTS) * SLOTS), np.float32) if seen is None else seen
-        self.weights = np.full((GATES, len(CONTEXTS)), 0.4, np.float32) if weights is None else weights
-        self.corrections = np.zeros((2, GATES * STEPS)) if corrections is None else corrections
-        self.stretched = None
-
-    def _mixed(self, inputs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        gate = known.sum(axis=0)
-        return gate, np.clip((inputs * self.weights.T[:, gate]).sum(axis=0), -15, 15)
-
-    @staticmethod
-    def _cell(gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-        return gate * STEPS + np.clip(np.rint(mixed * 2 + STEPS // 2), 0, STEPS - 1).astype(np.int64)
-
-    def learn(self, words: list[bytes]) -> None:
-        """Predict the words, then move tables, weights and corrections towards what they are."""
-        sequences, times = np.unique(byte_sequences(words)[0], return_counts=True)
-        (slots, bits), times = bits_of(sequences), np.repeat(times, 8).astype(np.float32)
-        zeros, ones = self.seen[0][slots], self.seen[1][slots]
-        inputs = np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2)))
-        gate, mixed = self._mixed(inputs, zeros + ones > 0)
-        error = (bits - 1 / (1 + np.exp(-mixed))) * times
-        moves = np.stack([np.bincount(gate, own * error, GATES) for own in inputs], axis=1)
-        self.weights += (RATE * moves / (np.bincount(gate, times, GATES)[:, None] + 1000)).astype(np.float32)
-        cell = self._cell(gate, mixed)
-        self.corrections += np.bincount(bits * (GATES * STEPS) + cell, times, 2 * GATES * STEPS).reshape(2, -1)
-        np.add.at(self.seen.reshape(-1), (slots + bits * self.seen.shape[1]).ravel(), np.tile(times, len(CONTEXTS)))
-
-    def spell(self, words: list[bytes]) -> np.ndarray:
-        """Natural log-probability of spelling each word."""
-        if self.stretched is None:
-            self.stretched = np.log((self.seen[1] + np.float32(0.2)) / (self.seen[0] + np.float32(0.2)))
-            self.stretched[self.seen.sum(axis=0) == 0] = 0
-        zeros, ones = self.corrections
-        out = []
-        for start in range(0, len(words), SPELLED):
-            part = words[start:start + SPELLED]
-            packed, word = byte_sequences(part)
-            sequences, at = np.unique(packed, return_inverse=True)
-            slots, bits = bits_of(sequences)
-            inputs = self.stretched[slots]
-            gate, mixed = self._mixed(inputs, inputs != 0)
-            p, cell = 1 / (1 + np.exp(-mixed)), self._cell(gate, mixed)
-            p = (p + ((ones[cell] + TRUST * p) / (zeros[cell] + ones[cell] + TRUST))) / 2
-            logs = np.log(np.where(bits == 1, p, 1 - p)).reshape(-1, 8).sum(axis=1)
-            out.append(np.bincount(word, logs[at], len(part)))
-        return np.concatenate(out) if out else np.zeros(0)
-
-
-def fit_spelling(vocabulary: DataFrame) -> SpellingModel:
-    """Learn tables, weights and corrections from all rows of ``vocabulary`` (word).
-
-    Every task, of a few, learns from its part, in an order that a hash gives.  Tables and
-    corrections are added up, weights averaged.
+def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of all bytes and ends of the texts, and where each text's begin.
+
+    A gram has the byte lowest and the one just before it highest.
     """
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, n = SpellingModel(), 0
+    size = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    codes = np.frombuffer(EDGE * REACH + b"".join([t + EDGE * REACH for t in texts]), np.uint8).astype(np.int64)
+    grams = codes[REACH:].copy()
+    for k in range(1, REACH + 1):
+        grams |= codes[REACH - k:-k] << 8 * (REACH + 1 - k)
+    wanted = np.ones(len(grams), bool)
+    ends = np.cumsum(size + REACH - 1) - REACH
+    wanted[(ends[:, None] + np.arange(1, REACH)).ravel()] = False
+    return grams[wanted], np.cumsum(size) - size
+
+
+def seen_along(contexts: np.ndarray, codes: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """How often each row's context was followed by the first 0, 1, ... 8 bits of its byte (one row each)."""
+    keys = contexts << 8 | codes
+    order = np.argsort(keys)
+    keys, sums = keys[order], np.r_[0, np.cumsum(times[order])]
+    seen = np.empty((9, len(keys)), np.float32)
+    for bits in range(9):
+        begins = np.flatnonzero(np.r_[True, np.diff(keys >> (8 - bits)) != 0])
+        ends = np.r_[begins[1:], len(keys)]
+        seen[bits, order] = np.repeat(sums[ends] - sums[begins], ends - begins)
+    return seen
+
+
+class NearContexts:
+    """What the short contexts have seen: ``times`` for each of ``keys`` (``NEAR`` bytes before a byte, and it)."""
+
+    def __init__(self, keys: np.ndarray, times: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, times = keys[order], times[order]
+        self.seen = [seen_along(self.keys >> 8 * (NEAR - k + 1), self.keys & 255, times) for k in range(1, NEAR + 1)]
+
+    def __call__(self, grams: np.ndarray) -> list[np.ndarray]:
+        at = np.searchsorted(self.keys, near_keys(grams))
+        return [seen[:, at] for seen in self.seen]
+
+
+def near_keys(grams: np.ndarray) -> np.ndarray:
+    return grams >> 8 * (REACH + 1 - NEAR) << 8 | grams & 255
+
+
+def predictions(grams: np.ndarray, learnt: np.ndarray, near: NearContexts, spared: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Each context's log-odds for the bits that the grams' bytes have, and the gates.
+
+    ``grams`` are all those with the same nearest bytes, each once.  If ``spared``, one
+    occurrence of each gram counts as not learnt.
+    """
+    codes = grams & 255
+    seen = near(grams) + [seen_along(grams >> 8 * (REACH + 1 - k), codes, learnt) for k in range(NEAR + 1, REACH + 1)]
+    odds, gates = np.empty((REACH, 8, len(grams)), np.float32), np.zeros((8, len(grams)), np.int64)
+    for k, own in enumerate(seen):
+        others = own[:-1] - own[1:]
+        right = np.maximum(own[1:] - 1, 0) if spared else own[1:]
+        odds[k] = np.log((right + np.float32(UNSEEN)) / (others + np.float32(UNSEEN)))
+        gates += right + others > 0
+    return odds.reshape(REACH, -1), gates.ravel()
+
+
+def mix(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    mixed = np.zeros(len(gates), np.float32)
+    for own, weight in zip(odds, weights.T.astype(np.float32)):
+        mixed += own * weight[gates]
+    return np.clip(mixed, -15, 15)
+
+
+def cells(mixed: np.ndarray, gates: np.ndarray) -> np.ndarray:
+    return gates * STEPS + np.clip(np.rint(mixed * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
+
+
+def fit_sums(odds: np.ndarray, gates: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Sums over all bits: slope and curvature of the log-likelihood by gate, then bits by predicted log-odds."""
+    mixed = mix(odds, gates, weights)
+    wrong = 1 / (1 + np.exp(mixed))
+    slope, curve = np.zeros((GATES, REACH)), np.zeros((GATES, REACH, REACH))
+    for gate in range(GATES):
+        at = np.flatnonzero(gates == gate)
+        own, miss, n = odds[:, at], wrong[at], times[at]
+        slope[gate] = own @ (miss * n)
+        curve[gate] = (own * (miss * (1 - miss) * n)) @ own.T
+    return np.r_[slope.ravel(), curve.ravel(), np.bincount(cells(mixed, gates), times, GATES * STEPS)]
+
+
+def bits_needed(odds: np.ndarray, gates: np.ndarray, weights: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Bits that each gram's byte costs; ``right`` counts bits by gate and the log-odds predicted for them."""
+    mixed = mix(odds, gates, weights)
+    p, hits, misses = 1 / (1 + np.exp(-mixed.astype(float))), right[cells(mixed, gates)], right[cells(-mixed, gates)]
+    p = (p + (hits + TRUST * p) / (hits + misses + TRUST)) / 2
+    return -np.log2(p).reshape(8, -1).sum(axis=0)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sorted rows anew in frames that end where the nearest bytes change."""
+    kept: list[pd.DataFrame] = []
+    for batch in batches:
+        kept.append(batch)
+        if sum(map(len, kept)) >= PRICED:
+            frame = pd.concat(kept, ignore_index=True)
+            heads = frame["head"].to_numpy()
+            cut = int(np.searchsorted(heads, heads[-1]))
+            if cut:
+                yield frame.iloc[:cut]
+            kept = [frame.iloc[cut:]]
+    if sum(map(len, kept)):
+        yield pd.concat(kept, ignore_index=True)
+
+
+def count_grams(rows: DataFrame) -> DataFrame:
+    """How often each gram stands in texts learnt from (``learnt``) and in others, dealt by nearest bytes and sorted."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: dict[bool, list[bytes]] = {True: [], False: []}
+        size = {True: 0, False: 0}
+
+        def frame(learnt: bool) -> pd.DataFrame:
+            grams = grams_of(waiting[learnt])[0]
+            waiting[learnt], size[learnt] = [], 0
+            grams.sort()
+            begins = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+            times = np.diff(np.r_[begins, len(grams)])
+            return pd.DataFrame({"gram": grams[begins], "learnt": times * learnt, "others": times * (not learnt)})
+
         for batch in batches:
-            n += len(batch)
-            for start in range(0, len(batch), BATCH):
-                own.learn(batch["word"].iloc[start:start + BATCH].tolist())
-        if n:
-            yield pd.DataFrame({"slot": [-1], "zeros": [0], "ones": [0], "n": [n], "weights": [own.weights.ravel()], "corrections": [own.corrections.ravel()]})
-            used = np.flatnonzero(own.seen.any(axis=0))
-            yield pd.DataFrame({"slot": used, "zeros": own.seen[0][used].astype(int), "ones": own.seen[1][used].astype(int), "n": 0, "weights": None, "corrections": None})
-
-    words = vocabulary.select("word").coalesce(LEARNERS).sortWithinPartitions(F.xxhash64("word"))
-    learnt = words.mapInPandas(
-        learn, "slot int, zeros int, ones int, n long, weights array<double>, corrections array<double>").checkpoint()
-    slots = learnt.filter("slot >= 0").groupBy("slot").agg(
-        F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toPandas()  # at most every slot once
-    tasks = learnt.filter("slot < 0").select("n", "weights", "corrections").toPandas()  # one row per task
-    model = SpellingModel()
-    if len(tasks):
-        model.seen[:, slots["slot"].to_numpy()] = slots[["zeros", "ones"]].to_numpy().T
-        model.weights = np.average(np.stack(tasks["weights"]), axis=0, weights=tasks["n"]).reshape(GATES, -1)
-        model.corrections = np.stack(tasks["corrections"]).sum(axis=0).reshape(2, -1)
-    return model
+            for text, learnt in zip(batch["text"], batch["learnt"].astype(bool)):
+                waiting[learnt].append(text or b"")
+                size[learnt] += len(text or b"")
+                if size[learnt] >= COUNTED_BYTES:
+                    yield frame(learnt)
+        yield from (frame(learnt) for learnt in (True, False) if waiting[learnt])
+
+    counted = rows.select("text", "learnt").mapInPandas(count, "gram long, learnt long, others long")
+    return counted.withColumn("head", F.shiftright("gram", 8 * (REACH - NEAR))).repartition("head").groupBy("head", "gram").agg(
+        F.sum("learnt").alias("learnt"), F.sum("others").alias("others")).sortWithinPartitions("gram").checkpoint()
+
+
+def price_grams(grams: DataFrame) -> DataFrame:
+    """Fit the mixer on all grams learnt and return ``gram, learnt, others, bits`` of each gram."""
+    key = F.shiftleft(F.shiftright("gram", 8 * (REACH + 1 - NEAR)), 8).bitwiseOR(F.col("gram").bitwiseAND(F.lit(255)))
+    short = grams.groupBy(key.alias("key")).agg(F.sum("learnt").alias("n")).toPandas()  # one row for three bytes at most
+    near = NearContexts(short["key"].to_numpy(np.int64), short["n"].to_numpy(np.int64))
+
+    def sums(weights: np.ndarray) -> np.ndarray:
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(GATES * (REACH + REACH * REACH + STEPS))
+            for frame in whole_groups(batches):
+                learnt = frame["learnt"].to_numpy()
+                odds, gates = predictions(frame["gram"].to_numpy(), learnt, near, spared=True)
+                total += fit_sums(odds, gates, np.tile(learnt, 8).astype(np.float32), weights)
+            yield pd.DataFrame({"sums": [total]})
+
+        parts = grams.filter("learnt > 0").mapInPandas(add, "sums array<double>").toPandas()["sums"]  # one row per task
+        return np.sum(np.stack(parts), axis=0) if len(parts) else np.zeros(GATES * (REACH + REACH * REACH + STEPS))
+
+    weights = np.full((GATES, REACH), 1 / REACH)
+    for _ in range(ROUNDS):
+        slope, curve, _ = np.split(sums(weights), np.cumsum([GATES * REACH, GATES * REACH * REACH]))
+        curve = curve.reshape(GATES, REACH, REACH) + np.eye(REACH)
+        step = np.linalg.solve(curve, slope.reshape(GATES, REACH, 1))[:, :, 0]
+        weights = weights + step / np.maximum(abs(step).max(axis=1, keepdims=True), 1)
+    right = sums(weights)[-GATES * STEPS:]
+
+    def price(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(batches):
+            odds, gates = predictions(frame["gram"].to_numpy(), frame["learnt"].to_numpy(), near, spared=False)
+            yield frame[["gram", "learnt", "others"]].assign(bits=bits_needed(odds, gates, weights, right))
+
+    return grams.mapInPandas(price, "gram long, learnt long, others long, bits double").checkpoint()
+
+
+def most_frequent(counts: DataFrame, n: str, rows: int, wanted: int) -> tuple[pd.DataFrame, DataFrame]:
+    """The rows above the count that about ``wanted`` of them exceed, and all others."""
+    share = max(1 - wanted / max(rows, 1), 0.0)
+    limit = counts.agg(F.percentile_approx(F.expr(n), share, 100_000)).first()[0] or 0 if share else 0
+    return counts.filter(F.expr(n) > limit).toPandas(), counts.filter(F.expr(n) <= limit)
 
 
 def score(docs: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10-probability of every text under a model learnt from the rows where ``learn_from`` holds.
 
-    Returns ``doc_id, learnt, n_tokens, n_known, train_tokens, base_score, score``.
-    ``base_score`` is that of word counts with one added to each.  Null texts are
-    empty: an end only.  Repeated rows are scored each time.
+    Returns ``doc_id, learnt, n_tokens, n_known, train_tokens, base_score, score, n_bytes,
+    total_bits_per_byte``.  ``base_score`` is that of word counts with one added to each;
+    ``total_bits_per_byte`` is that of all texts learnt from, or of all others, together.
+    Null texts are empty: an end only.  Repeated rows are scored each time.
     """
     rows = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"),
         F.coalesce(F.expr(learn_from), F.lit(True)).alias("learnt"))
-    learnable = rows.filter("learnt")
-
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"place": batch["place"], "groups": [short_words(words_of(t)) for t in batch["text"]]})
-
-    # Texts are picked before they are sorted: only what was counted in them travels.
-    place = F.xxhash64("doc_id", "text")
-    some = learnable.filter(F.pmod(place, F.lit(max(learnable.count(), 1))) < KIND_SAMPLE).select(place.alias("place"), "text")
-    groups = some.mapInPandas(describe, "place long, groups array<double>").orderBy("place").limit(2 * KIND_SAMPLE).toPandas()["groups"]
-    kinds = fit_kinds(np.stack(groups) if len(groups) else np.zeros((0, SHORT_GROUPS)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: list[Counter[bytes]] = [Counter() for _ in range(KINDS)]
+        counts: Counter[bytes] = Counter()
 
-        def frames() -> Iterator[pd.DataFrame]:
-            for kind, own in enumerate(counts):
-                yield pd.DataFrame({"word": pd.Series(list(own), dtype=object), "kind": kind, "n": pd.Series(list(own.values()), dtype="int64")})
-                own.clear()
+        def frame() -> pd.DataFrame:
+            out = pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": pd.Series(list(counts.values()), dtype="int64")})
+            counts.clear()
+            return out
 
         for batch in batches:
             for t in batch["text"]:
-                words = words_of(t)
-                counts[int(np.argmax(kinds @ short_words(words)))].update(words)
-                if sum(map(len, counts)) > COUNTED_WORDS:
-                    yield from frames()
-        yield from frames()
-
-    in_kind, own_kind = [f"in_{k}" for k in range(KINDS)], [f"own_{k}" for k in range(KINDS)]
-    counts = learnable.select("text").mapInPandas(count, "word binary, kind int, n long").groupBy("word").agg(
-        F.sum("n").alias("n"), *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(c) for k, c in enumerate(in_kind)]).checkpoint()
-    sums = counts.agg(
-        F.sum("n"), F.count("*"), F.sum((F.col("n") == 1).cast("long")), F.sum((F.col("n") == 2).cast("long")),
-        *[F.sum(c) for c in in_kind], *[F.sum((F.col(c) > 0).cast("long")) for c in in_kind]).first()
-    total, distinct, once, twice, *each = (int(x or 0) for x in sums)
-    words_in, distinct_in = np.array(each[:KINDS]), np.array(each[KINDS:])
-    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
-    model = fit_spelling(counts.filter(F.col("word") != F.lit(END)))
-    new_mass = discount * distinct / total if total else 1.0
-    new_in = np.where(words_in > 0, discount * distinct_in / np.maximum(words_in, 1), 1.0)
-    prior = np.log10((words_in + 1) / (words_in + 1).sum())
-
-    def log_words(known: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Log10-probabilities of words with their counts: the base's, and those under each kind."""
-        n = known["n"].to_numpy(dtype=float)
-        anywhere = np.maximum(n - discount, 0) / max(total, 1) + new_mass * np.exp(model.spell(known["word"].tolist()))
-        own = np.maximum(known[in_kind].to_numpy(dtype=float) - discount, 0) / np.maximum(words_in, 1) + new_in * anywhere[:, None]
-        return np.log10((n + 1) / (total + distinct + 1)), np.log10(own)
-
-    # Only words above the count that about FREQUENT_WORDS exceed; ties at it are joined like all others.
-    share = max(1 - FREQUENT_WORDS / max(distinct, 1), 0.0)
-    limit = counts.agg(F.percentile_approx("n", share, 100_000)).first()[0] or 0
-    top = counts.filter(F.col("n") > limit).toPandas()
-    top_base, top_own = log_words(top)
+                counts.update(words_of(t))
+                if len(counts) > COUNTED_WORDS:
+                    yield frame()
+        yield frame()
+
+    counts = rows.filter("learnt").select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
+    top, rare_words = most_frequent(counts, "n", distinct, FREQUENT_WORDS)
+    top_base = np.log10((top["n"].to_numpy(dtype=float) + 1) / (total + distinct + 1))
     frequent = {bytes(w): i for i, w in enumerate(top["word"])}
+
+    prices = price_grams(count_grams(rows))
+    is_end = F.col("gram").bitwiseAND(F.lit(255)) == EDGE[0]
+    grams, *sums = prices.agg(F.count("*"), *[x for c in ("learnt", "others") for x in (
+        F.sum(F.col(c) * F.col("bits")), F.sum(F.when(~is_end, F.col(c))))]).first()
+    per_byte = [bits / size if size else None for bits, size in (sums[:2], sums[2:])]
+    top, rare_grams = most_frequent(prices.select("gram", "bits", (F.col("learnt") + F.col("others")).alias("n")), "n", grams, FREQUENT_GRAMS)
+    top_grams, top_bits = top["gram"].to_numpy(), np.r_[top["bits"].to_numpy(), 0.0]
     del top
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row of sums for each text, and a row for each of its words that is not frequent."""
+        """A row of sums for each text, and a row for each of its words and grams that is not frequent."""
+        priced = pd.Index(top_grams)
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.iloc[start:start + 1000]
-                keys, sizes, hits, base, logs = [], [], [], [], np.zeros((len(part), KINDS))
+                texts = [t or b"" for t in part["text"]]
+                keys, sizes, hits, base = [], [], [], []
                 rare, times, different = [], [], []
-                for i, t in enumerate(part["text"]):
+                for t in texts:
                     words = words_of(t)
                     at = np.fromiter(map(frequent.get, words, itertools.repeat(-1)), np.int64, len(words))
                     known = at[at >= 0]
                     others = Counter([words[j] for j in np.flatnonzero(at < 0)])
-                    keys.append(xxhash.xxh64_intdigest(t or b"") - (1 << 63))
+                    keys.append(xxhash.xxh64_intdigest(t) - (1 << 63))
                     sizes.append(len(words))
                     hits.append(len(known))
                     base.append(top_base[known].sum())
-                    logs[i] = top_own[known].sum(axis=0)
                     rare.extend(others.keys())
                     times.extend(others.values())
                     different.append(len(others))
-                none = np.zeros(len(rare), np.int64)
-                row = np.r_[np.arange(len(part)), np.repeat(np.arange(len(part)), different)]
+                grams, begins = grams_of(texts)
+                at = priced.get_indexer(grams)
+                bits = np.add.reduceat(top_bits[at], begins)
+                unpriced = np.flatnonzero(at < 0)
+                items = [b" " + g.to_bytes(8, "big") for g in grams[unpriced].tolist()]
+                row = np.r_[np.arange(len(part)), np.repeat(np.arange(len(part)), different), np.searchsorted(begins, unpriced, "right") - 1]
+                none = np.zeros(len(row) - len(part), np.int64)
                 frame = pd.DataFrame({
-                    "key": np.array(keys, np.int64)[row], "word": [b" %d" % key for key in keys] + rare,
-                    "times": np.r_[np.zeros(len(part), np.int64), np.array(times, np.int64)], "copies": np.r_[np.ones(len(part), np.int64), none],
-                    "n_tokens": np.r_[np.array(sizes, np.int64), none], "n_known": np.r_[np.array(hits, np.int64), none],
-                    "base": np.r_[base, none]})
-                for k, c in enumerate(own_kind):
-                    frame[c] = np.r_[logs[:, k], none]
+                    "key": np.array(keys, np.int64)[row], "item": [b" %d" % key for key in keys] + rare + items,
+                    "times": np.r_[np.zeros(len(part), np.int64), np.array(times, np.int64), np.ones(len(items), np.int64)],
+                    "copies": np.r_[np.ones(len(part), np.int64), none], "n_tokens": np.r_[np.array(sizes, np.int64), none],
+                    "n_known": np.r_[np.array(hits, np.int64), none], "n_bytes": np.r_[np.fromiter(map(len, texts), np.int64, len(part)), none],
+                    "base": np.r_[base, none], "bits": np.r_[bits, none]})
                 for c, kind in (("doc_id", "Int64"), ("learnt", bool)):
                     frame[c] = part[c].astype(kind).array[row]
                 yield frame
 
-    summed = ["copies", "n_tokens", "n_known", "base", *own_kind]
-
-    def add_rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Fill in the rows of single words; sums of texts stay as they are."""
-        while some := list(itertools.islice(batches, 5)):
-            frame = pd.concat(some, ignore_index=True)
-            rare = np.flatnonzero(frame["times"] > 0)
-            at, _ = pd.factorize(frame["word"].to_numpy()[rare])
-            _, first = np.unique(at, return_index=True)
-            base, own = log_words(frame.iloc[rare[first]])
-            times = frame["times"].to_numpy()[rare]
-            logs = frame[["base", *own_kind]].to_numpy(dtype=float)
-            logs[rare] = np.c_[base, own][at] * times[:, None]
-            frame[["base", *own_kind]] = logs
-            frame.loc[rare, "n_known"] = np.where(frame["n"].to_numpy()[rare] > 0, times, 0)
-            yield frame[["doc_id", "key", "learnt", *summed]]
-
-    # The sums of a text travel under a key that begins with a space, as no word does.
-    ids, numbers = "doc_id long, key long, learnt boolean", "copies int, n_tokens long, n_known long, base double"
-    parts = rows.mapInPandas(split, f"{ids}, word binary, times long, {numbers}, " + ", ".join(f"{c} double" for c in own_kind))
-    known = parts.join(counts.hint("merge"), "word", "left").fillna(0, ["n", *in_kind])
-    whole = known.mapInPandas(add_rare, f"{ids}, {numbers}, " + ", ".join(f"{c} float" for c in own_kind)).groupBy(
-        "doc_id", "key", "learnt").agg(*[F.sum(c).alias(c) for c in summed])
+    # Items of grams and sums of texts begin with a space, as no word does; then come a zero byte or a number.
+    gram_item = F.unhex(F.concat(F.lit("20"), F.lpad(F.hex("gram"), 16, "0")))
+    known = rare_words.select(F.col("word").alias("item"), F.col("n").alias("seen"), F.lit(None).cast("double").alias("price")).unionByName(
+        rare_grams.select(gram_item.alias("item"), F.lit(None).cast("long").alias("seen"), F.col("bits").alias("price")))
+    parts = rows.mapInPandas(
+        split, "doc_id long, key long, learnt boolean, item binary, times long, copies int, n_tokens long, n_known long, n_bytes long, base double, bits double")
+    is_word = (F.col("times") > 0) & F.col("price").isNull()
+    word_base = F.log10((F.coalesce("seen", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
+    whole = parts.join(known.hint("merge"), "item", "left").groupBy("doc_id", "key", "learnt").agg(
+        *[F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_bytes")],
+        F.sum(F.col("n_known") + F.when(F.col("seen") > 0, F.col("times")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("base") + F.when(is_word, F.col("times") * word_base).otherwise(0.0)).alias("base"),
+        F.sum(F.col("bits") + F.coalesce(F.col("times") * F.col("price"), F.lit(0.0))).alias("bits"))
     # Rows repeated exactly were added up; each gets its share again.
-    under = F.array(*[F.col(c) / F.col("copies") + F.lit(float(p)) for c, p in zip(own_kind, prior)])
-    best = F.array_max("under")
-    mixed = best + F.log10(F.aggregate("under", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - best)))
-    return whole.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).withColumn("under", under).select(
-        "doc_id", "learnt", *[(F.col(c) / F.col("copies")).cast("long").alias(c) for c in ("n_tokens", "n_known")],
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") / F.col("copies")).alias("base_score"), mixed.alias("score"))
+    n_tokens, n_known, n_bytes = ((F.col(c) / F.col("copies")).cast("long").alias(c) for c in ("n_tokens", "n_known", "n_bytes"))
+    return whole.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+        "doc_id", "learnt", n_tokens, n_known, F.lit(total).cast("long").alias("train_tokens"), (F.col("base") / F.col("copies")).alias("base_score"),
+        (F.col("bits") / F.col("copies") * F.lit(-float(np.log10(2)))).alias("score"), n_bytes,
+        F.when(F.col("learnt"), F.lit(per_byte[0])).otherwise(F.lit(per_byte[1])).cast("double").alias("total_bits_per_byte"))

@@ -96,4 +96,5 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = "rela
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10-probability of every document under a model that has not seen one in seven of them."""
     scores = language_model.score(table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 7 <> 2")
-    return scores.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+                         "n_bytes", "total_bits_per_byte")

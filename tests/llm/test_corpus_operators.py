@@ -225,19 +225,63 @@ def test_language_model_counts_and_scores(spark, documents, odd_documents):
     assert all(r["train_tokens"] == total and r["score"] < 0 for r in scored)
 
 
-def test_spelling_probabilities_add_up_to_one():
-    model = language_model.SpellingModel()
-    model.learn([b"ab", b"ba", b"abba"] * 20)
-    assert np.exp(model.spell([bytes([c]) for c in range(1, 256) if c != 32])).sum() < 1
-    sequences, word = language_model.byte_sequences([b"ab", b""])
-    assert sequences.tolist() == [0x61, 0x6162, 0x616220, 0x20] and word.tolist() == [0, 0, 0, 1]
-
-
-def test_words_cost_the_same_in_any_company():
-    model = language_model.SpellingModel()
-    model.learn([b"stone", b"stones", b"tones"])
-    together = model.spell([b"stone", b"tone", b"stone", b"one"])
-    assert np.allclose(together, [model.spell([w])[0] for w in (b"stone", b"tone", b"stone", b"one")])
+def priced(texts, learnt, weights=None):
+    """Bits of each text when ``learnt`` were learnt, without Spark."""
+    grams, begins = language_model.grams_of(texts)
+    keys, at = np.unique(np.r_[grams, language_model.grams_of(learnt)[0]], return_inverse=True)
+    times = np.bincount(at[len(grams):], minlength=len(keys))
+    near = language_model.NearContexts(*(np.array(x) for x in zip(*near_counts(keys, times).items())))
+    weights = np.full((language_model.GATES, language_model.REACH), 0.3) if weights is None else weights
+    right = np.arange(language_model.GATES * language_model.STEPS, dtype=float)
+    bits = language_model.bits_needed(*language_model.predictions(keys, times, near, spared=False), weights, right)
+    return np.add.reduceat(bits[at[:len(grams)]], begins)
+
+
+def near_counts(grams, times):
+    counts = Counter()
+    for key, n in zip(language_model.near_keys(grams).tolist(), times.tolist()):
+        counts[key] += n
+    return counts
+
+
+def test_byte_probabilities_add_up_to_one():
+    learnt = [b"ab", b"ba", b"abba"] * 20
+    grams = language_model.grams_of([b"ab"])[0]
+    assert [g.to_bytes(7, "big") for g in grams.tolist()] == [b"\xff" * 6 + b"a", b"a" + b"\xff" * 5 + b"b", b"ba" + b"\xff" * 5]
+    start = priced([b""], learnt)[0]  # the text ends at once
+    firsts = [priced([bytes([c])], learnt)[0] - end_after(bytes([c]), learnt) for c in range(255)]
+    assert np.isclose(2.0 ** -start + sum(2.0 ** -b for b in firsts), 1)
+
+
+def end_after(text, learnt):
+    """Bits of the end alone."""
+    grams = language_model.grams_of([text])[0]
+    keys, at = np.unique(np.r_[grams, language_model.grams_of(learnt)[0]], return_inverse=True)
+    times = np.bincount(at[len(grams):], minlength=len(keys))
+    near = language_model.NearContexts(*(np.array(x) for x in zip(*near_counts(keys, times).items())))
+    weights = np.full((language_model.GATES, language_model.REACH), 0.3)
+    right = np.arange(language_model.GATES * language_model.STEPS, dtype=float)
+    return language_model.bits_needed(*language_model.predictions(keys, times, near, spared=False), weights, right)[at[len(grams) - 1]]
+
+
+def test_texts_cost_the_same_in_any_company():
+    learnt, texts = [b"stone", b"stones", b"tones"], [b"stone", b"tone", b"stone", b"one"]
+    assert np.allclose(priced(texts, learnt), [priced([t], learnt)[0] for t in texts])
+
+
+def test_word_order_changes_the_score(documents, monkeypatch):
+    learnt = [(i, "red fox ate old hen " * 3 + "and then", "a") for i in range(1, 40)]
+    docs = documents([*learnt, (100, "red fox ate old hen", "a"), (200, "hen ate red old fox", "a")])
+    rows = language_model.score(docs, "doc_id < 100").collect()
+    scores = {r["doc_id"]: r["score"] for r in rows}
+    assert scores[100] > scores[200] + 1
+    held = [r for r in rows if not r["learnt"]]
+    bits = -sum(r["score"] for r in held) / np.log10(2)
+    assert all(np.isclose(r["total_bits_per_byte"], bits / sum(r["n_bytes"] for r in held)) for r in held)
+    monkeypatch.setattr(language_model, "FREQUENT_GRAMS", 20)
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 2)
+    joined = {r["doc_id"]: r["score"] for r in language_model.score(docs, "doc_id < 100").collect()}
+    assert all(np.isclose(joined[i], scores[i]) for i in scores)
 
 
 def test_empty_tables(documents):
