@@ -35,13 +35,14 @@ NEAR = 2
 UNSEEN = 0.2
 STEPS = 49
 TRUST = 20
-#: Newton steps that fit the mixer's weights.
-ROUNDS = 6
+#: Newton steps that fit the mixer's weights, at most, and the step that ends them.
+ROUNDS = 12
+SETTLED = 0.001
 #: About how many grams' prices and words' counts every task holds at most.
-FREQUENT_GRAMS = 4_000_000
+FREQUENT_GRAMS = 2_000_000
 FREQUENT_WORDS = 200_000
 #: Bytes of text and different words that a task counts before it passes them on, and grams priced at a time.
-COUNTED_BYTES = 16_000_000
+COUNTED_BYTES = 20_000_000
 COUNTED_WORDS = 300_000
 PRICED = 100_000
 
@@ -169,24 +170,27 @@ def whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def count_grams(rows: DataFrame) -> DataFrame:
     """How often each gram stands in texts learnt from (``learnt``) and in others, dealt by nearest bytes and sorted."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: dict[bool, list[bytes]] = {True: [], False: []}
-        size = {True: 0, False: 0}
+        waiting: list[np.ndarray] = []
 
-        def frame(learnt: bool) -> pd.DataFrame:
-            grams = grams_of(waiting[learnt])[0]
-            waiting[learnt], size[learnt] = [], 0
-            grams.sort()
+        def frame() -> pd.DataFrame:
+            marked = np.concatenate(waiting)
+            waiting.clear()
+            marked.sort()
+            grams = marked >> 1
             begins = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-            times = np.diff(np.r_[begins, len(grams)])
-            return pd.DataFrame({"gram": grams[begins], "learnt": times * learnt, "others": times * (not learnt)})
+            times, learnt = np.diff(np.r_[begins, len(grams)]), np.add.reduceat(marked & 1, begins)
+            return pd.DataFrame({"gram": grams[begins], "learnt": learnt, "others": times - learnt})
 
         for batch in batches:
-            for text, learnt in zip(batch["text"], batch["learnt"].astype(bool)):
-                waiting[learnt].append(text or b"")
-                size[learnt] += len(text or b"")
-                if size[learnt] >= COUNTED_BYTES:
-                    yield frame(learnt)
-        yield from (frame(learnt) for learnt in (True, False) if waiting[learnt])
+            for start in range(0, len(batch), 1000):
+                part = batch.iloc[start:start + 1000]
+                grams, begins = grams_of([t or b"" for t in part["text"]])
+                learnt = part["learnt"].to_numpy(np.int64)
+                waiting.append(grams << 1 | np.repeat(learnt, np.diff(np.r_[begins, len(grams)])))
+                if sum(map(len, waiting)) >= COUNTED_BYTES:
+                    yield frame()
+        if waiting:
+            yield frame()
 
     counted = rows.select("text", "learnt").mapInPandas(count, "gram long, learnt long, others long")
     return counted.withColumn("head", F.shiftright("gram", 8 * (REACH - NEAR))).repartition("head").groupBy("head", "gram").agg(
@@ -213,11 +217,12 @@ def price_grams(grams: DataFrame) -> DataFrame:
 
     weights = np.full((GATES, REACH), 1 / REACH)
     for _ in range(ROUNDS):
-        slope, curve, _ = np.split(sums(weights), np.cumsum([GATES * REACH, GATES * REACH * REACH]))
+        slope, curve, right = np.split(sums(weights), np.cumsum([GATES * REACH, GATES * REACH * REACH]))
         curve = curve.reshape(GATES, REACH, REACH) + np.eye(REACH)
         step = np.linalg.solve(curve, slope.reshape(GATES, REACH, 1))[:, :, 0]
+        if abs(step).max() < SETTLED:
+            break
         weights = weights + step / np.maximum(abs(step).max(axis=1, keepdims=True), 1)
-    right = sums(weights)[-GATES * STEPS:]
 
     def price(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches):
@@ -227,11 +232,11 @@ def price_grams(grams: DataFrame) -> DataFrame:
     return grams.mapInPandas(price, "gram long, learnt long, others long, bits double").checkpoint()
 
 
-def most_frequent(counts: DataFrame, n: str, rows: int, wanted: int) -> tuple[pd.DataFrame, DataFrame]:
-    """The rows above the count that about ``wanted`` of them exceed, and all others."""
+def most_frequent(counts: DataFrame, n: str, rows: int, wanted: int, *columns: str) -> tuple[pd.DataFrame, DataFrame]:
+    """``columns`` of the rows above the count that about ``wanted`` of them exceed, and all other rows."""
     share = max(1 - wanted / max(rows, 1), 0.0)
     limit = counts.agg(F.percentile_approx(F.expr(n), share, 100_000)).first()[0] or 0 if share else 0
-    return counts.filter(F.expr(n) > limit).toPandas(), counts.filter(F.expr(n) <= limit)
+    return counts.filter(F.expr(n) > limit).select(*columns).toPandas(), counts.filter(F.expr(n) <= limit)
 
 
 def score(docs: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -263,22 +268,24 @@ def score(docs: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str =
 
     counts = rows.filter("learnt").select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top, rare_words = most_frequent(counts, "n", distinct, FREQUENT_WORDS)
+    top, rare_words = most_frequent(counts, "n", distinct, FREQUENT_WORDS, "word", "n")
     top_base = np.log10((top["n"].to_numpy(dtype=float) + 1) / (total + distinct + 1))
     frequent = {bytes(w): i for i, w in enumerate(top["word"])}
+    del top
 
     prices = price_grams(count_grams(rows))
     is_end = F.col("gram").bitwiseAND(F.lit(255)) == EDGE[0]
     grams, *sums = prices.agg(F.count("*"), *[x for c in ("learnt", "others") for x in (
         F.sum(F.col(c) * F.col("bits")), F.sum(F.when(~is_end, F.col(c))))]).first()
     per_byte = [bits / size if size else None for bits, size in (sums[:2], sums[2:])]
-    top, rare_grams = most_frequent(prices.select("gram", "bits", (F.col("learnt") + F.col("others")).alias("n")), "n", grams, FREQUENT_GRAMS)
-    top_grams, top_bits = top["gram"].to_numpy(), np.r_[top["bits"].to_numpy(), 0.0]
+    top, rare_grams = most_frequent(prices.select("gram", F.col("bits").cast("float").alias("bits"), "learnt", "others"), "learnt + others", grams, FREQUENT_GRAMS, "gram", "bits")
+    # Written to a file at once; a closure would be copied in memory first.
+    frequent_grams = docs.sparkSession.sparkContext.broadcast((top["gram"].to_numpy(), np.r_[top["bits"].to_numpy(), np.float32(0)]))
     del top
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row of sums for each text, and a row for each of its words and grams that is not frequent."""
-        priced = pd.Index(top_grams)
+        priced, prices_of = pd.Index(frequent_grams.value[0]), frequent_grams.value[1]
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.iloc[start:start + 1000]
@@ -299,7 +306,7 @@ def score(docs: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str =
                     different.append(len(others))
                 grams, begins = grams_of(texts)
                 at = priced.get_indexer(grams)
-                bits = np.add.reduceat(top_bits[at], begins)
+                bits = np.add.reduceat(prices_of[at], begins, dtype=float)
                 unpriced = np.flatnonzero(at < 0)
                 items = [b" " + g.to_bytes(8, "big") for g in grams[unpriced].tolist()]
                 row = np.r_[np.arange(len(part)), np.repeat(np.arange(len(part)), different), np.searchsorted(begins, unpriced, "right") - 1]
@@ -317,7 +324,7 @@ def score(docs: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str =
     # Items of grams and sums of texts begin with a space, as no word does; then come a zero byte or a number.
     gram_item = F.unhex(F.concat(F.lit("20"), F.lpad(F.hex("gram"), 16, "0")))
     known = rare_words.select(F.col("word").alias("item"), F.col("n").alias("seen"), F.lit(None).cast("double").alias("price")).unionByName(
-        rare_grams.select(gram_item.alias("item"), F.lit(None).cast("long").alias("seen"), F.col("bits").alias("price")))
+        rare_grams.select(gram_item.alias("item"), F.lit(None).cast("long").alias("seen"), F.col("bits").cast("double").alias("price")))
     parts = rows.mapInPandas(
         split, "doc_id long, key long, learnt boolean, item binary, times long, copies int, n_tokens long, n_known long, n_bytes long, base double, bits double")
     is_word = (F.col("times") > 0) & F.col("price").isNull()

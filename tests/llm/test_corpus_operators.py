@@ -284,6 +284,16 @@ def test_word_order_changes_the_score(documents, monkeypatch):
     assert all(np.isclose(joined[i], scores[i]) for i in scores)
 
 
+def test_contexts_never_share_counts():
+    grams = np.unique(np.random.default_rng(7).integers(0, 1 << 56, 500_000))
+    learnt = (np.arange(len(grams)) % 2).astype(np.int64)
+    keys, at = np.unique(language_model.near_keys(grams), return_inverse=True)
+    near = language_model.NearContexts(keys, np.bincount(at, learnt).astype(np.int64))
+    gates = language_model.predictions(grams, learnt, near, spared=False)[1][:len(grams)]
+    known = sum(np.isin(grams >> 8 * k, grams[learnt > 0] >> 8 * k).astype(int) for k in range(1, 7))
+    assert (gates == known).all()
+
+
 def test_empty_tables(documents):
     none = documents([]).limit(0)
     assert similarity.link_similar(none).count() == 0
