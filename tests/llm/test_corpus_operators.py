@@ -294,6 +294,17 @@ def test_contexts_never_share_counts():
     assert (gates == known).all()
 
 
+def test_every_text_is_learnt(documents):
+    docs = documents([(i, f"text {i * i}", "a") for i in range(4000)] + [(4000, "ein seltener Satz", "b")])
+    rows = docs.selectExpr("cast(text as binary) text", "doc_id % 5 <> 1 learnt")
+    wanted = {True: Counter(), False: Counter()}
+    for text, learnt in rows.collect():
+        wanted[learnt].update(language_model.grams_of([bytes(text)])[0].tolist())
+    counted = language_model.count_grams(rows).collect()
+    assert {r["gram"]: r["learnt"] for r in counted if r["learnt"]} == wanted[True]
+    assert {r["gram"]: r["others"] for r in counted if r["others"]} == wanted[False]
+
+
 def test_empty_tables(documents):
     none = documents([]).limit(0)
     assert similarity.link_similar(none).count() == 0
