@@ -236,7 +236,7 @@ def most_frequent(counts: DataFrame, n: str, rows: int, wanted: int, *columns: s
     """``columns`` of the rows above the count that about ``wanted`` of them exceed, and all other rows."""
     share = max(1 - wanted / max(rows, 1), 0.0)
     limit = counts.agg(F.percentile_approx(F.expr(n), share, 100_000)).first()[0] or 0 if share else 0
-    return counts.filter(F.expr(n) > limit).select(*columns).toPandas(), counts.filter(F.expr(n) <= limit)
+    return counts.filter(F.expr(n) > limit).select(*columns).toArrow().to_pandas(), counts.filter(F.expr(n) <= limit)
 
 
 def score(docs: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
