@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayflow.llm import bpe, chat, exact, fingerprints, id_files, language_model, mixing, pseudonyms, similarity, toxicity
+from relayflow.llm import (
+    bpe, chat, divergence, exact, filter_audit, fingerprints, id_files, language_model, mixing, pseudonyms, repeats, similarity, toxicity,
+)
 from relayflow.session import new_output_dir, work_dir
 
 
@@ -98,3 +100,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = language_model.score(table(spark, data_dir, "documents"), "crc32(cast(doc_id as string)) % 7 <> 2")
     return scores.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
                          "n_bytes", "total_bits_per_byte")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they can run."""
+    return filter_audit.audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of twenty words or more that occur earlier."""
+    cut = repeats.remove_repeats(table(spark, data_dir, "documents"), words=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each one off."""
+    return divergence.audit_sources(table(spark, data_dir, "documents"), min_documents=30)
