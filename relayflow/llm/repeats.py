@@ -33,7 +33,7 @@ from relayflow.llm.similarity import WORD_HASHES
 CHUNK_BYTES = 8 << 20
 CELL_BITS = np.uint64(32)
 NO_ID = np.iinfo(np.int64).max
-KEY = np.dtype([("low", "<u8"), ("high", "<u8"), ("doc", "<i8"), ("mark", "<i8")])
+KEY = np.dtype([("low", "<u8"), ("high", "<u8"), ("doc", "<i8")])
 
 ASKED = "block int, chunk int, cells binary"
 ANSWERED = "chunk int, cells binary"
@@ -136,8 +136,7 @@ def first_keys(size: int, blocks: int):
         at = np.flatnonzero(contains(windows.cells(blocks), repeated))
         rows = np.empty(len(at), KEY)
         rows["low"], rows["high"] = windows.low[at], windows.high(at)
-        for name in ("doc", "mark"):
-            rows[name] = docs[name].to_numpy()[windows.owner[at]]
+        rows["doc"] = docs["doc"].to_numpy()[windows.owner[at]]
         block = (rows["low"] >> CELL_BITS) % np.uint64(blocks)
         order = np.lexsort((rows["high"], rows["low"], block))  # stable: the first document leads
         rows, block = rows[order], block[order]
@@ -151,7 +150,7 @@ def repeats_elsewhere(asked: pd.DataFrame) -> pd.DataFrame:
     """Group equal keys and tell each chunk which of its windows another chunk has first."""
     rows = np.frombuffer(b"".join(asked["cells"]), KEY)
     chunk = np.repeat(asked["chunk"].to_numpy(), asked["cells"].map(len).to_numpy() // KEY.itemsize)
-    order = np.lexsort((rows["mark"], rows["doc"], rows["high"], rows["low"]))
+    order = np.lexsort((chunk, rows["doc"], rows["high"], rows["low"]))
     rows, chunk = rows[order], chunk[order]
     later = ~runs(rows["low"], rows["high"])
     rows, chunk = rows[later], chunk[later]
@@ -201,8 +200,8 @@ def remove_repeats(docs: DataFrame, words: int = 20, doc_id: str = "doc_id", tex
     Earlier means in a document with a smaller id or before in the same one; windows are judged
     on the texts as given.  Returns ``doc_id, n_words, n_removed, kept_text`` for each row.
     Words stand between ASCII white space and are compared exactly; kept words are joined by one
-    space.  Null texts are empty.  Null ids come after all others and equal ids are ordered by a
-    hash of their text; a row repeated with the same id and text is treated like the first.
+    space.  Null texts are empty.  Null ids come after all others and equal ids are ordered by
+    hashes of their texts; a row repeated with the same id and text is treated like the first.
     """
     marked = docs.select(
         F.coalesce(F.col(doc_id), F.lit(int(NO_ID))).cast("long").alias("doc"), F.col(doc_id).isNotNull().alias("has_id"),
