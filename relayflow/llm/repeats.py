@@ -96,10 +96,20 @@ def among(low: np.ndarray, high: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def pack(rows: np.ndarray) -> bytes:
+    """Rows as bytes, all first bytes first, then all second ones: this way they compress well."""
+    return np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1).T.tobytes()
+
+
+def unpack(data: bytes, kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def by_block(chunk: int, blocks: np.ndarray, rows: np.ndarray) -> pd.DataFrame:
     """One packed row for each block, from rows sorted by block."""
     starts = np.flatnonzero(runs(blocks))
-    packed = [rows[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(rows)])]
+    packed = [pack(rows[a:b]) for a, b in zip(starts, [*starts[1:], len(rows)])]
     return pd.DataFrame({"block": blocks[starts].astype(np.int32), "chunk": np.int32(chunk), "cells": packed})
 
 
@@ -110,14 +120,17 @@ def count_cells(size: int, blocks: int):
         third = np.zeros(len(cells), bool)
         third[2:] = cells[2:] == cells[:-2]
         cells = cells[~third]
-        return by_block(docs["chunk"].iloc[0], cells >> CELL_BITS, cells.astype("<u4"))
+        gaps = np.diff(cells.astype("<u4"), prepend=np.uint32(0))  # sums of gaps give the cells back, modulo 2**32
+        first = runs(cells >> CELL_BITS)
+        gaps[first] = cells[first].astype("<u4")
+        return by_block(docs["chunk"].iloc[0], cells >> CELL_BITS, gaps)
 
     return count
 
 
 def repeated_cells(asked: pd.DataFrame) -> pd.DataFrame:
     """Merge a block of the sketch and answer each chunk with its cells counted more than once."""
-    lists = [np.frombuffer(c, "<u4") for c in asked["cells"]]
+    lists = [np.cumsum(unpack(c, "<u4"), dtype="<u4") for c in asked["cells"]]
     cells, counts = np.unique(np.concatenate(lists), return_counts=True)
     repeated, block = cells[counts > 1], np.uint64(asked["block"].iloc[0]) << CELL_BITS
     own = [np.unique(c[contains(c, repeated)]).astype("<u8") | block for c in lists]
@@ -148,7 +161,7 @@ def first_keys(size: int, blocks: int):
 
 def repeats_elsewhere(asked: pd.DataFrame) -> pd.DataFrame:
     """Group equal keys and tell each chunk which of its windows another chunk has first."""
-    rows = np.frombuffer(b"".join(asked["cells"]), KEY)
+    rows = np.concatenate([unpack(c, KEY) for c in asked["cells"]])
     chunk = np.repeat(asked["chunk"].to_numpy(), asked["cells"].map(len).to_numpy() // KEY.itemsize)
     order = np.lexsort((chunk, rows["doc"], rows["high"], rows["low"]))
     rows, chunk = rows[order], chunk[order]
