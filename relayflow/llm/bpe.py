@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 #: Chunks of text whose ids a task keeps; the memory is emptied when it is full.
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 800_000
 #: Characters of text that are split into words at a time.
 BLOCK_CHARS = 2_000_000
 NO_MERGE = np.iinfo(np.int64).max
 #: Any character outside those whose classes and forms are the same in every Unicode
 #: version in use.  Texts with others are prepared by the tokenizers library, which has its own tables.
 UNSETTLED = re.compile("[^\\0-\x1b\x20-\u052F\u1E00-\u1EFF\u2010-\u2027\u20AC\u3001-\u30FF\u4E00-\u9FA5\uAC00-\uD7A3]")
-WHOLE = "\x1c"
+#: Begins a chunk that is one word, and one that is a special token; no other chunk has these characters.
+WHOLE, SPECIAL = "\x1c", "\x1d"
 
 
 def byte_symbols() -> list[str]:
@@ -65,7 +66,7 @@ class WordSplitter:
             return []
         if "<|" in text and self.marks.search(text):
             parts = self.marks.split(text)
-            return [c for part in parts for c in ([WHOLE + part] if part in self.special else self.chunks(part))]
+            return [c for part in parts for c in ([SPECIAL + part] if part in self.special else self.chunks(part))]
         if not UNSETTLED.search(text):
             return lower(unicodedata.normalize("NFC", text)).split()
         return [WHOLE + w for w, _ in self.pieces.pre_tokenize_str(self.normalizer.normalize_str(text))]
@@ -163,16 +164,15 @@ def encode_with(splitter: WordSplitter, encode_words: Callable, known: dict[str,
             start += 1
         if len(known) > CACHED_CHUNKS:
             known.clear()
-        for special, i in splitter.special.items():
-            known[special] = np.array([i], "<u4").tobytes()
-        new = {c for chunks in block for c in chunks if c not in known}
+        known.update((SPECIAL + token, np.array([i], "<u4").tobytes()) for token, i in splitter.special.items())
+        new = set().union(*block).difference(known)
         mixed = [(c, splitter.words(c)) for c in new if not c.isalpha()]  # letters only are one word
         words = list({w for _, own in mixed for w in own if w not in known}.union(filter(str.isalpha, new)))
         if words:
             known.update(zip(words, encode_words(words)))
         known.update((c, b"".join([known[w] for w in own])) for c, own in mixed)
         for chunks in block:
-            yield b"".join([known[c] for c in chunks])
+            yield b"".join(map(known.__getitem__, chunks))
 
 
 @functools.lru_cache(maxsize=2)
@@ -182,29 +182,26 @@ def encoder(path: str) -> BytePairEncoder:
 
 
 def encode_column(path: str):
-    """A column function: texts to packed ids (null: no ids)."""
+    """A column function: texts (null: empty) to their packed ``ids`` and the text that these decode to, ``decoded``."""
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, bytes] = {}  # given up with the task, as workers live on
         for texts in batches:
-            yield pd.Series(list(encoder(path).encode(texts.tolist(), known)), dtype=object)
+            ids = list(encoder(path).encode(texts.tolist(), known))
+            yield pd.DataFrame({"ids": ids, "decoded": list(map(encoder(path).decode, ids))}, dtype=object)
 
     return encode
 
 
-def decode_column(path: str):
-    """A column function: packed ids to their text."""
+def encode_documents(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids", n_ids: str = "n_tokens", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with the ids of each text (packed 32-bit), their number and the text that they decode to.
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(encoder(path).decode)
-
-    return decode
-
-
-def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (packed 32-bit), ``n_tokens`` and ``decoded``, the text they decode to."""
-    ids = docs.withColumn("token_ids", encode_column(path)(text))
-    return ids.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).withColumn(
-        "decoded", decode_column(path)("token_ids"))
+    A null or empty text has no ids and decodes to an empty text.  Each row is encoded by itself, repeated
+    ones alike.  ``ids, n_ids, decoded`` name the new columns; it is an error if ``docs`` has one of them.
+    """
+    if taken := {ids, n_ids, decoded} & set(docs.columns):
+        raise ValueError(f"there is a column {', '.join(sorted(taken))} already; choose another name for the new one")
+    done = docs.withColumn(ids, encode_column(path)(text))
+    return done.withColumns({decoded: F.col(ids)["decoded"], ids: F.col(ids)["ids"]}).withColumn(
+        n_ids, (F.octet_length(ids) / 4).cast("long")).select(*docs.columns, ids, n_ids, decoded)

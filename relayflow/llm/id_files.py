@@ -29,7 +29,7 @@ MAGIC = b"IDSEF1"
 #: Bytes of ids that are written or read at a time.
 BLOCK_BYTES = 8 << 20
 #: Words that the tokenizers library encodes as one text.
-LINE_WORDS = 2_000
+LINE_WORDS = 300
 #: Ones between two remembered positions of the select structure.
 SAMPLE = 512
 
@@ -196,6 +196,7 @@ def library_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = True  # lower-cased words may look like special tokens, which are found before
     return tokenizer
 
 

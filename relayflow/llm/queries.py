@@ -30,11 +30,8 @@ def default_tokenizer() -> str:
 def encode_decode(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     path = tokenizer or default_tokenizer()
-    ids = table(spark, data_dir, "documents").select("doc_id", bpe.encode_column(path)("text").alias("ids"))
-    decoded = ids.withColumn("decoded", bpe.decode_column(path)("ids"))
-    return decoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    done = bpe.encode_documents(table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    return done.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

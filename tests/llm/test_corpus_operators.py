@@ -20,9 +20,16 @@ def rows_of(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_ids_equal_the_librarys_and_decode_back(odd_documents):
+@pytest.fixture
+def special_documents(documents, odd_documents):
+    """Also texts with and almost with special tokens, made up."""
+    texts = ["<|ENDOFTEXT|> a<|endoftext|>b <|StartOfText|><|startoftext|>", "<|ENDOFTEXT|>\u061c", "\x1c \x1d<|endoftext|> \x1d", "<|EndOfText|>!"]
+    return odd_documents.unionByName(documents([(20 + i, text, "é") for i, text in enumerate(texts)]))
+
+
+def test_ids_equal_the_librarys_and_decode_back(special_documents):
     library = Tokenizer.from_file(TOKENIZER)
-    for row in bpe.encode_documents(odd_documents, TOKENIZER).collect():
+    for row in bpe.encode_documents(special_documents, TOKENIZER).collect():
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
@@ -44,12 +51,20 @@ def test_elias_fano_finds_every_number():
         assert [coded[i] for i in range(len(values))] == list(values)
 
 
-def test_id_files_round_trip(spark, odd_documents, tmp_path):
+def test_no_column_is_replaced(documents):
+    docs = documents([(1, "a b", "s")]).withColumnRenamed("digest", "decoded")
+    with pytest.raises(ValueError):
+        bpe.encode_documents(docs, TOKENIZER)
+    row = bpe.encode_documents(docs, TOKENIZER, decoded="back").first()
+    assert (row["decoded"], row["back"], row["n_tokens"]) == ("x", "a</w> b</w>", 2)
+
+
+def test_id_files_round_trip(spark, special_documents, tmp_path):
     folder = str(tmp_path / "ids")
-    id_files.write_ids(odd_documents, folder, TOKENIZER, end_id=2, shards=3)
+    id_files.write_ids(special_documents, folder, TOKENIZER, end_id=2, shards=3)
     read = id_files.read_ids(spark, folder).orderBy("start").collect()
     library = Tokenizer.from_file(TOKENIZER)
-    wanted = Counter((r["doc_id"], *library.encode(r["text"] or "", add_special_tokens=False).ids, 2) for r in odd_documents.collect())
+    wanted = Counter((r["doc_id"], *library.encode(r["text"] or "", add_special_tokens=False).ids, 2) for r in special_documents.collect())
     assert Counter((r["doc_id"], *np.frombuffer(r["ids"], "<u4").tolist()) for r in read) == wanted
     ends = np.cumsum([r["n_tokens"] for r in read])
     assert [r["start"] for r in read] == [0, *ends[:-1]]
