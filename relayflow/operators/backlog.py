@@ -209,20 +209,16 @@ def _relay_scope_evictions(matched: DataFrame, plan: ChunkPlan, capacity: int) -
     return matched.join(evictions, ["relay", "seq"], "left")
 
 
-def backlog_at(fates: DataFrame, points: DataFrame) -> DataFrame:
-    """Messages waiting just after each relay's point, oldest first.
+def waiting_after(fates: DataFrame, points: DataFrame) -> DataFrame:
+    """Messages queued at or before each relay's ``point`` and neither drained nor evicted by then."""
+    gone = F.least("drain_seq", "evict_seq")  # skips nulls
+    return fates.join(points, "relay").where((F.col("seq") <= F.col("point")) & (gone.isNull() | (gone > F.col("point"))))
 
-    ``points`` has ``relay`` and ``point``.  A message waits after ``point`` if
-    it was queued at or before it and neither drained nor evicted by then.
-    """
-    f = fates.join(points, "relay")
-    waiting = f.where(
-        (F.col("seq") <= F.col("point"))
-        & ~F.coalesce(F.col("drain_seq") <= F.col("point"), F.lit(False))
-        & ~F.coalesce(F.col("evict_seq") <= F.col("point"), F.lit(False))
-    )
+
+def backlog_at(fates: DataFrame, points: DataFrame) -> DataFrame:
+    """Messages waiting just after each relay's point (relay, point), oldest first."""
     w = Window.partitionBy("relay").orderBy("seq")
-    return waiting.select(
+    return waiting_after(fates, points).select(
         "relay", "point", "seq", F.row_number().over(w).alias("position"), "recipient"
     )
 

@@ -27,11 +27,12 @@ def connection_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def identity_intervals(events: DataFrame) -> DataFrame:
+def identity_intervals(events: DataFrame, held: DataFrame | None = None) -> DataFrame:
     """Name history of every connection: ``(relay, conn_id, name, lo, hi)``.
 
     Consecutive announces of the same name give separate rows; invalid frames
-    change nothing.
+    change nothing.  ``held`` has the names (relay, conn_id, name, lo) that connections
+    opened before ``events`` hold when these begin.
     """
     marks = events.where(
         F.col("kind").isin("open", "close") | F.col("is_announce")
@@ -39,6 +40,8 @@ def identity_intervals(events: DataFrame) -> DataFrame:
         "relay", "conn_id", "kind", "seq",
         F.when(F.col("kind") == "open", F.lit("")).otherwise(F.col("sender")).alias("name"),
     )
+    if held is not None:
+        marks = marks.unionByName(held.select("relay", "conn_id", F.lit("open").alias("kind"), F.col("lo").alias("seq"), "name"))
     w = Window.partitionBy("relay", "conn_id").orderBy("seq")
     return (
         marks.withColumn("hi", F.lead("seq").over(w))

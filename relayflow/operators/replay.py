@@ -8,9 +8,10 @@ them share one plan (and Spark reuses the shared exchanges).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayflow.operators import backlog, logs, presence, routing
@@ -23,18 +24,47 @@ DELIVERY_COLUMNS = [
 ]
 
 
+WAITING_COLUMNS = ["relay", "seq", "ts", "conn_id", "sender", "recipient", "id", "string", "file", "filename"]
+
+
+@dataclass
+class RelayState:
+    """What relays hold between two frames: all that a replay needs to go on from there.
+
+    ``names`` has the name of each open connection (relay, conn_id, name, lo) and ``waiting``
+    the messages in the backlogs, with their texts and files.  Its size is that of the
+    connections and backlogs, whatever the length of the log before.
+    """
+
+    names: DataFrame
+    waiting: DataFrame
+
+    def save(self, folder: str) -> None:
+        self.names.write.parquet(f"{folder}/names")
+        self.waiting.write.parquet(f"{folder}/waiting")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "RelayState":
+        return cls(spark.read.parquet(f"{folder}/names"), spark.read.parquet(f"{folder}/waiting"))
+
+
 class RelayReplay:
-    """Replay of a relay log (a DataFrame with the ``frames`` schema)."""
+    """Replay of a relay log (a DataFrame with the ``frames`` schema).
+
+    With ``start``, the state that an earlier replay of the same capacity and scope ended in, only frames that follow it
+    are needed; results then cover these frames and the messages that were waiting.
+    """
 
     def __init__(self, frames: DataFrame, capacity: int = 100, scope: str = "relay",
                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, envelopes_path: str | None = None,
-                 hot_min_messages: int = routing.HOT_MIN_MESSAGES):
+                 hot_min_messages: int = routing.HOT_MIN_MESSAGES, start: RelayState | None = None):
         self.frames = frames
         self.capacity = capacity
         self.scope = scope
         self.rows_per_chunk = rows_per_chunk
         self.envelopes_path = envelopes_path
         self.hot_min_messages = hot_min_messages
+        self.start = start
 
     @cached_property
     def envelopes(self) -> DataFrame:
@@ -61,7 +91,10 @@ class RelayReplay:
 
     @cached_property
     def plan(self) -> ChunkPlan:
-        return chunk_plan(self.events.select("relay", "seq"), self.rows_per_chunk)
+        places = self.events.select("relay", "seq")
+        if self.start:
+            places = places.unionByName(self.start.waiting.select("relay", "seq"))
+        return chunk_plan(places, self.rows_per_chunk)
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -69,7 +102,7 @@ class RelayReplay:
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return presence.identity_intervals(self.events)
+        return presence.identity_intervals(self.events, self.start and self.start.names)
 
     @cached_property
     def bindings(self) -> DataFrame:
@@ -93,7 +126,11 @@ class RelayReplay:
 
     @cached_property
     def undelivered(self) -> DataFrame:
-        return routing.find_undelivered(self.parcels, self.bindings, self.split, live=self.live)
+        missed = routing.find_undelivered(self.parcels, self.bindings, self.split, live=self.live)
+        if self.start:
+            flags = {"has_text": F.col("string").isNotNull(), "has_file": F.col("file").isNotNull()}
+            missed = missed.unionByName(self.start.waiting.withColumns(flags).select(*missed.columns))
+        return missed
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -115,15 +152,36 @@ class RelayReplay:
         """Every message with its final fate (live, drained, evicted, pending)."""
         return routing.parcel_fates(self.parcels, self.live, self.fates)
 
+    @cached_property
+    def delivery_keys(self) -> DataFrame:
+        """Every delivery without the message's fields."""
+        return routing.delivery_rows(self.live, self.fates, self.parcels)
+
     @cached_property
     def deliveries_keys(self) -> DataFrame:
-        return routing.rank_deliveries(routing.delivery_rows(self.live, self.fates, self.parcels), self.plan)
+        return routing.rank_deliveries(self.delivery_keys, self.plan)
 
     def payloads(self) -> DataFrame:
         """Message fields of every parcel, read from the envelopes table."""
-        return self.envelopes.where(F.col("is_parcel")).select(
-            "relay", "seq", "sender", "recipient", "id", "string", "file", "filename"
-        )
+        fields = ["relay", "seq", "sender", "recipient", "id", "string", "file", "filename"]
+        sent = self.envelopes.where(F.col("is_parcel")).select(*fields)
+        return sent.unionByName(self.start.waiting.select(*fields)) if self.start else sent
+
+    def state_at(self, points: DataFrame | None = None) -> RelayState:
+        """The relays' state after the last frame, or just after each relay's ``points`` (relay, point).
+
+        With points, both tables have the column ``point``; a relay may have several.
+        """
+        if points is None:
+            names = self.intervals.where(F.col("hi").isNull())
+            waiting = self.fates.where(F.col("fate") == "pending")
+        else:
+            names = self.intervals.join(points, "relay").where((F.col("lo") <= F.col("point")) & (F.col("hi").isNull() | (F.col("hi") > F.col("point"))))
+            waiting = backlog.waiting_after(self.fates, points)
+        extra = [] if points is None else ["point"]
+        keys = waiting.select("relay", "seq", "ts", "conn_id", *extra)
+        return RelayState(names.select("relay", "conn_id", "name", "lo", *extra),
+                          keys.join(self.payloads(), ["relay", "seq"]).select(*WAITING_COLUMNS, *extra))
 
     @cached_property
     def deliveries(self) -> DataFrame:
