@@ -10,16 +10,18 @@ old day or hour, that batch is applied again.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayflow.functions.envelope import with_envelope
 from relayflow.operators import inbox as ib
-from relayflow.operators.replay import RelayReplay
+from relayflow.operators.replay import WAITING_COLUMNS, RelayReplay, RelayState
 from relayflow.plans.jobs import REPLAY_COLUMNS
 from relayflow.session import new_output_dir
 from relayflow.sources import read_frames, read_inbound
-from relayflow.sources.versioned import VersionedTable
+from relayflow.sources.versioned import VersionedTable, read_complete, write_once
 from relayflow.streaming.sources import read_stream, run_available
 
 INBOX_FIELDS = ["recv_seq", "url", "recv_ts", "sender", "has_text", "has_file"]
@@ -123,32 +125,76 @@ def sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return table.read()
 
 
+#: States that each batch saves of a relay, evenly over the part of its log that was replayed.
+SAVED_STATES = 8
+
+
 def relay_log_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliveries kept equal to a full replay as daily batches of log rows arrive.
 
-    Each day's rows are merged into the stored log (repeats dropped); relays
-    that received rows are replayed and their deliveries replaced, the others
-    kept as stored.
+    A relay is replayed from the last saved state before the earliest new row, so a late row
+    costs only what follows it; deliveries after that point are replaced and the others stay.
+    Also kept are the ``sessions`` of all connections.  ``states`` is written last, so a batch
+    that was cut short is done again from the states before it.
     """
     out = out_dir or new_output_dir(spark, "relay-incremental")
-    log = VersionedTable(spark, f"{out}/log")
-    deliveries = VersionedTable(spark, f"{out}/deliveries")
-    frames = read_frames(spark, data_dir).withColumn("_day", F.to_date("ts"))
-    for day, digest in _batch_digests(frames, F.col("_day"), ["relay", "seq"]).items():
-        if digest in deliveries.applied():
+    sessions, deliveries, states = (VersionedTable(spark, f"{out}/{name}") for name in ("sessions", "deliveries", "states"))
+    frames = read_frames(spark, data_dir)
+    by_day = frames.withColumn("_day", F.to_date("ts").cast("string"))
+    for day, digest in _batch_digests(by_day, F.col("_day"), ["relay", "seq"]).items():
+        applied = states.applied()
+        if digest in applied:
             continue
-        batch = frames.where(F.col("_day") == F.lit(day).cast("date")).drop("_day")
-        stored = log.read()
-        if digest not in log.applied():
-            merged = batch if stored is None else stored.unionByName(batch)
-            log.write(merged.dropDuplicates(["relay", "seq"]), _with_batch(log.applied(), day, digest))
-        touched = batch.select("relay").distinct()
-        replayed = RelayReplay(log.read().join(touched, "relay", "left_semi")).deliveries.select(*REPLAY_COLUMNS)
-        previous = deliveries.read()
-        kept = None if previous is None else previous.join(touched, "relay", "left_anti")
-        table = replayed if kept is None else kept.unionByName(replayed)
-        deliveries.write(table, _with_batch(deliveries.applied(), day, digest))
-    return deliveries.read()
+        rows = write_once(by_day.where(F.col("_day") == day).drop("_day").dropDuplicates(["relay", "seq"]), _log_part(out, digest))
+        days = _with_batch(applied, day, digest)
+        log = functools.reduce(DataFrame.unionByName, [rows, *[read_complete(spark, _log_part(out, d)) for d in sorted(days - {digest})]])
+        for earlier in applied - days:  # the same day before late rows joined it
+            rows = rows.join(read_complete(spark, _log_part(out, earlier)), ["relay", "seq"], "left_anti")
+        if digest not in sessions.applied():
+            sessions.write(merge_sessions(sessions.read(), _session_rows(rows)), _with_batch(sessions.applied(), day, digest))
+
+        known = states.read()
+        start = _restart_points(rows, known).checkpoint()  # a row for each relay with new rows
+        tail = log.join(start, "relay").where(F.col("point").isNull() | (F.col("seq") > F.col("point"))).select(*frames.columns)
+        replay = RelayReplay(tail, start=None if known is None else _saved_state(known.join(start, ["relay", "point"], "left_semi")))
+        replayed = replay.deliveries.select(*REPLAY_COLUMNS)
+        deliveries.write(_replace_after(deliveries.read(), start, "deliver_seq", replayed), _with_batch(deliveries.applied(), day, digest))
+        states.write(_replace_after(known, start, "at", _states_of(replay)), days)
+    return deliveries.read() if deliveries.latest() else RelayReplay(frames).deliveries.select(*REPLAY_COLUMNS)
+
+
+def _log_part(out: str, digest: str) -> str:
+    return f"{out}/log/{digest.replace(' ', '_')}"
+
+
+def _restart_points(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+    """For each relay in ``rows`` the last saved point before its first row; null if there is none."""
+    first = rows.groupBy("relay").agg(F.min("seq").alias("first"))
+    if known is None:
+        return first.select("relay", F.lit(None).cast("long").alias("point"))
+    points = known.select("relay", "point").distinct()
+    return first.join(points, "relay", "left").groupBy("relay").agg(F.max(F.when(F.col("point") < F.col("first"), F.col("point"))).alias("point"))
+
+
+def _replace_after(stored: DataFrame | None, start: DataFrame, place: str, rows: DataFrame) -> DataFrame:
+    """``stored`` with ``rows`` in place of what it has after each relay's point in ``start``."""
+    if stored is None:
+        return rows
+    changed = stored.join(start.select("relay", F.col("point").alias("_from"), F.lit(True).alias("_again")), "relay", "left")
+    return changed.where(F.col("_again").isNull() | (F.col(place) <= F.col("_from"))).select(*stored.columns).unionByName(rows)
+
+
+def _states_of(replay: RelayReplay) -> DataFrame:
+    """States over the replayed log, as one table: rows with ``lo`` are names, others waiting messages."""
+    ends = replay.events.groupBy("relay").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"))
+    step = F.expr(f"(hi - lo) div {SAVED_STATES}")
+    points = ends.select("relay", F.explode(F.array_distinct(F.array(*[F.col("hi") - step * i for i in range(SAVED_STATES)]))).alias("point"))
+    state = replay.state_at(points)
+    return state.names.unionByName(state.waiting, allowMissingColumns=True).withColumn("at", F.col("point"))
+
+
+def _saved_state(rows: DataFrame) -> RelayState:
+    return RelayState(rows.where("lo is not null").select("relay", "conn_id", "name", "lo"), rows.where("lo is null").select(*WAITING_COLUMNS))
 
 
 def merge_latest_files(table: VersionedTable, attachments: DataFrame, name: str) -> None:

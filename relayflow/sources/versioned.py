@@ -10,6 +10,8 @@ next to the data, which makes reapplying a batch a no-op.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -66,3 +68,25 @@ class VersionedTable:
             out.write(bytearray("\n".join(sorted(applied)).encode("utf-8")))
         finally:
             out.close()
+
+
+def _attempts(spark: SparkSession, folder: str):
+    """The folders in which a table was or can be written, each with whether it is there and complete."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for n in itertools.count():
+        yield f"{folder}/{n}", files.exists(path(f"{folder}/{n}")), files.exists(path(f"{folder}/{n}/_SUCCESS"))
+
+
+def write_once(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` under ``folder`` unless a complete copy is there; what an earlier failure left is passed over."""
+    for attempt, there, complete in _attempts(df.sparkSession, folder):
+        if not there:
+            df.write.parquet(attempt)
+        if not there or complete:
+            return df.sparkSession.read.parquet(attempt)
+
+
+def read_complete(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that ``write_once`` wrote under ``folder``."""
+    return spark.read.parquet(next(attempt for attempt, _, complete in _attempts(spark, folder) if complete))

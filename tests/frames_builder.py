@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from relayflow.schemas import FRAMES
 
 BASE = dt.datetime(2026, 9, 7, 0, 0, 0)
+NAMES = ["ann", "bob", "cy", "dee", ""]
 
 
 def script_rows(script, relay="r1"):
@@ -42,3 +44,27 @@ def script_rows(script, relay="r1"):
 
 def frames_df(spark, rows):
     return spark.createDataFrame(rows, FRAMES)
+
+
+def random_log(seed, relays=("r1", "r2"), steps=120):
+    """A made-up log: connections open, announce themselves again and again, send and close."""
+    rng = random.Random(seed)
+    rows = []
+    for relay in relays:
+        script, conns, held = [], [], {}
+        for i in range(steps):
+            move = rng.random()
+            if not conns or move < 0.15:
+                conns.append(f"{relay}c{i}")
+                script.append("+" + conns[-1])
+            elif move < 0.25:
+                script.append("-" + conns.pop(rng.randrange(len(conns))))
+            else:
+                conn = rng.choice(conns)
+                if move < 0.6:
+                    held[conn] = held[conn] if conn in held and rng.random() < 0.7 else rng.choice(NAMES)
+                    script.append(f"{conn}={held[conn]}")
+                else:
+                    script.append(f"{conn}:{rng.choice(NAMES[:4])}>{rng.choice([*NAMES[:4], 'none', repr('')])}")
+        rows += script_rows(script, relay)
+    return rows

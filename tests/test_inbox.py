@@ -85,3 +85,17 @@ def test_relay_inbox_keeps_first_delivery(spark, sf001, tmp_path):
         assert (g.relay, g.seq, g.deliver_seq, g.conn_id, g.sender) == (d.relay, d.seq, d.deliver_seq, d.conn_id, d.sender)
         assert g.has_text == (d.string is not None)
         assert g.has_file == (d.file is not None and d.filename is not None)
+
+
+def test_files_can_be_written_again(spark, tmp_path):
+    """Made-up files, one with a name that no file system takes."""
+    from relayflow.sources.files import export_files
+
+    rows = [("ann", "a.txt", bytearray(b"one")), ("ann", "empty", bytearray()), ("b/ö", "a.txt", bytearray(b"two")), ("ann", "n" * 300, bytearray(b"long"))]
+    latest = spark.createDataFrame(rows, "recipient string, safe_name string, content binary")
+    runs = [{tuple(r) for r in export_files(latest, str(tmp_path / "out")).select("recipient", "safe_name", "n_bytes", "error").collect()} for _ in range(2)]
+    assert runs[0] == runs[1] == {("ann", "a.txt", 3, None), ("ann", "empty", 0, None), ("b/ö", "a.txt", 3, None), ("ann", "n" * 300, 4, "name_too_long")}
+    files = {str(p.relative_to(tmp_path / "out/files")): p.read_bytes() for p in (tmp_path / "out/files").rglob("*") if p.is_file()}
+    assert {k: v for k, v in files.items() if not k.endswith(".crc")} == {
+        "recipient=ann/a.txt": b"one", "recipient=ann/empty": b"", "recipient=b%2F%C3%B6/a.txt": b"two"}
+    assert not list((tmp_path / "out/unfinished").iterdir())

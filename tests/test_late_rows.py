@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from frames_builder import frames_df, script_rows
+from frames_builder import frames_df, random_log, script_rows
 from relayflow.plans import relay, upserts
 
 # A made-up log of two hours: b is away when ann first writes, and a's close comes late.
@@ -39,3 +39,26 @@ def test_replayed_deliveries_take_late_rows(spark, tmp_path):
     upserts.relay_log_incremental(spark, early, out)
     after = sorted(map(tuple, upserts.relay_log_incremental(spark, whole, out).select(columns).collect()))
     assert after and after == sorted(map(tuple, relay.delivery_log(spark, whole).select(columns).collect()))
+
+
+def test_late_rows_replay_only_what_follows_them(spark, tmp_path, monkeypatch):
+    replayed = []
+
+    class Counted(upserts.RelayReplay):
+        def __init__(self, frames, **options):
+            replayed.append(frames.count())
+            super().__init__(frames, **options)
+
+    monkeypatch.setattr(upserts, "RelayReplay", Counted)
+    rows = [(r, s, ts + dt.timedelta(days=s // 60), *rest) for r, s, ts, *rest in random_log(31, steps=170)]
+    late = {("r1", 150), ("r1", 151), ("r2", 165)}
+    early = written(spark, tmp_path, "early", [r for r in rows if r[:2] not in late] + rows[:9])
+    whole = written(spark, tmp_path, "all", rows + rows[:9])
+    out = str(tmp_path / "out")
+    columns = ["relay", "seq", "deliver_seq", "conn_id", "via", "id"]
+    for folder in (early, whole):
+        found = sorted(map(tuple, upserts.relay_log_incremental(spark, folder, out).select(columns).collect()))
+        assert found == sorted(map(tuple, relay.delivery_log(spark, folder).select(columns).collect()))
+    assert len(replayed) == 4 and replayed[:2] == [118, 120] and replayed[3] < 50
+    sessions = upserts.VersionedTable(spark, f"{out}/sessions").read()
+    assert sorted(map(str, sessions.collect())) == sorted(map(str, upserts._session_rows(frames_df(spark, rows)).collect()))

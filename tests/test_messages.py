@@ -6,7 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from frames_builder import BASE, frames_df, script_rows
+from frames_builder import BASE, NAMES, frames_df, random_log, script_rows
 from pyspark.sql import functions as F
 from relay_model import replay_model
 
@@ -15,33 +15,6 @@ from relayflow.operators import messages
 from relayflow.operators.replay import RelayReplay, RelayState
 from relayflow.plans import messages as jobs
 
-NAMES = ["ann", "bob", "cy", "dee", ""]
-
-
-def random_log(seed, relays=("r1", "r2"), steps=120):
-    """A made-up log: connections open, announce themselves again and again, send and close."""
-    rng = random.Random(seed)
-    rows = []
-    for relay in relays:
-        script, conns, held = [], [], {}
-        for i in range(steps):
-            move = rng.random()
-            if not conns or move < 0.15:
-                conns.append(f"{relay}c{i}")
-                script.append("+" + conns[-1])
-            elif move < 0.25:
-                script.append("-" + conns.pop(rng.randrange(len(conns))))
-            else:
-                conn = rng.choice(conns)
-                if move < 0.6:
-                    held[conn] = held[conn] if conn in held and rng.random() < 0.7 else rng.choice(NAMES)
-                    script.append(f"{conn}={held[conn]}")
-                else:
-                    script.append(f"{conn}:{rng.choice(NAMES[:4])}>{rng.choice([*NAMES[:4], 'none', repr('')])}")
-        rows += script_rows(script, relay)
-    return rows
-
-
 def parsed(rows):
     out = []
     for relay, seq, ts, conn, kind, raw in rows:
