@@ -170,8 +170,12 @@ def filesystem(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri("file://" + folder[5:] if folder.startswith("file:/") and "://" not in folder else folder)
 
 
+@functools.lru_cache(maxsize=1)
 def encode_with_end(path: str, end_id: int):
-    """A function from texts to packed ids, encoded by the tokenizers library, with ``end_id`` after each."""
+    """A function from texts to packed ids, encoded by the tokenizers library, with ``end_id`` after each.
+
+    A worker keeps it and the ids of ``CACHED_CHUNKS`` words at most from task to task.
+    """
     tokenizer = library_tokenizer(path)
 
     def encode_words(words: list[str]) -> list[bytes]:
