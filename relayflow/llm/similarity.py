@@ -272,12 +272,15 @@ def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id
     unknown = F.lit(None).cast("long")
     pairs = _plausible(met.filter("crowd = 0"), slim, threshold).unionByName(
         _plausible_in_crowds(crowds.withColumn("family", unknown), threshold)).distinct().checkpoint()
-    links = _verified(pairs, rows, nodes, words, threshold)
-    # Most near copies are linked by now; what is left are pairs between the groups found.
+    # Each set is first compared with one other only; most near copies are linked by then.
+    tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
+    links = _verified(tried, rows, nodes, words, threshold)
+    # What is left are pairs between the groups found.
     labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     families = labels.select(F.col("name").alias("node"), F.col("component").alias("family"))
     known = crowds.join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
-    others = _plausible_in_crowds(known, threshold).distinct().join(pairs, ["a", "b"], "left_anti").checkpoint()
+    others = _plausible_in_crowds(known, threshold).unionByName(_apart(pairs, families)).distinct().join(
+        tried, ["a", "b"], "left_anti").checkpoint()
     if not others.isEmpty():
         more = _verified(others, rows, nodes, words, threshold)
         labels = component_labels(labels.toDF("src", "dst").unionByName(more.toDF("src", "dst")))
@@ -291,6 +294,13 @@ def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id
         marks.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
+def _apart(pairs: DataFrame, families: DataFrame) -> DataFrame:
+    """Pairs of sets that are not in one family; a set without a family is one by itself."""
+    for side in ("a", "b"):
+        pairs = pairs.join(families.select(F.col("node").alias(side), F.col("family").alias(f"family_{side}")), side, "left")
+    return pairs.where(F.coalesce("family_a", "a") != F.coalesce("family_b", "b")).select("a", "b")
+
+
 def _plausible(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Pairs whose sketches allow similarity."""
 
