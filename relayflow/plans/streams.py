@@ -19,27 +19,72 @@ from relayflow.streaming.dedup import first_copies_within_horizon
 from relayflow.streaming.sources import read_stream, run_available
 
 
+DELIVERED = ["live", "backlog", "evicted"]
+
+
 def _relay_streams(spark: SparkSession, data_dir: str, out: str, capacity: int = 100) -> str:
-    frames = read_stream(spark, data_dir, "frames")
-    parsed = parse_frames(frames).dropDuplicates(["relay", "seq"])
-    events = sr.binding_events(parsed)
-    run_available(events.writeStream.format("parquet").option("path", f"{out}/events"), f"{out}/_checkpoints/bindings")
+    """Run the replay's queries over all new frames; each appends to its own table under ``out``."""
+    _binding_stream(spark, data_dir, out)
     ev_stream = spark.readStream.schema(sr.EVENT_SCHEMA).parquet(f"{out}/events")
-    deliveries = sr.mailbox(ev_stream, capacity)
+    routed = sr.mailbox(ev_stream, capacity)
+    run_available(routed.writeStream.format("parquet").option("path", f"{out}/routed"), f"{out}/_checkpoints/mailbox")
+    answers = spark.readStream.schema(sr.MAILBOX_SCHEMA).parquet(f"{out}/routed")
     run_available(
-        deliveries.writeStream.format("parquet").option("path", f"{out}/deliveries"), f"{out}/_checkpoints/mailbox"
+        sr.unnamed(answers, capacity).writeStream.format("parquet").option("path", f"{out}/unnamed"),
+        f"{out}/_checkpoints/unnamed",
     )
     return out
 
 
+def _binding_stream(spark: SparkSession, data_dir: str, out: str) -> None:
+    frames = read_stream(spark, data_dir, "frames")
+    events = sr.binding_events(parse_frames(frames).dropDuplicates(["relay", "seq"]))
+    run_available(events.writeStream.format("parquet").option("path", f"{out}/events"), f"{out}/_checkpoints/bindings")
+
+
+def _keep_current(changes: DataFrame, out: str, name: str, merge) -> DataFrame:
+    """Merge each micro-batch of ``changes`` into the current-state table ``name`` and return it.
+
+    ``merge(current, batch)`` gives the new table; ``current`` is None at first.
+    The table holds what is true now, so reading it never scans past events.
+    """
+    table = VersionedTable(changes.sparkSession, f"{out}/{name}")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if f"batch-{batch_id}" not in table.applied():
+            table.write(merge(table.read(), batch), {f"batch-{batch_id}"})
+
+    run_available(changes.writeStream.foreachBatch(write_batch), f"{out}/_checkpoints/{name}")
+    return table.read()
+
+
+def _current_names(spark: SparkSession, out: str) -> DataFrame:
+    """The name that each open connection holds: relay, conn_id, name, lo."""
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        changed = sr.current_names(batch)
+        rows = changed
+        if current is not None:
+            rows = current.join(changed.select("relay", "conn_id"), ["relay", "conn_id"], "left_anti").unionByName(changed)
+        return rows.where("is_open")
+
+    events = spark.readStream.schema(sr.EVENT_SCHEMA).parquet(f"{out}/events")
+    return _keep_current(events, out, "current_names", merge).drop("is_open")
+
+
 def stream_bindings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _relay_streams(spark, data_dir, out_dir or new_output_dir(spark, "relay-stream"))
-    return sr.intervals_from_events(spark.read.schema(sr.EVENT_SCHEMA).parquet(f"{out}/events"))
+    """Name intervals: those that have ended, and from the current names those still open (``hi`` NULL)."""
+    out = out_dir or new_output_dir(spark, "relay-stream")
+    _binding_stream(spark, data_dir, out)
+    ended = spark.read.schema(sr.EVENT_SCHEMA).parquet(f"{out}/events").where(F.col("kind") == "interval")
+    still_open = _current_names(spark, out).withColumn("hi", F.lit(None).cast("long"))
+    columns = ["relay", "conn_id", "name", "lo", "hi"]
+    return ended.select(*columns).unionByName(still_open.select(*columns))
 
 
 def stream_mailbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = _relay_streams(spark, data_dir, out_dir or new_output_dir(spark, "relay-stream"))
-    return spark.read.schema(sr.DELIVERY_SCHEMA).parquet(f"{out}/deliveries")
+    named, rest = (spark.read.schema(sr.MAILBOX_SCHEMA).parquet(f"{out}/{t}") for t in ("routed", "unnamed"))
+    return named.unionByName(rest).where(F.col("via").isin(DELIVERED)).drop("n_waiting")
 
 
 def relay_log_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,37 +92,37 @@ def relay_log_stream(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def stream_pending_by_recipient(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many messages wait for each recipient now, and the oldest, from what its mailbox last told."""
     out = _relay_streams(spark, data_dir, out_dir or new_output_dir(spark, "relay-stream"))
-    events = spark.read.schema(sr.EVENT_SCHEMA).parquet(f"{out}/events")
-    done = spark.read.schema(sr.DELIVERY_SCHEMA).parquet(f"{out}/deliveries").select("relay", "seq").distinct()
-    parcels = events.where(F.col("kind") == "parcel").select("relay", "seq", F.col("name").alias("recipient"))
-    pending = parcels.join(done, ["relay", "seq"], "left_anti")
-    return pending.groupBy("relay", "recipient").agg(
-        F.count(F.lit(1)).alias("n_pending"), F.min("seq").alias("oldest_seq")
-    )
+    named, rest = (spark.readStream.schema(sr.MAILBOX_SCHEMA).parquet(f"{out}/{t}") for t in ("routed", "unnamed"))
+    told = named.unionByName(rest).where(F.col("via") == "waiting").select(
+        "relay", "recipient", F.col("deliver_seq").alias("told_at"), F.col("n_waiting").alias("n_pending"), F.col("seq").alias("oldest_seq"))
+
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        rows = batch if current is None else current.unionByName(batch)
+        last = rows.groupBy("relay", "recipient").agg(F.max(F.struct("told_at", "n_pending", "oldest_seq")).alias("k"))
+        return last.select("relay", "recipient", "k.*").where("n_pending > 0")
+
+    return _keep_current(told, out, "pending", merge).drop("told_at")
 
 
 def stream_presence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Names currently held by open connections, per relay, from the frame stream.
 
-    Current names come from the streamed name intervals still open; each
-    connection's last-seen time from per-batch maxima written by a second
-    stateless query over the same stream.
+    Two tables are kept current: the name of each open connection, and when each
+    connection without a close row was last seen.
     """
-    out = _relay_streams(spark, data_dir, out_dir or new_output_dir(spark, "relay-stream"))
-    intervals = sr.intervals_from_events(spark.read.schema(sr.EVENT_SCHEMA).parquet(f"{out}/events"))
-    current = intervals.where(F.col("hi").isNull())
-    frames = read_stream(spark, data_dir, "frames").select("relay", "conn_id", "ts")
+    out = out_dir or new_output_dir(spark, "relay-stream")
+    _binding_stream(spark, data_dir, out)
+    frames = read_stream(spark, data_dir, "frames").select("relay", "conn_id", "ts", (F.col("kind") == "close").alias("closed"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("relay", "conn_id").agg(F.max("ts").alias("_last")).write.mode("overwrite").parquet(
-            f"{out}/last_seen/batch={batch_id}"
-        )
-
-    run_available(frames.writeStream.foreachBatch(write_batch), f"{out}/_checkpoints/last_seen")
-    seen = spark.read.parquet(f"{out}/last_seen").groupBy("relay", "conn_id").agg(F.max("_last").alias("_last"))
-    return current.join(seen, ["relay", "conn_id"]).groupBy("relay", "name").agg(
-        F.count(F.lit(1)).alias("n_conns"), F.min("lo").alias("since_seq"), F.max("_last").alias("last_seen_ts")
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        rows = batch if current is None else current.unionByName(batch)
+        return rows.groupBy("relay", "conn_id").agg(F.max("ts").alias("ts"), F.max("closed").alias("closed")).where("not closed")
+
+    seen = _keep_current(frames, out, "last_seen", merge)
+    return _current_names(spark, out).join(seen, ["relay", "conn_id"]).groupBy("relay", "name").agg(
+        F.count(F.lit(1)).alias("n_conns"), F.min("lo").alias("since_seq"), F.max("ts").alias("last_seen_ts")
     )
 
 

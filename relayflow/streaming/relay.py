@@ -1,4 +1,4 @@
-"""The relay replay as two stateful streaming queries.
+"""The relay replay as stateful streaming queries.
 
 Query 1 (``bindings``) keeps each connection's current name, keyed by
 ``(relay, conn_id)``.  For every frame it emits mailbox events keyed by name:
@@ -7,8 +7,14 @@ new one (phase 2, with a drain when it came from an announce), plus the name
 intervals as they close.  Query 2 (``mailbox``) keeps, per ``(relay, name)``,
 the connections holding the name and up to ``capacity`` waiting messages, and
 applies events in ``(seq, phase)`` order: route live or queue and evict, then
-unbind, then bind and drain.  Spark accepts one ``applyInPandasWithState`` per
-query, hence two queries joined by a Parquet table.
+unbind, then bind and drain.  A keep-alive that repeats a connection's name
+changes no mailbox and sends no event to one.
+
+Every connection holds the empty name from its opening until it is named, so
+that name's connections are dealt to ``PARTS`` groups.  Each group answers a
+message to the empty name for its own connections, and query 3 (``unnamed``)
+keeps the messages that no group could deliver.  Spark accepts one
+``applyInPandasWithState`` per query, hence queries joined by Parquet tables.
 
 Each relay's frames must arrive in ``seq`` order across micro-batches; within
 a micro-batch every group's rows are sorted by ``seq``.
@@ -30,7 +36,14 @@ EVENT_SCHEMA = (
 BINDING_STATE = "name string, lo long"
 
 DELIVERY_SCHEMA = "relay string, seq long, deliver_seq long, conn_id string, via string, recipient string, id string"
+#: A row of ``via = 'waiting'`` tells how many messages a mailbox holds after the
+#: event ``deliver_seq``, ``seq`` being the oldest.
+MAILBOX_SCHEMA = DELIVERY_SCHEMA + ", n_waiting long"
 MAILBOX_STATE = "holders string, queue string"
+#: Groups that share the connections holding the empty name.
+PARTS = 32
+#: What those groups tell query 3, in the order in which it applies events of one ``seq``.
+ANSWERS = ("held", "asked", "announced")
 
 
 def _binding_events(key, pdfs, state):
@@ -55,12 +68,16 @@ def _binding_events(key, pdfs, state):
             if r.is_parcel:
                 rows.append((relay, conn, "parcel", r.recipient, s, 0, None, None, r.id, False))
             if r.is_announce:
+                # Who holds a name other than '' has announced it, so nothing waits for it.
+                repeated = lo is not None and name == r.sender != ""
                 if lo is not None:
                     rows.append((relay, conn, "interval", name, s, 1, lo, s, None, False))
-                    rows.append((relay, conn, "unbind", name, s, 1, None, None, None, False))
+                    if not repeated:
+                        rows.append((relay, conn, "unbind", name, s, 1, None, None, None, False))
                 name, lo = r.sender, s
                 rows.append((relay, conn, "interval_open", name, s, 2, s, None, None, False))
-                rows.append((relay, conn, "bind", name, s, 2, None, None, None, True))
+                if not repeated:
+                    rows.append((relay, conn, "bind", name, s, 2, None, None, None, True))
     if closed:
         state.remove()
     elif lo is not None:
@@ -85,57 +102,120 @@ def binding_events(parsed_frames: DataFrame) -> DataFrame:
     )
 
 
-def _mailbox(capacity: int):
+class _Mailbox:
+    """The messages waiting for one name of a relay, and the rows that events on them give."""
+
+    def __init__(self, relay: str, name: str | None, queue: str, capacity: int):
+        self.relay, self.name, self.capacity = relay, name, capacity
+        self.queue = [tuple(x) for x in json.loads(queue)]
+        self.rows: list[tuple] = []
+        self.changed_at: int | None = None
+
+    def tell(self, via: str, seq: int, at: int, conn: str | None, msg_id: str | None) -> None:
+        self.rows.append((self.relay, seq, at, conn, via, self.name, msg_id, None))
+
+    def put(self, seq: int, msg_id: str | None) -> None:
+        self.queue.append((seq, msg_id))
+        self.changed_at = seq
+        while len(self.queue) > self.capacity:
+            old, old_id = self.queue.pop(0)
+            self.tell("evicted", old, seq, None, old_id)
+
+    def drain(self, seq: int, conn: str) -> None:
+        for old, old_id in self.queue:
+            self.tell("backlog", old, seq, conn, old_id)
+            self.changed_at = seq
+        self.queue = []
+
+    def frame(self) -> pd.DataFrame:
+        if self.changed_at is not None:
+            oldest = self.queue[0][0] if self.queue else None
+            self.rows.append((self.relay, oldest, self.changed_at, None, "waiting", self.name, None, len(self.queue)))
+        columns = ["relay", "seq", "deliver_seq", "conn_id", "via", "recipient", "id", "n_waiting"]
+        frame = pd.DataFrame(self.rows, columns=columns, dtype=object)
+        for c in ("seq", "deliver_seq", "n_waiting"):
+            frame[c] = pd.array(list(frame[c]), dtype="Int64")
+        return frame
+
+
+def _in_order(pdfs, *by: str):
+    return pd.concat(list(pdfs), ignore_index=True).sort_values(list(by), kind="mergesort").itertuples(index=False)
+
+
+def _route(capacity: int):
     def apply(key, pdfs, state):
-        relay, name = key
-        if state.exists:
-            holders = set(json.loads(state.get[0]))
-            queue = [tuple(x) for x in json.loads(state.get[1])]
-        else:
-            holders, queue = set(), []
-        ev = pd.concat(list(pdfs), ignore_index=True).sort_values(["seq", "phase"], kind="mergesort")
-        out = []
-        for r in ev.itertuples(index=False):
+        relay, name, part = key
+        holders, queue = state.get if state.exists else ("[]", "[]")
+        holders, box = set(json.loads(holders)), _Mailbox(relay, name, queue, capacity)
+        for r in _in_order(pdfs, "seq", "phase"):
             s = int(r.seq)
             if r.kind == "parcel":
-                if name is not None and holders:
-                    for c in sorted(holders):
-                        out.append((relay, s, s, c, "live", name, r.id))
-                else:
-                    queue.append((s, r.id))
-                    while len(queue) > capacity:
-                        old, old_id = queue.pop(0)
-                        out.append((relay, old, s, None, "evicted", name, old_id))
+                for c in sorted(holders) if name is not None else ():
+                    box.tell("live", s, s, c, r.id)
+                if name == "":
+                    if holders:
+                        box.tell("held", s, s, None, None)
+                    if part == 0:
+                        box.tell("asked", s, s, None, r.id)
+                elif name is None or not holders:
+                    box.put(s, r.id)
             elif r.kind == "unbind":
                 holders.discard(r.conn_id)
-            elif r.kind == "bind":
+            else:
                 holders.add(r.conn_id)
-                if r.drain and queue:
-                    for old, old_id in queue:
-                        out.append((relay, old, s, r.conn_id, "backlog", name, old_id))
-                    queue = []
-        state.update((json.dumps(sorted(holders)), json.dumps(queue)))
-        frame = pd.DataFrame(out, columns=["relay", "seq", "deliver_seq", "conn_id", "via", "recipient", "id"], dtype=object)
-        for c in ("seq", "deliver_seq"):
-            frame[c] = pd.array(list(frame[c]), dtype="Int64")
-        yield frame
+                if r.drain and name == "":
+                    box.tell("announced", s, s, r.conn_id, None)
+                elif r.drain:
+                    box.drain(s, r.conn_id)
+        state.update((json.dumps(sorted(holders)), json.dumps(box.queue)))
+        yield box.frame()
 
     return apply
 
 
 def mailbox(events: DataFrame, capacity: int = 100) -> DataFrame:
-    """Query 2 body: mailbox events -> deliveries and evictions, per (relay, name)."""
+    """Query 2 body: mailbox events -> deliveries, evictions and, for the empty name, ``ANSWERS``."""
+    unnamed, every = F.col("name") == "", F.sequence(F.lit(0), F.lit(PARTS - 1))
+    parts = (
+        F.when(unnamed & (F.col("kind") == "parcel"), every)
+        .when(unnamed, F.array(F.pmod(F.hash("conn_id"), F.lit(PARTS)))).otherwise(F.array(F.lit(0))))
     rows = events.where(F.col("kind").isin("parcel", "bind", "unbind")).select(
-        "relay", "conn_id", "kind", "name", "seq", "phase", "id", "drain"
+        "relay", "conn_id", "kind", "name", "seq", "phase", "id", "drain", F.explode(parts).alias("part")
+    )
+    return rows.groupBy("relay", "name", "part").applyInPandasWithState(
+        _route(capacity), MAILBOX_SCHEMA, MAILBOX_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    return rows.groupBy("relay", "name").applyInPandasWithState(
-        _mailbox(capacity), DELIVERY_SCHEMA, MAILBOX_STATE, "append", GroupStateTimeout.NoTimeout
+
+
+def _keep_unnamed(capacity: int):
+    def apply(key, pdfs, state):
+        box = _Mailbox(key[0], "", state.get[0] if state.exists else "[]", capacity)
+        held = None
+        for r in _in_order(pdfs, "seq", "step"):
+            s = int(r.seq)
+            if r.via == "held":
+                held = s
+            elif r.via == "announced":
+                box.drain(s, r.conn_id)
+            elif held != s:
+                box.put(s, r.id)
+        state.update((json.dumps(box.queue),))
+        yield box.frame()
+
+    return apply
+
+
+def unnamed(routed: DataFrame, capacity: int = 100) -> DataFrame:
+    """Query 3 body: query 2's answers for the empty name -> its backlog's deliveries and evictions."""
+    step = F.array_position(F.array(*map(F.lit, ANSWERS)), F.col("via")).alias("step")
+    rows = routed.where(F.col("via").isin(*ANSWERS)).select("relay", "seq", "conn_id", "via", "id", step)
+    return rows.groupBy("relay").applyInPandasWithState(
+        _keep_unnamed(capacity), MAILBOX_SCHEMA, "queue string", "append", GroupStateTimeout.NoTimeout
     )
 
 
-def intervals_from_events(events: DataFrame) -> DataFrame:
-    """Name intervals from query 1's output: closed ones, plus open ones never closed."""
-    closed = events.where(F.col("kind") == "interval").select("relay", "conn_id", "name", "lo", "hi")
-    opened = events.where(F.col("kind") == "interval_open").select("relay", "conn_id", "name", "lo")
-    still_open = opened.join(closed.select("relay", "conn_id", "lo"), ["relay", "conn_id", "lo"], "left_anti")
-    return closed.unionByName(still_open.withColumn("hi", F.lit(None).cast("long")))
+def current_names(events: DataFrame) -> DataFrame:
+    """The last interval that ``events`` tell of each connection; ``is_open`` if it has not ended."""
+    last = events.where(F.col("kind").isin("interval", "interval_open")).groupBy("relay", "conn_id").agg(
+        F.max(F.struct("seq", "phase", "name", "lo", (F.col("kind") == "interval_open").alias("is_open"))).alias("k"))
+    return last.select("relay", "conn_id", "k.name", "k.lo", "k.is_open")

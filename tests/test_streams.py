@@ -17,6 +17,29 @@ def test_streaming_replay_equals_batch_recipient_scope(spark, sf001, tmp_path):
     assert again == len(stream)
 
 
+def test_current_state_over_several_batches(spark, tmp_path):
+    """Mailboxes, that of the empty name included, and the current tables while a log arrives in three files."""
+    from collections import Counter
+
+    from frames_builder import frames_df, random_log
+
+    rows = sorted(random_log(5), key=lambda r: r[1])
+    log, out = str(tmp_path / "log"), str(tmp_path / "out")
+    for known, until in ((0, 70), (70, 150), (150, len(rows))):
+        frames_df(spark, rows[known:until]).coalesce(1).write.mode("append").parquet(f"{log}/frames.parquet")
+        replay = RelayReplay(frames_df(spark, rows[:until]), scope="recipient", capacity=100)
+        got = [(r.relay, r.seq, r.deliver_seq, r.conn_id, r.via) for r in streams.stream_mailbox(spark, log, out).collect()]
+        assert sorted(got) == sorted((r.relay, r.seq, r.deliver_seq, r.conn_id, r.via) for r in replay.deliveries_keys.collect())
+        waiting = Counter((r.relay, r.recipient) for r in replay.fates.where("fate = 'pending'").collect())
+        assert {(r.relay, r.recipient): r.n_pending for r in streams.stream_pending_by_recipient(spark, log, out).collect()} == waiting
+        intervals = [tuple(r) for r in replay.intervals.select("relay", "conn_id", "name", "lo", "hi").collect()]
+        assert sorted(map(str, streams.stream_bindings(spark, log, out).collect())) == sorted(
+            f"Row(relay={r!r}, conn_id={c!r}, name={n!r}, lo={lo}, hi={hi})" for r, c, n, lo, hi in intervals)
+        present = Counter((r, n) for r, _, n, _, hi in intervals if hi is None)
+        assert {(r.relay, r.name): r.n_conns for r in streams.stream_presence(spark, log, out).collect()} == present
+    assert {g[4] for g in got} == {"live", "backlog"}
+
+
 def test_stream_dedup_emits_each_pair_once_across_restarts(spark, sf001, tmp_path):
     out = str(tmp_path / "dedup")
     first = streams.stream_dedup(spark, sf001, out).collect()
