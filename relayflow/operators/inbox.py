@@ -19,8 +19,6 @@ from relayflow.functions.codec import decode_base64_strict
 from relayflow.functions.envelope import with_envelope
 from relayflow.functions.text import count_casefolded, normalize_url, safe_name
 
-KEPT_FIELDS = ["recv_seq", "url", "recv_ts", "sender", "string", "file", "filename"]
-
 
 def distinct_inbound(inbound: DataFrame) -> DataFrame:
     """One row per ``(recipient, recv_seq)``; stored copies are exact."""
@@ -50,19 +48,38 @@ def parsed_inbound(inbound: DataFrame) -> DataFrame:
     )
 
 
-def inbox(inbound: DataFrame) -> DataFrame:
-    """Each recipient's first copy of every message id, with its fields.
+def invalid_rows(inbound: DataFrame) -> DataFrame:
+    """Rows without a valid envelope, once each: recipient, recv_seq, url, raw and the reason as ``error``."""
+    rows = with_envelope(inbound, "raw", prefix="env_")
+    invalid = F.struct("error", "url", F.when(F.col("error").isNotNull(), F.col("raw")).alias("raw"))
+    # Only invalid texts are moved; filtered any earlier, each text would be parsed once more.
+    return rows.groupBy("recipient", "recv_seq").agg(F.max(invalid).alias("k")).where("k.error is not null").select(
+        "recipient", "recv_seq", "k.url", "k.raw", "k.error")
+
+
+TEXT_FIELDS = ("sender", "string")
+FILE_FIELDS = ("sender", "file", "filename")
+
 
-    Columns: recipient, id, recv_seq, url, recv_ts, sender, string, file,
-    filename, has_text, has_file.
+def inbox(inbound: DataFrame, fields: tuple[str, ...] = ("sender", "string", "file", "filename")) -> DataFrame:
+    """Each recipient's first copy of every message id, with the wanted ``fields`` of its envelope.
+
+    Only these fields are moved, and once: a query on texts never carries files.
+    Rows stored twice need no step of their own, as the first copy is one row
+    either way.  Among different rows of one sequence, a hash of the text decides.
+
+    Columns: recipient, id, recv_seq, url, recv_ts, has_text, has_file and ``fields``.
     """
-    rows = parsed_inbound(inbound).where(F.col("error").isNull() & F.col("id").isNotNull())
-    kept = rows.groupBy("recipient", "id").agg(F.min(F.struct(*KEPT_FIELDS)).alias("k"))
-    return kept.select(
-        "recipient", "id", *[F.col(f"k.{c}").alias(c) for c in KEPT_FIELDS],
-        F.col("k.string").isNotNull().alias("has_text"),
-        (F.col("k.file").isNotNull() & F.col("k.filename").isNotNull()).alias("has_file"),
-    )
+    rows = with_envelope(inbound, "raw", prefix="env_")
+    kept = {
+        "url": F.col("url"), "recv_ts": F.col("recv_ts"), "has_text": F.col("env_string").isNotNull(),
+        "has_file": F.col("env_file").isNotNull() & F.col("env_filename").isNotNull(),
+        **{k: F.col(f"env_{k}") for k in fields},
+    }
+    copy = F.struct("recv_seq", F.xxhash64("raw").alias("tie"), "env_id", *[c.alias(k) for k, c in kept.items()])
+    first = rows.groupBy("recipient", F.col("env_id").alias("id")).agg(F.min(copy).alias("k"))
+    # Invalid rows have no id.  Dropped any earlier, each text would be parsed once more for the filter.
+    return first.where("k.env_id is not null").select("recipient", "id", "k.recv_seq", *[F.col(f"k.{k}") for k in kept])
 
 
 INBOX_COLUMNS = ["recipient", "id", "recv_seq", "url", "recv_ts", "sender", "has_text", "has_file"]
@@ -117,7 +134,7 @@ def dedup_messages(merged: DataFrame) -> DataFrame:
         F.min(F.struct("recv_seq", "recv_ts", "relay")).alias("k"),
         F.count(F.lit(1)).alias("n_copies"),
         F.countDistinct("relay").alias("n_relays"),
-        (F.min("raw") == F.max("raw")).alias("same_text"),
+        (F.min(F.sha2("raw", 256)) == F.max(F.sha2("raw", 256))).alias("same_text"),
     )
     return agg.select(
         "recipient", "id", F.col("k.recv_seq").alias("first_seq"), F.col("k.recv_ts").alias("first_ts"),

@@ -99,3 +99,25 @@ def test_files_can_be_written_again(spark, tmp_path):
     assert {k: v for k, v in files.items() if not k.endswith(".crc")} == {
         "recipient=ann/a.txt": b"one", "recipient=ann/empty": b"", "recipient=b%2F%C3%B6/a.txt": b"two"}
     assert not list((tmp_path / "out/unfinished").iterdir())
+
+
+def test_first_copies_of_odd_rows(spark):
+    """Made-up rows: stored twice, without a recipient, invalid, and later copies with other content."""
+    import datetime as dt
+
+    from relayflow import schemas
+    from relayflow.operators import inbox as ib
+
+    at = dt.datetime(2026, 9, 7)
+    raws = [
+        ("ann", 3, '{"id": "a", "string": "late"}'), ("ann", 1, '{"id": "a", "string": "first", "file": "eA==", "filename": "f"}'),
+        ("ann", 1, '{"id": "a", "string": "first", "file": "eA==", "filename": "f"}'), (None, 5, '{"id": "a", "string": "nobody"}'),
+        ("ann", 7, '{"id": "b", "string"'), ("ann", 7, '{"id": "b", "string"'), ("ann", 8, "{}"), ("bob", 9, None), ("bob", 2, '{"id": ""}'),
+    ]
+    values = {"url": "u", "recv_ts": at}
+    rows = [tuple({"recipient": r, "recv_seq": n, "raw": raw, **values}[c] for c in schemas.TABLES["inbound"].fieldNames()) for r, n, raw in raws]
+    inbound = spark.createDataFrame(rows, schemas.TABLES["inbound"])
+    texts = {(r.recipient, r.id, r.recv_seq, r.string, r.has_file) for r in ib.inbox(inbound, ib.TEXT_FIELDS).collect()}
+    assert texts == {("ann", "a", 1, "first", True), (None, "a", 5, "nobody", False), ("bob", "", 2, None, False)}
+    assert sorted((r.recipient, r.recv_seq, r.error) for r in ib.invalid_rows(inbound).collect()) == [("ann", 7, "not_json"), ("bob", 9, "empty")]
+    assert ib.inbox(inbound.limit(0)).count() == 0
