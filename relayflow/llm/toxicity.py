@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 #: Longest character sequence counted, its predicted character included.
 ORDER = 6
-#: Labelled documents and different words the models learn from at most: a model
-#: must fit in every task's memory, and more texts no longer change it much.
+#: Labelled documents the models learn from at most: a model must fit in every
+#: task's memory, and more texts no longer change it much.  All their words count.
 MAX_LABELLED = 12_000
-MAX_WORDS = 150_000
 #: Taken off each count for what was never seen; texts that a context's shorter
 #: one counts for; and the log-ratio up to which a word tells nothing.
 DISCOUNT = 0.9
@@ -118,8 +117,28 @@ def _contexts(hashes: np.ndarray, word: np.ndarray) -> np.ndarray:
     return before
 
 
-def fit_counts(words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> ToxicityModel:
-    """Kneser-Ney models from how many toxic and ordinary texts have each word.
+SEQUENCES = "k int, gram long, context long, shorter long, words long, toxic long, texts long"
+
+
+def count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Character sequences of words (``word, toxic, texts``), by length less one (``k``), with what they begin
+    (``context``) and end with (``shorter``), and their numbers of words, toxic texts and all texts."""
+    for batch in batches:
+        hashes, word = _grams(batch["word"].tolist())
+        begins = np.r_[True, word[1:] != word[:-1]]
+        for k in range(1, ORDER):
+            keys, first, gram = np.unique(hashes[k], return_index=True, return_inverse=True)
+            frame = {
+                "k": np.full(len(keys), k, np.int32), "gram": keys.view(np.int64),
+                "context": np.where(begins[first], np.uint64(k), hashes[k - 1][first - 1]).view(np.int64),
+                "shorter": hashes[k - 1][first].view(np.int64), "words": np.bincount(gram, minlength=len(keys))}
+            for c in ("toxic", "texts"):
+                frame[c] = np.bincount(gram, batch[c].to_numpy()[word], len(keys)).astype(np.int64)
+            yield pd.DataFrame(frame)
+
+
+def fit_counts(sequences: pd.DataFrame) -> ToxicityModel:
+    """Kneser-Ney models from the summed rows of ``count_sequences``, one for each sequence.
 
     Pairs of characters get one probability from the pooled counts of both
     classes (in how many different words they occur); longer sequences have their
@@ -127,28 +146,27 @@ def fit_counts(words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> Tox
     """
     nothing = np.zeros(1, np.uint64), np.zeros(1)
     model = ToxicityModel([nothing], [nothing])
-    hashes, word = _grams(words)
-    begins = np.r_[True, word[1:] != word[:-1]]
     lower: tuple = ()
     for k in range(1, ORDER):
-        keys, first, gram = np.unique(hashes[k], return_index=True, return_inverse=True)
-        context = np.where(begins[first], np.uint64(k), hashes[k - 1][first - 1])
+        rows = sequences[sequences["k"] == k]
+        keys, context, shorter = (rows[c].to_numpy(np.int64).view(np.uint64) for c in ("gram", "context", "shorter"))
+        order = np.argsort(keys)
+        keys, context, shorter = keys[order], context[order], shorter[order]
+        words, toxic, texts = (rows[c].to_numpy(float)[order] for c in ("words", "toxic", "texts"))
         heads, head = np.unique(context, return_inverse=True)
         if k == 1:
-            kinds = np.bincount(gram, minlength=len(keys)).astype(float)
-            shared = kinds / np.bincount(head, kinds, len(heads))[head]
+            shared = words / np.bincount(head, words, len(heads))[head]
             model.grams.append((keys, np.zeros(len(keys))))
             model.contexts.append((heads, np.zeros(len(heads))))
             lower = keys, shared, shared
             continue
-        shorter = np.searchsorted(lower[0], hashes[k - 1][first])
+        below = np.searchsorted(lower[0], shorter)
         probs, weights = [], []
-        for c, texts in enumerate((toxic, ordinary)):
-            own = np.bincount(gram, texts[word].astype(float), len(keys))
+        for c, own in enumerate((toxic, texts - toxic)):
             cut = np.minimum(own, DISCOUNT)
             mass = np.bincount(head, own, len(heads)) + BACKOFF_TEXTS
             weights.append((np.bincount(head, cut, len(heads)) + BACKOFF_TEXTS) / mass)
-            probs.append((own - cut) / mass[head] + weights[c][head] * lower[1 + c][shorter])
+            probs.append((own - cut) / mass[head] + weights[c][head] * lower[1 + c][below])
         model.grams.append((keys, np.log(probs[0] / probs[1])))
         model.contexts.append((heads, np.log(weights[0] / weights[1])))
         lower = keys, *probs
@@ -202,7 +220,7 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", order: Co
     """Fit the models on at most ``MAX_LABELLED`` rows of ``labelled`` (text, 0/1 label).
 
     ``order`` picks the rows (default: by a hash of the text).  Two thirds give the
-    counts, of at most ``MAX_WORDS`` words, and the rest the logistic curve.  Rows
+    counts, summed in Spark over all their words, and the rest the logistic curve.  Rows
     without a label are ignored; without texts of both classes every score is the
     share of toxic ones.
     """
@@ -216,17 +234,16 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", order: Co
     def distinct_words(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(set(words_of(t))))
 
-    counts = (
-        picked.filter("part > 0").select("toxic", F.explode(distinct_words("text")).alias("word"))
-        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
-        .orderBy(F.desc("texts"), "word").limit(MAX_WORDS).toPandas()
-    )
-    n_toxic = int(counts["toxic"].sum())
-    if not n_toxic or n_toxic == int(counts["texts"].sum()):
+    words = picked.filter("part > 0").select("toxic", F.explode(distinct_words("text")).alias("word")).groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
+    sequences = words.mapInPandas(count_sequences, SEQUENCES).groupBy("k", "gram").agg(
+        *[F.min(c).alias(c) for c in ("context", "shorter")], *[F.sum(c).alias(c) for c in ("words", "toxic", "texts")]).toArrow().to_pandas()
+    n_toxic = int(sequences["toxic"].sum())
+    if not n_toxic or n_toxic == int(sequences["texts"].sum()):
         share = picked.agg(F.avg("toxic")).first()[0] or 0.0
         return ToxicityModel(slope=0.0, offset=float(np.log((share + 1e-6) / (1 - share + 1e-6))))
-    toxic_texts = counts["toxic"].to_numpy()
-    model = fit_counts(counts["word"].tolist(), toxic_texts, counts["texts"].to_numpy() - toxic_texts)
+    model = fit_counts(sequences)
+    del sequences
     held = picked.filter("part = 0").select(text_ratio(model)("text").alias("ratio"), "toxic").toPandas()
     model.slope, model.offset = fit_curve(held["ratio"].to_numpy(), held["toxic"].to_numpy())
     return model
