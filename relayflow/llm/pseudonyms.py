@@ -1,10 +1,13 @@
 """Replace personal numbers, dates and addresses by pseudonyms of the same format.
 
 Each value found is permuted within its own format by a keyed Feistel network:
-letters stay letters, digits digits, separators where they are, card numbers keep a
-valid check digit, dates stay dates.  The permutation is one to one, so equal values
+letters stay letters, digits digits, separators where they are, card and account numbers
+keep valid check digits, dates stay dates.  The permutation is one to one, so equal values
 get equal pseudonyms in all documents and different ones never meet.  Only column
 functions are used.
+
+Dates have the year or the day first.  Dates that only fit the month first stay: no
+permutation would keep them apart from those with the day first.
 """
 
 from __future__ import annotations
@@ -19,12 +22,16 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
     "date": r"(?<![\d./-])(?:19|20)\d\d([-/.])(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])(?![\d/-])",
+    "day first": r"(?<![\d./-])(?:0[1-9]|[12]\d|3[01])([-/.])(?:0[1-9]|1[0-2])\1(?:19|20)\d\d(?![\d/-])",
+    "account": r"(?<![\w-])[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?=[A-Z]*\d)[A-Z\d]{4}){1,6}(?: (?=[A-Z]*\d)[A-Z\d]{1,3})?)(?![\w-])",
     "address": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?![\w-])",
+    "foreign phone": r"(?<![\w+])\+(?=(?:[ .()-]{0,2}\d){8,15}(?!\d))[1-9](?:\d{7,14}|\d{0,2}(?:[ .-]\(?\d{1,5}\)?){2,5})(?![\w-])",
     "national id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
-ANY = "|".join(p.replace(r"([-/.])", "(?<separator>[-/.])").replace(r"\1", r"\k<separator>") for p in PATTERNS.values())
+ANY = "|".join(
+    p.replace("([-/.])", f"(?<separator{i}>[-/.])").replace(r"\1", rf"\k<separator{i}>") for i, p in enumerate(PATTERNS.values()))
 
 FIRST_DAY = "1900-01-01"
 #: Days from 1900 to 2099 as a product of two numbers, one for each half of the network.
@@ -78,14 +85,30 @@ def permute_number(value: Column, sizes: tuple[int, int], key: str) -> Column:
     return done["left"] * sizes[1] + done["right"]
 
 
+def check_digits(country: Column, account: Column) -> Column:
+    """The two check digits of an international account number, letters counting from A = 10."""
+    def add(total: Column, char: Column) -> Column:
+        return F.when(char.between("0", "9"), total * 10 + char.cast("int")).when(
+            char.between("A", "Z"), total * 100 + F.ascii(char) - 55).otherwise(total) % 97
+
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), add)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a value that ``ANY`` found; numbers and dates that are not valid stay."""
     digits = F.regexp_replace(value, r"\D", "")
     is_a = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
 
-    day = F.try_to_timestamp(F.regexp_replace(value, "[/.]", "-"), F.lit("yyyy-MM-dd")).cast("date")
-    moved = permute_number(F.datediff(day, F.lit(FIRST_DAY).cast("date")), DAYS, key)
-    date = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved.cast("int")), "yyyy-MM-dd")
+    def date(form: str, separator_at: int) -> Column:
+        day = F.try_to_timestamp(F.regexp_replace(value, "[/.]", "-"), F.lit(form)).cast("date")
+        moved = permute_number(F.datediff(day, F.lit(FIRST_DAY).cast("date")), DAYS, key)
+        new = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), moved.cast("int")), form)
+        return F.coalesce(F.regexp_replace(new, "-", F.substring(value, separator_at, 1)), value)
+
+    country, account = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
+    other_account = permute_text(account, key)
+    known_account = F.when(F.substring(value, 3, 2) == check_digits(country, account), F.concat(country, check_digits(country, other_account), other_account))
 
     parts = F.split(value, r"\.")
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total * 256 + part.cast("long"))
@@ -101,9 +124,11 @@ def pseudonym(value: Column, key: str) -> Column:
     phone = F.concat(code, permute_text(F.substring(value, F.length(code) + 1, F.length(value)), key))
     return (
         F.when(is_a["email"], email)
-        .when(is_a["date"], F.coalesce(F.regexp_replace(date, "-", F.substring(value, 5, 1)), value))
+        .when(is_a["date"], date("yyyy-MM-dd", 5))
+        .when(is_a["day first"], date("dd-MM-yyyy", 3))
+        .when(is_a["account"], F.coalesce(known_account, value))
         .when(is_a["address"], address)
-        .when(is_a["phone"], phone)
+        .when(is_a["phone"] | is_a["foreign phone"], phone)
         .when(is_a["national id"], permute_text(value, key))
         .when(F.call_function("luhn_check", digits), F.concat(card, check.cast("string")))
         .otherwise(value))
@@ -112,8 +137,11 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with pseudonyms in ``text`` and the number of replaced values in ``n_replaced``.
 
-    Null texts stay null.  Texts without personal values stay as they are.
+    Null texts stay null.  Texts without personal values stay as they are.  A column
+    ``n_replaced`` that is already there is an error.
     """
+    if "n_replaced" in docs.columns:
+        raise ValueError("the documents already have a column n_replaced")
     source = F.col(text)
     found = F.when(source.rlike("[0-9@]"), F.regexp_extract_all(source, F.lit(ANY), F.lit(0)))
     rows = docs.withColumn("__found", F.coalesce(found, F.array().cast("array<string>")))

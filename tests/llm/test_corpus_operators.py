@@ -1,5 +1,6 @@
 """Operators on document tables against brute force, on small made-up rows."""
 
+import datetime as dt
 import hashlib
 import os
 import re
@@ -206,6 +207,27 @@ def test_number_permutation_is_one_to_one(spark):
     assert sorted(r[0] for r in moved.collect()) == list(range(17 * 31))
 
 
+def test_pseudonyms_of_international_formats(spark):
+    """Account numbers, day-first dates and foreign phone numbers; all values are made up or public examples."""
+    def valid(account):
+        account = account.replace(" ", "")
+        return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+    values = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034", "01/02/1984", "31.12.1999", "+44 20 7946 0958", "+493012345678"]
+    stay = ["DE88370400440532013000", "31/02/1984", "12/31/1984", "2 +5 10 20", "AB12 CDEF"]
+    docs = spark.createDataFrame([(i, f"see {v} AND {v}, then") for i, v in enumerate(values + stay)], "doc_id int, text string")
+    new = {r["doc_id"]: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    shape = str.maketrans({**dict.fromkeys("0123456789", "0"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A")})
+    for i, value in enumerate(values):
+        first, second = new[i]["text"].removeprefix("see ").removesuffix(", then").split(" AND ")
+        assert first == second != value and first.translate(shape) == value.translate(shape) and new[i]["n_replaced"] == 2
+        assert i > 2 or (valid(first) and first[:2] == value[:2])
+    assert dt.datetime.strptime(new[3]["text"][4:14], "%d/%m/%Y") and new[5]["text"][4:8] == "+44 "
+    assert all(new[len(values) + i]["text"] == f"see {v} AND {v}, then" for i, v in enumerate(stay))
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymise(docs.withColumn("n_replaced", F.lit(1)), "key")
+
+
 def test_toxicity_on_held_out_texts(spark, odd_documents):
     rng = np.random.default_rng(5)
     plain, rude = [f"wo{i}rd" for i in range(400)], [f"grobi{e}" for e in "abcdefghijklmnop"]  # invented insults share a stem
