@@ -34,6 +34,8 @@ CROWD = 32
 BLOCK = 1024
 #: Slots of the bitmap that picks the texts whose sets are compared in full.
 BITMAP = 1 << 22
+#: Texts whose sets a task holds at a time.
+TEXTS = 500
 
 
 class WordHashes(dict):
@@ -216,6 +218,13 @@ def _meetings(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.
         yield found[found["a"] != found["b"]].drop_duplicates().astype({"crowd": "int32"})
 
 
+def _few(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows again in frames of at most ``TEXTS``."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS):
+            yield batch.iloc[start:start + TEXTS]
+
+
 def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield from batches
     yield None
@@ -233,7 +242,7 @@ def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _few(batches):
             sets = [shingles(t, words) for t in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
@@ -250,19 +259,17 @@ def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id
     signatures = Signatures(threshold)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                keys, node, size = [], [], []
-                part = batch.iloc[start:start + 500]
-                for i, t in zip(part["doc_id"], part["text"]):
-                    own = shingles(t, words)
-                    name = xxhash.xxh64_intdigest(own.tobytes()) - (1 << 63)
-                    if len(own) and (name not in hot or hot[name] is None or hot[name] == i):
-                        keys.append(signatures.of(own))
-                        node.append(np.full(len(keys[-1]), name))
-                        size.append(np.full(len(keys[-1]), len(own), np.int32))
-                if keys:
-                    yield pd.DataFrame({"signature": np.concatenate(keys).view(np.int64), "node": np.concatenate(node), "size": np.concatenate(size)})
+        for part in _few(batches):
+            keys, node, size = [], [], []
+            for i, t in zip(part["doc_id"], part["text"]):
+                own = shingles(t, words)
+                name = xxhash.xxh64_intdigest(own.tobytes()) - (1 << 63)
+                if len(own) and (name not in hot or hot[name] is None or hot[name] == i):
+                    keys.append(signatures.of(own))
+                    node.append(np.full(len(keys[-1]), name))
+                    size.append(np.full(len(keys[-1]), len(own), np.int32))
+            if keys:
+                yield pd.DataFrame({"signature": np.concatenate(keys).view(np.int64), "node": np.concatenate(node), "size": np.concatenate(size)})
 
     signed = rows.mapInPandas(sign, "signature long, node long, size int")
     met = signed.repartition("signature").sortWithinPartitions("signature", "node").mapInPandas(
@@ -350,7 +357,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, words: int, t
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.unpackbits(packed).astype(bool)
-        for batch in batches:
+        for batch in _few(batches):
             sets = [shingles(t, words) for t in batch["text"][bits[batch["slot"].to_numpy()]]]
             yield pd.DataFrame({"node": [xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) for s in sets], "elements": [s.tobytes() for s in sets]})
 

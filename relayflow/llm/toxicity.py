@@ -34,8 +34,9 @@ MARGIN = 3.0
 #: Characters of a word that are spelled; the rest of a longer run of letters
 #: is spelled as further words.
 MAX_WORD = 40
-#: Words whose scores a task keeps; the memory is emptied when it is full.
-CACHED_WORDS = 300_000
+#: Words whose scores a task keeps, the memory being emptied when it is full, and words scored at a time.
+CACHED_WORDS = 150_000
+SCORED_WORDS = 20_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -207,8 +208,8 @@ def text_ratio(model: ToxicityModel):
                 if len(known) > CACHED_WORDS:
                     known.clear()
                 new = list({w for words in part for w in words} - known.keys())
-                for at in range(0, len(new), 50_000):
-                    some = new[at:at + 50_000]
+                for at in range(0, len(new), SCORED_WORDS):
+                    some = new[at:at + SCORED_WORDS]
                     known.update(zip(some, np.maximum(model.word_ratios(some) - MARGIN, 0).tolist()))
                 out[start:start + 500] = [sum(map(known.__getitem__, w)) / max(len(w), 1) for w in part]
             yield pd.Series(out)
