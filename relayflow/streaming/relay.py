@@ -1,10 +1,10 @@
 """The relay replay as stateful streaming queries.
 
-Query 1 (``bindings``) keeps each connection's current name, keyed by
-``(relay, conn_id)``.  For every frame it emits mailbox events keyed by name:
-``parcel`` (phase 0), ``unbind`` of the old name (phase 1) and ``bind`` of the
-new one (phase 2, with a drain when it came from an announce), plus the name
-intervals as they close.  Query 2 (``mailbox``) keeps, per ``(relay, name)``,
+Query 1 (``bindings``) keeps the current name of each open connection.  For
+every frame it emits mailbox events keyed by name: ``parcel`` (phase 0),
+``unbind`` of the old name (phase 1) and ``bind`` of the new one (phase 2, with
+a drain when it came from an announce), plus the name intervals as they close
+and, for each micro-batch, those that are open after it.  Query 2 (``mailbox``) keeps, for each relay and name,
 the connections holding the name and up to ``capacity`` waiting messages, and
 applies events in ``(seq, phase)`` order: route live or queue and evict, then
 unbind, then bind and drain.  A keep-alive that repeats a connection's name
@@ -33,13 +33,18 @@ EVENT_SCHEMA = (
     "relay string, conn_id string, kind string, name string, seq long, phase int, "
     "lo long, hi long, id string, drain boolean"
 )
-BINDING_STATE = "name string, lo long"
+#: The last ``seq`` seen and, as JSON, the name of each open connection with the ``seq`` since which it holds.
+BINDING_STATE = "upto long, names string"
+#: Groups that a relay's connections, and its mailboxes, are dealt into.  A call for each
+#: connection or name would cost far more than the work on its few rows.
+GROUPS = 128
 
 DELIVERY_SCHEMA = "relay string, seq long, deliver_seq long, conn_id string, via string, recipient string, id string"
 #: A row of ``via = 'waiting'`` tells how many messages a mailbox holds after the
 #: event ``deliver_seq``, ``seq`` being the oldest.
 MAILBOX_SCHEMA = DELIVERY_SCHEMA + ", n_waiting long"
-MAILBOX_STATE = "holders string, queue string"
+#: As JSON, the name, holders and waiting messages of each mailbox that has any.
+MAILBOX_STATE = "boxes string"
 #: Groups that share the connections holding the empty name.
 PARTS = 32
 #: What those groups tell query 3, in the order in which it applies events of one ``seq``.
@@ -47,23 +52,25 @@ ANSWERS = ("held", "asked", "announced")
 
 
 def _binding_events(key, pdfs, state):
-    relay, conn = key
-    current = state.get if state.exists else None
-    name, lo = (current[0], current[1]) if current else (None, None)
-    rows = []
-    frames = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="mergesort")
-    closed = False
+    relay, _ = key
+    upto, names = (state.get[0], json.loads(state.get[1])) if state.exists else (None, {})
+    frames = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+    if upto is not None:
+        # Rows arrive in order, so these are copies of rows from earlier batches.
+        frames = frames[frames["seq"] > upto]
+    rows, changed = [], set()
     for r in frames.itertuples(index=False):
-        s = int(r.seq)
+        s, conn = int(r.seq), r.conn_id
+        name, lo = names.get(conn, (None, None))
         if r.kind == "open":
-            name, lo = "", s
-            rows.append((relay, conn, "interval_open", name, s, 2, s, None, None, False))
-            rows.append((relay, conn, "bind", name, s, 2, None, None, None, False))
+            names[conn] = ("", s)
+            changed.add(conn)
+            rows.append((relay, conn, "bind", "", s, 2, None, None, None, False))
         elif r.kind == "close":
             if lo is not None:
                 rows.append((relay, conn, "interval", name, s, 1, lo, s, None, False))
                 rows.append((relay, conn, "unbind", name, s, 1, None, None, None, False))
-            closed = True
+                del names[conn]
         else:
             if r.is_parcel:
                 rows.append((relay, conn, "parcel", r.recipient, s, 0, None, None, r.id, False))
@@ -74,14 +81,15 @@ def _binding_events(key, pdfs, state):
                     rows.append((relay, conn, "interval", name, s, 1, lo, s, None, False))
                     if not repeated:
                         rows.append((relay, conn, "unbind", name, s, 1, None, None, None, False))
-                name, lo = r.sender, s
-                rows.append((relay, conn, "interval_open", name, s, 2, s, None, None, False))
+                names[conn] = (r.sender, s)
+                changed.add(conn)
                 if not repeated:
-                    rows.append((relay, conn, "bind", name, s, 2, None, None, None, True))
-    if closed:
-        state.remove()
-    elif lo is not None:
-        state.update((name, lo))
+                    rows.append((relay, conn, "bind", r.sender, s, 2, None, None, None, True))
+    for conn in changed & names.keys():
+        name, lo = names[conn]
+        rows.append((relay, conn, "interval_open", name, lo, 2, lo, None, None, False))
+    if len(frames):
+        state.update((int(frames["seq"].iloc[-1]), json.dumps(names)))
     cols = ["relay", "conn_id", "kind", "name", "seq", "phase", "lo", "hi", "id", "drain"]
     # Built from Python objects: a float detour would round 18-digit sequences.
     out = pd.DataFrame(rows, columns=cols, dtype=object)
@@ -93,11 +101,12 @@ def _binding_events(key, pdfs, state):
 
 
 def binding_events(parsed_frames: DataFrame) -> DataFrame:
-    """Query 1 body: parsed frames (deduplicated) -> mailbox events and intervals."""
-    rows = parsed_frames.where(
-        F.col("kind").isin("open", "close") | F.col("is_parcel") | F.col("is_announce")
-    ).select("relay", "conn_id", "kind", "seq", "sender", "recipient", "id", "is_parcel", "is_announce")
-    return rows.groupBy("relay", "conn_id").applyInPandasWithState(
+    """Query 1 body: parsed frames -> mailbox events and intervals.  Repeated rows count once."""
+    # Not filtered by the parsed fields, as Spark would then parse each text twice.
+    rows = parsed_frames.select(
+        "relay", "conn_id", "kind", "seq", "sender", "recipient", "id", "is_parcel", "is_announce",
+        F.pmod(F.hash("conn_id"), F.lit(GROUPS)).alias("part"))
+    return rows.groupBy("relay", "part").applyInPandasWithState(
         _binding_events, EVENT_SCHEMA, BINDING_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -105,9 +114,9 @@ def binding_events(parsed_frames: DataFrame) -> DataFrame:
 class _Mailbox:
     """The messages waiting for one name of a relay, and the rows that events on them give."""
 
-    def __init__(self, relay: str, name: str | None, queue: str, capacity: int):
+    def __init__(self, relay: str, name: str | None, queue: list, capacity: int, holders: list = ()):
         self.relay, self.name, self.capacity = relay, name, capacity
-        self.queue = [tuple(x) for x in json.loads(queue)]
+        self.queue, self.holders = queue, set(holders)
         self.rows: list[tuple] = []
         self.changed_at: int | None = None
 
@@ -127,15 +136,19 @@ class _Mailbox:
             self.changed_at = seq
         self.queue = []
 
-    def frame(self) -> pd.DataFrame:
-        if self.changed_at is not None:
-            oldest = self.queue[0][0] if self.queue else None
-            self.rows.append((self.relay, oldest, self.changed_at, None, "waiting", self.name, None, len(self.queue)))
-        columns = ["relay", "seq", "deliver_seq", "conn_id", "via", "recipient", "id", "n_waiting"]
-        frame = pd.DataFrame(self.rows, columns=columns, dtype=object)
-        for c in ("seq", "deliver_seq", "n_waiting"):
-            frame[c] = pd.array(list(frame[c]), dtype="Int64")
-        return frame
+    def told(self) -> list[tuple]:
+        if self.changed_at is None:
+            return self.rows
+        oldest = self.queue[0][0] if self.queue else None
+        return [*self.rows, (self.relay, oldest, self.changed_at, None, "waiting", self.name, None, len(self.queue))]
+
+
+def _told(boxes) -> pd.DataFrame:
+    columns = ["relay", "seq", "deliver_seq", "conn_id", "via", "recipient", "id", "n_waiting"]
+    frame = pd.DataFrame([row for box in boxes for row in box.told()], columns=columns, dtype=object)
+    for c in ("seq", "deliver_seq", "n_waiting"):
+        frame[c] = pd.array(list(frame[c]), dtype="Int64")
+    return frame
 
 
 def _in_order(pdfs, *by: str):
@@ -144,31 +157,34 @@ def _in_order(pdfs, *by: str):
 
 def _route(capacity: int):
     def apply(key, pdfs, state):
-        relay, name, part = key
-        holders, queue = state.get if state.exists else ("[]", "[]")
-        holders, box = set(json.loads(holders)), _Mailbox(relay, name, queue, capacity)
+        relay, part = key
+        saved = json.loads(state.get[0]) if state.exists else []
+        boxes = {name: _Mailbox(relay, name, queue, capacity, holders) for name, holders, queue in saved}
         for r in _in_order(pdfs, "seq", "phase"):
-            s = int(r.seq)
+            s, name = int(r.seq), r.name
+            if name not in boxes:
+                boxes[name] = _Mailbox(relay, name, [], capacity)
+            box = boxes[name]
             if r.kind == "parcel":
-                for c in sorted(holders) if name is not None else ():
+                for c in sorted(box.holders) if name is not None else ():
                     box.tell("live", s, s, c, r.id)
                 if name == "":
-                    if holders:
+                    if box.holders:
                         box.tell("held", s, s, None, None)
                     if part == 0:
                         box.tell("asked", s, s, None, r.id)
-                elif name is None or not holders:
+                elif name is None or not box.holders:
                     box.put(s, r.id)
             elif r.kind == "unbind":
-                holders.discard(r.conn_id)
+                box.holders.discard(r.conn_id)
             else:
-                holders.add(r.conn_id)
+                box.holders.add(r.conn_id)
                 if r.drain and name == "":
                     box.tell("announced", s, s, r.conn_id, None)
                 elif r.drain:
                     box.drain(s, r.conn_id)
-        state.update((json.dumps(sorted(holders)), json.dumps(box.queue)))
-        yield box.frame()
+        state.update((json.dumps([(b.name, sorted(b.holders), b.queue) for b in boxes.values() if b.holders or b.queue]),))
+        yield _told(boxes.values())
 
     return apply
 
@@ -178,18 +194,19 @@ def mailbox(events: DataFrame, capacity: int = 100) -> DataFrame:
     unnamed, every = F.col("name") == "", F.sequence(F.lit(0), F.lit(PARTS - 1))
     parts = (
         F.when(unnamed & (F.col("kind") == "parcel"), every)
-        .when(unnamed, F.array(F.pmod(F.hash("conn_id"), F.lit(PARTS)))).otherwise(F.array(F.lit(0))))
+        .when(unnamed, F.array(F.pmod(F.hash("conn_id"), F.lit(PARTS))))
+        .otherwise(F.array(F.pmod(F.hash("name"), F.lit(GROUPS)) + PARTS)))
     rows = events.where(F.col("kind").isin("parcel", "bind", "unbind")).select(
         "relay", "conn_id", "kind", "name", "seq", "phase", "id", "drain", F.explode(parts).alias("part")
     )
-    return rows.groupBy("relay", "name", "part").applyInPandasWithState(
+    return rows.groupBy("relay", "part").applyInPandasWithState(
         _route(capacity), MAILBOX_SCHEMA, MAILBOX_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def _keep_unnamed(capacity: int):
     def apply(key, pdfs, state):
-        box = _Mailbox(key[0], "", state.get[0] if state.exists else "[]", capacity)
+        box = _Mailbox(key[0], "", json.loads(state.get[0]) if state.exists else [], capacity)
         held = None
         for r in _in_order(pdfs, "seq", "step"):
             s = int(r.seq)
@@ -200,7 +217,7 @@ def _keep_unnamed(capacity: int):
             elif held != s:
                 box.put(s, r.id)
         state.update((json.dumps(box.queue),))
-        yield box.frame()
+        yield _told([box])
 
     return apply
 

@@ -40,6 +40,24 @@ def test_current_state_over_several_batches(spark, tmp_path):
     assert {g[4] for g in got} == {"live", "backlog"}
 
 
+def test_repeated_rows_of_a_later_batch_and_few_groups(spark, tmp_path):
+    """A log row stored again in the next file counts once; connections and names share a bounded number of groups."""
+    from frames_builder import frames_df, random_log
+
+    from relayflow.streaming import relay
+
+    rows = sorted(random_log(7), key=lambda r: r[1])
+    log, out = str(tmp_path / "log"), str(tmp_path / "out")
+    for part in (rows[:90], rows[60:]):
+        frames_df(spark, part).coalesce(1).write.mode("append").parquet(f"{log}/frames.parquet")
+        got = [(r.relay, r.seq, r.deliver_seq, r.conn_id, r.via) for r in streams.relay_log_stream(spark, log, out).collect()]
+    replay = RelayReplay(frames_df(spark, rows), scope="recipient", capacity=100)
+    assert sorted(got) == sorted((r.relay, r.seq, r.deliver_seq, r.conn_id, r.via) for r in replay.deliveries_keys.collect())
+    for query, most in (("bindings", relay.GROUPS), ("mailbox", relay.GROUPS + relay.PARTS)):
+        keys = spark.read.format("statestore").load(f"{out}/_checkpoints/{query}").select("key.*").collect()
+        assert keys and all(0 <= k.part < most for k in keys)
+
+
 def test_stream_dedup_emits_each_pair_once_across_restarts(spark, sf001, tmp_path):
     out = str(tmp_path / "dedup")
     first = streams.stream_dedup(spark, sf001, out).collect()
