@@ -21,7 +21,7 @@ from relayflow.operators.replay import WAITING_COLUMNS, RelayReplay, RelayState
 from relayflow.plans.jobs import REPLAY_COLUMNS
 from relayflow.session import new_output_dir
 from relayflow.sources import read_frames, read_inbound
-from relayflow.sources.versioned import VersionedTable, read_complete, write_once
+from relayflow.sources.versioned import MergedTable, VersionedTable, read_complete, write_once
 from relayflow.streaming.sources import read_stream, run_available
 
 INBOX_FIELDS = ["recv_seq", "url", "recv_ts", "sender", "has_text", "has_file"]
@@ -105,7 +105,7 @@ def sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     When an hour has gained late rows, the sessions it touches are computed anew.
     """
     out = out_dir or new_output_dir(spark, "sessions-upsert")
-    table = VersionedTable(spark, f"{out}/sessions")
+    table = MergedTable(spark, f"{out}/sessions", functools.partial(merge_sessions, None))
     frames = read_frames(spark, data_dir).select("relay", "seq", "ts", "conn_id", "kind")
     staged, hours = _staged_batches(
         frames, F.date_format(F.date_trunc("hour", "ts"), "yyyyMMddHH"), ["relay", "seq"], f"{out}/batches")
@@ -116,12 +116,13 @@ def sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
         batch = staged.where(F.col("_batch") == hour)
         earlier = {a.split(" ")[0] for a in applied}
         applied = _with_batch(applied, hour, digest)
-        stored = table.read()
-        if hour in earlier:
-            touched = batch.select("relay", "conn_id").distinct()
-            stored = stored.join(touched, ["relay", "conn_id"], "left_anti")
-            batch = staged.where(F.col("_batch").isin(sorted(earlier))).join(touched, ["relay", "conn_id"], "left_semi")
-        table.write(merge_sessions(stored, _session_rows(batch.dropDuplicates(["relay", "seq"]))), applied)
+        if hour not in earlier:
+            table.add(_session_rows(batch.dropDuplicates(["relay", "seq"])), applied)
+            continue
+        touched = batch.select("relay", "conn_id").distinct()
+        others = table.read().join(touched, ["relay", "conn_id"], "left_anti")
+        again = staged.where(F.col("_batch").isin(sorted(earlier))).join(touched, ["relay", "conn_id"], "left_semi")
+        table.replace(others.unionByName(_session_rows(again.dropDuplicates(["relay", "seq"]))), applied)
     return table.read()
 
 

@@ -10,7 +10,9 @@ next to the data, which makes reapplying a batch a no-op.
 
 from __future__ import annotations
 
+import functools
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +72,50 @@ class VersionedTable:
             out.close()
 
 
+class MergedTable:
+    """A keyed table that takes many small batches, kept as parts that are merged when it is read.
+
+    A new batch is written together with the parts before it that hold no more batches than
+    it then does.  So each row is written again only as often as the number of batches
+    doubles, and there are few parts.  ``merge`` makes one row for each key; it must give the
+    same whether rows are merged at once or in steps.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]):
+        self.versions, self.merge = VersionedTable(spark, path), merge
+
+    def _parts(self) -> list[tuple[int, int]]:
+        """The versions whose rows make up the table, in order, each with its number of batches."""
+        lines = (a.split(" ") for a in self.versions.applied() if a.startswith("part "))
+        return sorted((int(version), int(batches)) for _, version, batches in lines)
+
+    def applied(self) -> set[str]:
+        return {a for a in self.versions.applied() if not a.startswith("part ")}
+
+    def _rows(self, parts: list[tuple[int, int]]) -> list[DataFrame]:
+        return [self.versions.spark.read.parquet(f"{self.versions.path}/v={version}/data") for version, _ in parts]
+
+    def read(self) -> DataFrame | None:
+        rows = self._rows(self._parts())
+        return self.merge(functools.reduce(DataFrame.unionByName, rows)) if rows else None
+
+    def add(self, rows: DataFrame, applied: set[str]) -> None:
+        """Merge ``rows`` into the table."""
+        kept, taken, batches = self._parts(), [], 1
+        while kept and kept[-1][1] <= batches:
+            taken.append(kept.pop())
+            batches += taken[-1][1]
+        self._write(functools.reduce(DataFrame.unionByName, self._rows(taken), rows), applied, kept, batches)
+
+    def replace(self, rows: DataFrame, applied: set[str]) -> None:
+        """Let ``rows`` be the whole table."""
+        self._write(rows, applied, [], sum(batches for _, batches in self._parts()))
+
+    def _write(self, rows: DataFrame, applied: set[str], kept: list[tuple[int, int]], batches: int) -> None:
+        parts = [*kept, ((self.versions.latest() or 0) + 1, batches)]
+        self.versions.write(self.merge(rows), applied | {f"part {version} {n}" for version, n in parts})
+
+
 def _attempts(spark: SparkSession, folder: str):
     """The folders in which a table was or can be written, each with whether it is there and complete."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
