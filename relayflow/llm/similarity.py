@@ -14,7 +14,7 @@ nearest one, a second emits only pairs between groups that are still apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -73,16 +73,34 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(scramble(grams))
 
 
-def sketch(elements: np.ndarray) -> bytes:
+def sketch(elements: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
     """For each slot whether an odd number of elements falls into it.
 
     Every element in which two sets differ changes one bit, so two sketches
     differ in no more bits than the sets do in elements.
     """
-    slots = np.bincount((elements % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    slots = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((slots & 1).astype(np.uint8)).tobytes()
 
 
+def wide_sketch(elements: np.ndarray) -> bytes:
+    """The set's size and a sketch of four to eight bits an element, so that it tells as much of a long text as of a short one."""
+    return len(elements).to_bytes(8, "little") + sketch(elements, max(SKETCH_BITS, 1 << (4 * len(elements) - 1).bit_length()))
+
+
+def _wide_sketches_allow(a: bytes, b: bytes, threshold: float) -> bool:
+    x, y = sorted((np.frombuffer(v, np.uint8, offset=8) for v in (a, b)), key=len)
+    while len(y) > len(x):  # both halves together are the sketch of half as many bits
+        y = y[: len(y) // 2] ^ y[len(y) // 2:]
+    return np.bitwise_count(x ^ y).sum() <= _allowed(*(int.from_bytes(v[:8], "little") for v in (a, b)), threshold)
+
+
+def _similar(a: bytes, b: bytes, threshold: float) -> bool:
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    both = len(x) + len(y) - len(np.union1d(x, y))
+    return both >= threshold * (len(x) + len(y) - both) - 1e-9
+
+
 class Signatures:
     """Keys that two sets share whenever their similarity reaches ``threshold``.
 
@@ -286,11 +304,17 @@ def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id
     labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     families = labels.select(F.col("name").alias("node"), F.col("component").alias("family"))
     known = crowds.join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
-    others = _plausible_in_crowds(known, threshold).unionByName(_apart(pairs, families)).distinct().join(
+    others = _plausible_in_crowds(known, threshold).unionByName(_apart(pairs, families).select("a", "b")).distinct().join(
         tried, ["a", "b"], "left_anti").checkpoint()
     if not others.isEmpty():
-        more = _verified(others, rows, nodes, words, threshold)
-        labels = component_labels(labels.toDF("src", "dst").unionByName(more.toDF("src", "dst")))
+        # One pair of each two groups joins most that belong together; all others are then compared between those still apart.
+        one_each = _apart(others, families).groupBy("family_a", "family_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
+        for some in (one_each, None):
+            some = _apart(others, families).select("a", "b") if some is None else some
+            near = _compared(some.checkpoint(), rows, nodes, words, wide_sketch, _wide_sketches_allow, threshold)
+            more = _verified(near, rows, nodes, words, threshold)
+            labels = component_labels(labels.toDF("src", "dst").unionByName(more.toDF("src", "dst"))).checkpoint()
+            families = labels.select(F.col("name").alias("node"), F.col("component").alias("family"))
 
     labelled = nodes.drop("sketch").join(labels.withColumnRenamed("name", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
@@ -302,10 +326,11 @@ def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id
 
 
 def _apart(pairs: DataFrame, families: DataFrame) -> DataFrame:
-    """Pairs of sets that are not in one family; a set without a family is one by itself."""
+    """Pairs of sets that are not in one family, with both families; a set without a family is one by itself."""
     for side in ("a", "b"):
-        pairs = pairs.join(families.select(F.col("node").alias(side), F.col("family").alias(f"family_{side}")), side, "left")
-    return pairs.where(F.coalesce("family_a", "a") != F.coalesce("family_b", "b")).select("a", "b")
+        family = families.select(F.col("node").alias(side), F.col("family").alias(f"family_{side}"))
+        pairs = pairs.join(family, side, "left").withColumn(f"family_{side}", F.coalesce(f"family_{side}", side))
+    return pairs.where("family_a != family_b").select("a", "b", "family_a", "family_b")
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
@@ -349,35 +374,36 @@ def _plausible_in_crowds(crowds: DataFrame, threshold: float) -> DataFrame:
 
 def _verified(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, words: int, threshold: float) -> DataFrame:
     """Pairs whose whole sets are similar."""
+    return _compared(pairs, rows, nodes, words, np.ndarray.tobytes, _similar, threshold)
+
+
+def _compared(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, words: int, value: Callable[[np.ndarray], bytes],
+              test: Callable[[bytes, bytes, float], bool], threshold: float) -> DataFrame:
+    """Pairs that pass ``test`` by the ``value`` of their sets, which is sent once for each pair."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "first_id"), "node")
     slot = F.pmod(F.xxhash64("first_id"), F.lit(BITMAP)).cast("int")
     bitmap = np.zeros(BITMAP, bool)
     bitmap[wanted.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(dtype=np.int64)] = True
     packed = np.packbits(bitmap)
 
-    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def values_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.unpackbits(packed).astype(bool)
         for batch in _few(batches):
             sets = [shingles(t, words) for t in batch["text"][bits[batch["slot"].to_numpy()]]]
-            yield pd.DataFrame({"node": [xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) for s in sets], "elements": [s.tobytes() for s in sets]})
+            yield pd.DataFrame({"node": [xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) for s in sets], "value": [value(s) for s in sets]})
 
     slots = rows.select("text", F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP)).cast("int").alias("slot"))
-    sets = slots.mapInPandas(sets_of, "node long, elements binary").join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    values = slots.mapInPandas(values_of, "node long, value binary").join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
     @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        def check(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(x) + len(y) - len(np.union1d(x, y))
-            return both >= threshold * (len(x) + len(y) - both) - 1e-9
-
-        return pd.Series([check(x, y) for x, y in zip(a, b)], dtype=bool)
+    def passes(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([test(x, y, threshold) for x, y in zip(a, b)], dtype=bool)
 
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("elements").alias(f"elements_{name}"))
+        return values.select(F.col("node").alias(name), F.col("value").alias(f"value_{name}"))
 
     return pairs.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b").filter(
-        similar("elements_a", "elements_b")).select("a", "b").checkpoint()
+        passes("value_a", "value_b")).select("a", "b").checkpoint()
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -348,3 +348,16 @@ def test_empty_tables(documents):
     assert mixing.mix(none).count() == 0
     assert language_model.score(none, "true").count() == 0
     assert pseudonyms.pseudonymise(none, "k").count() == 0
+
+
+def test_wide_sketches_tell_long_texts_apart():
+    """Sketches of long texts rule out pairs well below the threshold and never a similar one, also of unequal sizes."""
+    import numpy as np
+
+    elements = np.random.default_rng(1).integers(0, 1 << 63, 12_000, dtype=np.uint64)
+    allow = lambda a, b: similarity._wide_sketches_allow(similarity.wide_sketch(a), similarity.wide_sketch(b), 0.8)
+    assert allow(elements[:5000], elements[500:5500])  # 4500 of 5500
+    assert allow(elements[:5000], elements[:4000]) and allow(elements[:4000], elements[:5000])  # 4000 of 5000
+    assert not allow(elements[:5000], elements[1000:6000])  # 4000 of 6000
+    assert not allow(elements[:5000], elements[:3000])  # 3000 of 5000
+    assert similarity.wide_sketch(elements[:0])[:8] == bytes(8)
