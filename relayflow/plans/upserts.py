@@ -155,7 +155,8 @@ def relay_log_incremental(spark: SparkSession, data_dir: str, out_dir: str | Non
             sessions.write(merge_sessions(sessions.read(), _session_rows(rows)), _with_batch(sessions.applied(), day, digest))
 
         known = states.read()
-        start = _restart_points(rows, known).checkpoint()  # a row for each relay with new rows
+        # A row for each relay with new rows.  Broadcast, as a join by relay would put a relay's whole log into one task.
+        start = F.broadcast(_restart_points(rows, known).checkpoint())
         tail = log.join(start, "relay").where(F.col("point").isNull() | (F.col("seq") > F.col("point"))).select(*frames.columns)
         replay = RelayReplay(tail, start=None if known is None else _saved_state(known.join(start, ["relay", "point"], "left_semi")))
         replayed = replay.deliveries.select(*REPLAY_COLUMNS)
@@ -181,7 +182,7 @@ def _replace_after(stored: DataFrame | None, start: DataFrame, place: str, rows:
     """``stored`` with ``rows`` in place of what it has after each relay's point in ``start``."""
     if stored is None:
         return rows
-    changed = stored.join(start.select("relay", F.col("point").alias("_from"), F.lit(True).alias("_again")), "relay", "left")
+    changed = stored.join(F.broadcast(start.select("relay", F.col("point").alias("_from"), F.lit(True).alias("_again"))), "relay", "left")
     return changed.where(F.col("_again").isNull() | (F.col(place) <= F.col("_from"))).select(*stored.columns).unionByName(rows)
 
 

@@ -1,6 +1,7 @@
 """Update jobs after rows for an old hour or day arrive late."""
 
 import datetime as dt
+import re
 
 from frames_builder import frames_df, random_log, script_rows
 from relayflow.plans import relay, upserts
@@ -62,3 +63,24 @@ def test_late_rows_replay_only_what_follows_them(spark, tmp_path, monkeypatch):
     assert len(replayed) == 4 and replayed[:2] == [118, 120] and replayed[3] < 50
     sessions = upserts.VersionedTable(spark, f"{out}/sessions").read()
     assert sorted(map(str, sessions.collect())) == sorted(map(str, upserts._session_rows(frames_df(spark, rows)).collect()))
+
+
+def test_no_relay_is_replayed_by_one_task(spark, tmp_path, monkeypatch):
+    """The rows to replay are not dealt by relay alone, also where Spark does not know that a table is small."""
+    plans = []
+
+    class Seen(upserts.RelayReplay):
+        def __init__(self, frames, **options):
+            plans.append(frames._jdf.queryExecution().executedPlan().toString())
+            super().__init__(frames, **options)
+
+    monkeypatch.setattr(upserts, "RelayReplay", Seen)
+    _, whole = log(spark, tmp_path)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        upserts.relay_log_incremental(spark, whole, str(tmp_path / "out"))
+    finally:
+        spark.conf.set(threshold, before)
+    assert plans and not any(re.search(r"hashpartitioning\(relay#\d+, \d+", plan) for plan in plans)
