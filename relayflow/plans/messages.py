@@ -20,14 +20,14 @@ def outbox_deliver(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     (``after``), whose ``waiting`` table has the messages left waiting.
     """
     out = out_dir or new_output_dir(spark, "outbox-deliver")
-    log = RelayReplay(read_frames(spark, data_dir))
+    log = RelayReplay(read_frames(spark, data_dir), keep_raw=False)
     log.state_at().save(f"{out}/state")
     requests = read_outbox(spark, data_dir)
     times = requests.groupBy("request_id").agg(F.min("submitted_at").alias("submitted_at"))
     sends = outbox.outbox_send(requests, read_relays(spark, data_dir)).select("request_id", "relay", "raw").join(times, "request_id")
     last = log.events.groupBy("relay").agg(F.max("seq").alias("last_seq"))
     frames = stored(sending.sending_frames(sends, last), "frames", out)
-    replay = RelayReplay(frames.drop("request_id"), start=RelayState.load(spark, f"{out}/state"))
+    replay = RelayReplay(frames.drop("request_id"), start=RelayState.load(spark, f"{out}/state"), keep_raw=False)
     stored(replay.deliveries, "deliveries", out)
     replay.state_at().save(f"{out}/after")
     return stored(sending.send_results(frames, replay), "results", out)

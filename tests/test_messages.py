@@ -54,6 +54,24 @@ def test_a_replay_goes_on_from_a_saved_state(spark, tmp_path, scope, rows_per_ch
         assert {tuple(r)[:3] for r in end.names.collect()} == {tuple(r)[:3] for r in again.names.drop("point").collect()}
 
 
+def test_sending_moves_each_text_once(spark, tables, monkeypatch):
+    """The parsed logs have texts only as fields, and few waiting messages are found among all without a shuffle of these."""
+    replays = []
+
+    class Seen(RelayReplay):
+        def __init__(self, frames, **options):
+            replays.append(self)
+            super().__init__(frames, **options)
+
+    monkeypatch.setattr(jobs, "RelayReplay", Seen)
+    outbox = [(1, BASE + dt.timedelta(days=1), "ann", "bob", "made-up text", None, None, "s1", "ws://one/")]
+    jobs.outbox_deliver(spark, tables(frames=random_log(11), outbox=outbox, relays=[("r1", "ws://one/", "x")]))
+    assert len(replays) == 2
+    for replay in replays:
+        assert "raw" not in replay.envelopes.columns and "string" in replay.envelopes.columns
+        assert "ResolvedHint (strategy=broadcast)" in replay.state_at().waiting._jdf.queryExecution().analyzed().toString()
+
+
 def test_sends_are_delivered_as_if_they_ended_the_log(spark, tables):
     rows = random_log(11)
     relays = [("r1", "ws://one/", "x"), ("r2", "ws://two/", "x"), ("r3", "ws://new/", "x")]
