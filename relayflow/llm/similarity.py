@@ -14,12 +14,13 @@ nearest one, a second emits only pairs between groups that are still apart.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayflow.llm.hashing import scramble
@@ -36,6 +37,8 @@ BLOCK = 1024
 BITMAP = 1 << 22
 #: Texts whose sets a task holds at a time.
 TEXTS = 500
+#: Bytes that Spark hands to a Python task at a time.
+BATCH_BYTES = 4 << 20
 
 
 class WordHashes(dict):
@@ -173,21 +176,20 @@ def _allowed(size_a, size_b, threshold: float):
     return (size_a + size_b) * (1 - threshold) / (1 + threshold) + 1e-6
 
 
-def _near(rows: pd.DataFrame, split: int, threshold: float) -> pd.DataFrame:
+def _near(rows: pd.DataFrame, split: int, threshold: float, nearest: bool) -> pd.DataFrame:
     """Pairs of rows whose sketches allow similarity: among all rows, or between those before and from ``split``.
 
-    Rows of the same ``family`` make no pair.  Where no family is known yet, each row is
-    paired with the nearest later one only, and two blocks by their nearest rows.
+    Rows of the same ``family`` make no pair.  If ``nearest``, each row is paired with the
+    nearest later one only, and two blocks by their nearest rows.
     """
     sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
     node, size, family = (rows[c].to_numpy() for c in ("node", "size", "family"))
-    first_time = rows["family"].isna().all()
     pairs, closest = [np.zeros((2, 0), np.int64)], SKETCH_BITS + 1
     for i in range(split or len(rows)):
         later = slice(max(i + 1, split), None)
         apart = np.bitwise_count(sketches[later] ^ sketches[i]).sum(axis=1)
-        hit = np.flatnonzero((apart <= _allowed(size[later], size[i], threshold)) & (first_time | (family[later] != family[i])))
-        if first_time and len(hit):
+        hit = np.flatnonzero((apart <= _allowed(size[later], size[i], threshold)) & (family[later] != family[i]))
+        if nearest and len(hit):
             hit = hit[[np.argmin(apart[hit])]]
             if split and apart[hit[0]] >= closest:
                 continue
@@ -248,6 +250,18 @@ def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
+@contextlib.contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Python tasks get at most ``BATCH_BYTES`` at a time: pairs carry two whole sets each, and thousands of them fill a worker's memory."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose word n-gram sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -256,7 +270,11 @@ def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id
     keep their own id.  Null ids are smaller than none: a group of null ids only has
     a null component.
     """
-    spark = docs.sparkSession
+    with _small_batches(docs.sparkSession):
+        return _link_similar(docs, words, threshold, doc_id, text)
+
+
+def _link_similar(docs: DataFrame, words: int, threshold: float, doc_id: str, text: str) -> DataFrame:
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -294,27 +312,29 @@ def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id
         lambda batches: _meetings(batches, threshold), "a long, b long, crowd int").distinct().checkpoint()
     slim = nodes.select("node", "size", "sketch")
     crowds = _crowds(met.filter("crowd = 1"), slim).checkpoint()
-    unknown = F.lit(None).cast("long")
     pairs = _plausible(met.filter("crowd = 0"), slim, threshold).unionByName(
-        _plausible_in_crowds(crowds.withColumn("family", unknown), threshold)).distinct().checkpoint()
+        _plausible_in_crowds(crowds.withColumn("family", F.col("node")), threshold, nearest=True)).distinct().checkpoint()
     # Each set is first compared with one other only; most near copies are linked by then.
     tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
     links = _verified(tried, rows, nodes, words, threshold)
+    labels = component_labels(links.toDF("src", "dst"))
     # What is left are pairs between the groups found.
-    labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    families = labels.select(F.col("name").alias("node"), F.col("component").alias("family"))
+    families = _families(labels)
     known = crowds.join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
-    others = _plausible_in_crowds(known, threshold).unionByName(_apart(pairs, families).select("a", "b")).distinct().join(
+    others = _plausible_in_crowds(known, threshold, nearest=False).unionByName(_apart(pairs, families).select("a", "b")).distinct().join(
         tried, ["a", "b"], "left_anti").checkpoint()
-    if not others.isEmpty():
-        # One pair of each two groups joins most that belong together; all others are then compared between those still apart.
-        one_each = _apart(others, families).groupBy("family_a", "family_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
-        for some in (one_each, None):
-            some = _apart(others, families).select("a", "b") if some is None else some
-            near = _compared(some.checkpoint(), rows, nodes, words, wide_sketch, _wide_sketches_allow, threshold)
-            more = _verified(near, rows, nodes, words, threshold)
-            labels = component_labels(labels.toDF("src", "dst").unionByName(more.toDF("src", "dst"))).checkpoint()
-            families = labels.select(F.col("name").alias("node"), F.col("component").alias("family"))
+    # First each group is tried with one other, then one pair of each two groups: that joins most that belong together, by few links.
+    # All others are then compared between those still apart.
+    for each in (["high"], ["high", "low"], []):
+        some = _apart(others, _families(labels))
+        if each:
+            some = some.groupBy(*each).agg(F.min(F.struct("low", "a", "b")).alias("pair")).select("pair.*")
+        some = some.select("a", "b").checkpoint()
+        if some.isEmpty():
+            break
+        near = _compared(some, rows, nodes, words, wide_sketch, _wide_sketches_allow, threshold)
+        more = _verified(near, rows, nodes, words, threshold)
+        labels = component_labels(labels.toDF("src", "dst").unionByName(more.toDF("src", "dst"))).checkpoint()
 
     labelled = nodes.drop("sketch").join(labels.withColumnRenamed("name", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
@@ -325,12 +345,17 @@ def link_similar(docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id
         marks.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
+def _families(labels: DataFrame) -> DataFrame:
+    return labels.select(F.col("name").alias("node"), F.col("component").alias("family"))
+
+
 def _apart(pairs: DataFrame, families: DataFrame) -> DataFrame:
-    """Pairs of sets that are not in one family, with both families; a set without a family is one by itself."""
+    """Pairs of sets that are not in one family, with both families (``low, high``); a set without a family is one by itself."""
     for side in ("a", "b"):
         family = families.select(F.col("node").alias(side), F.col("family").alias(f"family_{side}"))
         pairs = pairs.join(family, side, "left").withColumn(f"family_{side}", F.coalesce(f"family_{side}", side))
-    return pairs.where("family_a != family_b").select("a", "b", "family_a", "family_b")
+    return pairs.where("family_a != family_b").select(
+        "a", "b", F.least("family_a", "family_b").alias("low"), F.greatest("family_a", "family_b").alias("high"))
 
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
@@ -355,8 +380,8 @@ def _crowds(stars: DataFrame, nodes: DataFrame) -> DataFrame:
     return members.join(nodes, "node").join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
 
 
-def _plausible_in_crowds(crowds: DataFrame, threshold: float) -> DataFrame:
-    """Pairs within each cluster whose sketches allow similarity, block by block; see ``_near`` for ``family``."""
+def _plausible_in_crowds(crowds: DataFrame, threshold: float, nearest: bool) -> DataFrame:
+    """Pairs within each cluster whose sketches allow similarity, block by block; see ``_near`` for ``family`` and ``nearest``."""
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     spread = crowds.withColumn("other", other).select(
         "component", "node", "size", "sketch", "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
@@ -367,7 +392,7 @@ def _plausible_in_crowds(crowds: DataFrame, threshold: float) -> DataFrame:
         split = 0 if group["i"].iloc[0] == group["j"].iloc[0] else int((group["right"] == 0).sum())
         if split == len(group) or (not split and group["i"].iloc[0] != group["j"].iloc[0]):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        return _near(group, split, threshold)
+        return _near(group, split, threshold, nearest)
 
     return spread.groupBy("component", "i", "j").applyInPandas(compare, "a long, b long")
 

@@ -361,3 +361,13 @@ def test_wide_sketches_tell_long_texts_apart():
     assert not allow(elements[:5000], elements[1000:6000])  # 4000 of 6000
     assert not allow(elements[:5000], elements[:3000])  # 3000 of 5000
     assert similarity.wide_sketch(elements[:0])[:8] == bytes(8)
+
+
+def test_near_copies_are_joined_by_few_links(documents, monkeypatch):
+    """In a cluster of near copies the links found grow with its texts, not with their pairs."""
+    words = [f"w{i}" for i in range(300)]
+    docs = documents([(i, " ".join([*words[:i], f"own{i}", *words[i + 1:]]), "a") for i in range(120)])
+    links, label = [], similarity.component_labels
+    monkeypatch.setattr(similarity, "component_labels", lambda pairs: (links.append(pairs.count()), label(pairs))[1])
+    assert {r["component_id"] for r in similarity.link_similar(docs, words=3, threshold=0.9).collect()} == {0}
+    assert max(links[1:]) <= 3 * 120
